@@ -114,8 +114,9 @@ def field_text(raw: Column) -> Column:
     """Decoded text of one raw field: NULL for unquoted ``\\N``; enclosing quotes removed."""
     quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
     inner = F.substring(raw, F.lit(2), F.length(raw) - 2)
-    return F.when(raw == F.lit(NULL_TOKEN), F.lit(None).cast("string")).otherwise(
-        decode_escapes(F.when(quoted, inner).otherwise(raw)))
+    body = F.when(quoted, inner).otherwise(raw)
+    decoded = F.when(F.instr(body, "\\") == 0, body).otherwise(decode_escapes(body))
+    return F.when(raw == F.lit(NULL_TOKEN), F.lit(None).cast("string")).otherwise(decoded)
 
 
 def typed_value(text: Column, dtype: T.DataType) -> Column:
@@ -133,6 +134,19 @@ def typed_value(text: Column, dtype: T.DataType) -> Column:
     return text.try_cast(dtype)
 
 
+def spread_files(files: DataFrame, path: str = "file_path") -> DataFrame:
+    """Spread whole files over the cluster's cores when the input is under-partitioned.
+
+    Parsing is CPU-bound and a file is one row, so a table stored as a few large row groups would
+    otherwise be parsed by a few tasks. The explicit partition count keeps adaptive execution from
+    merging the partitions back.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() >= cores:
+        return files
+    return files.repartition(cores, path)
+
+
 def parse_records(files: DataFrame, schema: T.StructType, content: str = "content",
                   keep: tuple[str, ...] = ("file_path",)) -> DataFrame:
     """Every record of every file, parsed with ``schema``.
@@ -140,9 +154,11 @@ def parse_records(files: DataFrame, schema: T.StructType, content: str = "conten
     Output columns: the ``keep`` columns, ``record_no`` (from 1 within its file), ``raw`` (the
     record text without its LF), ``reason`` (NULL for a good record, else ``open_quote``,
     ``field_count`` or ``bad_value``, tested in that order) and one typed column per schema field
-    (NULL on bad records). Each file is one row, so the work is spread over files by the scan.
+    (NULL on bad records). A file is never split; when the scan yields fewer partitions than the
+    cluster has cores, the files are first spread over that many tasks by path.
     """
     n = len(schema.fields)
+    files = spread_files(files)
     recs = files.select(*[F.col(k) for k in keep],
                         F.posexplode(split_records(F.col(content))).alias("_pos", "raw"))
     fields = F.regexp_extract_all(F.col("raw"), F.lit(FIELD_PATTERN), 1)

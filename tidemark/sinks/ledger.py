@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators.current import LEDGER_KEYS, latest
 from ..sources.tables import read_table
@@ -65,6 +66,13 @@ class LedgerStore:
         return int(top or 0) + 1
 
     # -- writing --------------------------------------------------------------------------------
+    def rows(self, table: str, values: list[dict]) -> DataFrame:
+        """A DataFrame of new ledger rows given as dicts; missing fields are NULL. ``version`` and
+        ``written_at`` are set on append."""
+        fields = [f for f in self.schema(table).fields if f.name not in ("version", "written_at")]
+        schema = T.StructType([T.StructField(f.name, f.dataType) for f in fields])
+        return self.spark.createDataFrame([tuple(v.get(f.name) for f in fields) for v in values], schema)
+
     def append(self, table: str, rows: DataFrame) -> int:
         """Append changed rows as one commit; returns its version. Rows keep the table's columns."""
         schema = self.schema(table)
