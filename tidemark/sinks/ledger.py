@@ -22,6 +22,24 @@ from ..sources.tables import read_table
 from . import fs
 
 
+# Column types of the four ledger tables (every table also carries version and written_at).
+LEDGER_DDL = {
+    "process_status": "id bigint, source_type string, data_source string, status string, start_time timestamp, "
+                      "created_by string, updated_by string",
+    "table_marker": "process_id bigint, source_type string, data_source string, source_table string, "
+                    "source_column string, status string, column_start string, column_end string, jobs_count bigint, "
+                    "data_size bigint, db_name string, batch_id string, created_by string, updated_by string",
+    "process_statistics": "id string, process_id bigint, source_type string, data_source string, source_table string, "
+                          "target_table string, stage string, status string, column_start string, column_end string, "
+                          "batch_limit bigint, batch_offset bigint, batch_id string, column_name string, "
+                          "starting_value string, job_records_count bigint, rerun_params string, job_type string, "
+                          "error string, created_by string, updated_by string",
+    "file_status": "id string, source_type string, data_source string, process_id bigint, file_path string, "
+                   "source_table string, stage string, batch_id string, job_id string, status string, "
+                   "start_time timestamp, end_time timestamp, created_by string, updated_by string",
+}
+
+
 class LedgerStore:
     def __init__(self, spark: SparkSession, root: str, seed_dir: str | None = None):
         self.spark = spark
@@ -35,9 +53,13 @@ class LedgerStore:
                 and fs.exists(self.spark, f"{self.root}/{table}/{d}/_SUCCESS")]
         return max(done, key=lambda d: int(d.split("=")[1])) if done else None
 
-    def schema(self, table: str):
+    def schema(self, table: str) -> T.StructType:
         if table not in self._schemas:
-            self._schemas[table] = read_table(self.spark, self.seed_dir, table).schema
+            if self.seed_dir is not None:
+                self._schemas[table] = read_table(self.spark, self.seed_dir, table).schema
+            else:
+                ddl = LEDGER_DDL[table] + ", version bigint, written_at timestamp"
+                self._schemas[table] = self.spark.createDataFrame([], ddl).schema
         return self._schemas[table]
 
     def read(self, table: str) -> DataFrame:
@@ -48,9 +70,12 @@ class LedgerStore:
         if gen is not None:
             base = self.spark.read.schema(schema).parquet(f"{self.root}/{table}/{gen}").select(*cols)
             floor = int(gen.split("=")[1])
-        else:
+        elif self.seed_dir is not None:
             base = read_table(self.spark, self.seed_dir, table).select(*cols)
             floor = -1
+        else:
+            base = self.spark.createDataFrame([], schema)
+            floor = -1
         commits = [d for d in fs.list_dirs(self.spark, f"{self.root}/{table}")
                    if d.startswith("commit=") and int(d.split("=")[1]) > floor
                    and fs.exists(self.spark, f"{self.root}/{table}/{d}/_SUCCESS")]
