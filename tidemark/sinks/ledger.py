@@ -46,6 +46,7 @@ class LedgerStore:
         self.root = root.rstrip("/")
         self.seed_dir = seed_dir
         self._schemas: dict[str, object] = {}
+        self._last_version: dict[str, int] = {}
 
     # -- reading --------------------------------------------------------------------------------
     def _generation(self, table: str) -> str | None:
@@ -87,8 +88,12 @@ class LedgerStore:
         return latest(self.read(table), LEDGER_KEYS[table])
 
     def next_version(self, table: str) -> int:
-        top = self.read(table).agg(F.max("version")).first()[0]
-        return int(top or 0) + 1
+        """One above the highest version. The store assumes one writer per table, so after the
+        first read the counter is kept here instead of scanning the table again."""
+        if table not in self._last_version:
+            top = self.read(table).agg(F.max("version")).first()[0]
+            self._last_version[table] = int(top or 0)
+        return self._last_version[table] + 1
 
     # -- writing --------------------------------------------------------------------------------
     def rows(self, table: str, values: list[dict]) -> DataFrame:
@@ -106,6 +111,7 @@ class LedgerStore:
                   .withColumn("written_at", F.current_timestamp())
         out = out.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
         out.write.mode("errorifexists").parquet(f"{self.root}/{table}/commit={version:012d}")
+        self._last_version[table] = version
         return version
 
     def compact(self, table: str) -> tuple[int, int]:
