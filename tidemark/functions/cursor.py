@@ -55,3 +55,13 @@ def spark_type_of(type_name: str | None) -> T.DataType | None:
     if type_name is None:
         return None
     return CURSOR_TYPES.get(type_name.strip().lower())
+
+
+def ntz_as_utc_instant(c: Column | str) -> Column:
+    """A ``TIMESTAMP_NTZ`` wall-clock value as the ``TIMESTAMP`` instant of the same wall clock in
+    UTC, computed with integer arithmetic so the session time zone never enters."""
+    col = _c(c)
+    day = F.unix_date(col.cast("date")).cast("long")
+    micros = ((F.hour(col) * 3600 + F.minute(col) * 60 + F.second(col)).cast("long") * 1_000_000
+              + F.date_format(col, "SSSSSS").cast("long"))
+    return F.timestamp_micros(day * F.lit(86_400_000_000) + micros)

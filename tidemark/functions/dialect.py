@@ -141,6 +141,8 @@ def spread_files(files: DataFrame, path: str = "file_path") -> DataFrame:
     otherwise be parsed by a few tasks. The explicit partition count keeps adaptive execution from
     merging the partitions back.
     """
+    if files.isStreaming:
+        return files
     cores = files.sparkSession.sparkContext.defaultParallelism
     if files.rdd.getNumPartitions() >= cores:
         return files
