@@ -73,3 +73,21 @@ def test_slices_select_each_row_once(lower, width, slices, values):
 
     for v in values:
         assert sum(holds(p, v) for p in preds) == 1
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_failure_risk_is_calibrated_and_ranks(spark, folder):
+    d = os.path.join(data_root(), folder)
+    rows = stats.batch_failure_risk(spark, d).collect()
+    ids = {r[0] for r in duck(d).execute(
+        "SELECT DISTINCT id FROM process_statistics WHERE trim(stage) IN ('Ingestion-Driver', 'Ingestion-Worker')").fetchall()}
+    assert {r["id"] for r in rows} == ids and len(rows) == len(ids)
+    share = sum(r["failed"] for r in rows) / len(rows)
+    probs = [r["failure_probability"] for r in rows]
+    assert all(0.0 <= p <= 1.0 for p in probs)
+    assert abs(sum(probs) / len(probs) - share) <= 0.02
+    pos = [r["failure_probability"] for r in rows if r["failed"]]
+    neg = [r["failure_probability"] for r in rows if not r["failed"]]
+    if pos and neg:
+        wins = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg)
+        assert wins / (len(pos) * len(neg)) >= 0.45

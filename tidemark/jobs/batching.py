@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.cursor import parse_cursor_text
+from ..functions.vocabulary import INGESTION_DRIVER
 from ..operators import ordering
 from ..operators.current import current
 from ..operators.incremental import delta_summary as summarize_delta
 from ..operators.incremental import incremental_filter as keep_after
 from ..operators.incremental import key_range
+from ..session import new_work_dir
+from ..sinks.ledger import LedgerStore
 from ..sources.tables import read_table
 from .wiki import CURSORS, DB_NAME
 
@@ -59,8 +62,23 @@ def plan_batches(delta: DataFrame, cursor: str, key: str, batch_size: int) -> Da
 
 
 def batch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The batch plan of page_revision's rows after 2024-03-20, 2000 rows per batch."""
-    return plan_batches(_revision_delta(spark, tables_dir, PLAN_START), "rev_ts", "rev_id", REVISION_BATCH)
+    """The batch plan of page_revision's rows after 2024-03-20, 2000 rows per batch, appended to
+    the statistics ledger as pending batches of a new run."""
+    plan = plan_batches(_revision_delta(spark, tables_dir, PLAN_START), "rev_ts", "rev_id", REVISION_BATCH)
+    store = LedgerStore(spark, new_work_dir(spark, "ledger"), seed_dir=tables_dir)
+    run_id = int(store.read("process_status").agg(F.max("id")).first()[0] or 0) + 1
+    store.append("process_statistics", plan.select(
+        F.concat_ws("/", F.lit(str(run_id)), F.lit("page_revision"), F.col("batch_no").cast("string")).alias("id"),
+        F.lit(run_id).cast("bigint").alias("process_id"), F.lit("Structured").alias("source_type"),
+        F.lit("Aurora").alias("data_source"), F.lit("page_revision").alias("source_table"),
+        F.lit("page_revision").alias("target_table"), F.lit(INGESTION_DRIVER).alias("stage"), "status",
+        F.col("first_cursor").cast("string").alias("column_start"), F.col("last_cursor").cast("string").alias("column_end"),
+        "batch_limit", "batch_offset", F.lit(None).cast("string").alias("batch_id"), F.lit("rev_ts").alias("column_name"),
+        F.lit(PLAN_START).alias("starting_value"), F.col("record_count").alias("job_records_count"),
+        F.lit(None).cast("string").alias("rerun_params"), F.lit(None).cast("string").alias("job_type"),
+        F.lit(None).cast("string").alias("error"), F.lit(INGESTION_DRIVER).alias("created_by"),
+        F.lit(INGESTION_DRIVER).alias("updated_by")))
+    return plan
 
 
 BATCH_PLAN_SQL = """

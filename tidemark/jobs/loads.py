@@ -17,7 +17,7 @@ from ..functions.vocabulary import (COMPLETED, FAILED, INGESTION_WORKER, JOB_TYP
                                     PARQUET_CRAWLER, PARQUET_WORKER, PENDING, has_status, is_stage)
 from ..operators import ledger as ledger_ops
 from ..operators.incremental import key_range
-from ..plans import catalog, catch_up, convert, ingest
+from ..plans import catalog, catch_up, convert, ingest, recovery
 from ..session import new_work_dir
 from ..sinks import lake as lake_sink
 from ..sinks.ledger import LedgerStore
@@ -452,3 +452,11 @@ WITH RECURSIVE runs(run_no, range_start, range_end, rows_loaded) AS (
   WHERE e.hi IS NOT NULL)
 SELECT run_no::INTEGER AS run_no, range_start, range_end, rows_loaded FROM runs WHERE run_no > 0
 """
+
+
+def failure_recovery_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stop a direct load after each commit step, resume it, and compare the lake and the markers
+    with one uninterrupted load."""
+    return recovery.recovery_drill(
+        spark, lambda: _store(spark, tables_dir), lambda name: new_work_dir(spark, name),
+        lambda store: _resolved(spark, tables_dir, store), _sources(spark, tables_dir), SOURCE_TYPE, DATA_SOURCE)

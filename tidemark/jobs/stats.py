@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import approx
+from ..operators.risk import score_failure_risk
 from ..sources import jdbc
 from ..sources.tables import read_table
 
@@ -33,3 +34,8 @@ def jdbc_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 JDBC_SCAN_SQL = "SELECT * FROM page_revision"
+
+
+def batch_failure_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every export batch scored with a failure probability learned from the ledger."""
+    return score_failure_risk(read_table(spark, tables_dir, "process_statistics"))
