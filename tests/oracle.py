@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+import decimal
 import math
 import os
 
@@ -31,10 +33,12 @@ def _norm_value(v):
         return v.to_pydatetime().isoformat()
     if hasattr(v, "isoformat"):
         if getattr(v, "tzinfo", None) is not None:
-            v = v.astimezone(__import__("datetime").timezone.utc).replace(tzinfo=None)
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
         return v.isoformat()
     if isinstance(v, (list, tuple)):
         return tuple(_norm_value(x) for x in v)
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), 6)
     if hasattr(v, "tolist"):
         return _norm_value(v.tolist())
     if isinstance(v, bool):
@@ -55,9 +59,15 @@ def spark_rows(sdf) -> pd.DataFrame:
     return pd.DataFrame([r.asDict() for r in sdf.collect()], columns=sdf.columns)
 
 
+def duck_rows(tables_dir: str, sql: str) -> pd.DataFrame:
+    cur = duck(tables_dir).execute(sql)
+    names = [d[0] for d in cur.description]
+    return pd.DataFrame(cur.fetchall(), columns=names, dtype=object)
+
+
 def assert_matches(sdf, sql: str, tables_dir: str) -> None:
     got = spark_rows(sdf)
-    exp = duck(tables_dir).execute(sql).df()
+    exp = duck_rows(tables_dir, sql)
     assert list(got.columns) == list(exp.columns), (list(got.columns), list(exp.columns))
     g, e = _rows(got, list(got.columns)), _rows(exp, list(got.columns))
     assert len(g) == len(e), f"row count {len(g)} != {len(e)}"

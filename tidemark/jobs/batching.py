@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.cursor import parse_cursor_text
+from ..functions.cursor import display_text, parse_cursor_text, watermark_text
 from ..functions.vocabulary import INGESTION_DRIVER
 from ..operators import ordering
 from ..operators.current import current
@@ -225,3 +225,17 @@ def approx_distinct_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame
     delta = _revision_delta(spark, tables_dir, REVISION_START).select("rev_id", "rev_ts", "page_id")
     batched = ordering.assign_batches(delta, ["rev_ts", "rev_id"], REVISION_BATCH)
     return batched.groupBy("batch_no").agg(F.approx_count_distinct("page_id", 0.01).cast("double").alias("distinct_pages"))
+
+
+def watermark_format(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each revision's cursor rendered two ways: whole-second display text, and the lossless text
+    stored as a watermark (fraction kept, trailing zeros dropped)."""
+    revs = read_table(spark, tables_dir, "page_revision")
+    return revs.select("rev_id", "rev_ts", display_text("rev_ts").alias("display_text"),
+                       watermark_text("rev_ts").alias("watermark_text"))
+
+
+WATERMARK_FORMAT_SQL = """
+SELECT rev_id, rev_ts, strftime(rev_ts, '%Y-%m-%d %H:%M:%S') AS display_text, CAST(rev_ts AS VARCHAR) AS watermark_text
+FROM page_revision
+"""

@@ -643,3 +643,92 @@ SELECT coalesce(s.db_name, m.db_name) AS db_name, coalesce(s.source_table, m.sou
        m.db_name IS NOT NULL AS from_marker
 FROM table_spec s FULL OUTER JOIN m ON s.db_name = m.db_name AND s.source_table = m.source_table
 """
+
+
+def table_load_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per table and day, how many rows conversions loaded into the lake and how many runs did so."""
+    conv = _cur(spark, tables_dir, "process_statistics").where(is_stage("stage", PARQUET_WORKER))
+    return conv.groupBy("source_table", F.to_date("written_at").alias("day")).agg(
+        F.sum("job_records_count").cast("bigint").alias("rows_loaded"), F.countDistinct("process_id").alias("runs"))
+
+
+TABLE_LOAD_HISTORY_SQL = f"""
+SELECT source_table, CAST(timezone('UTC', written_at) AS DATE) AS day, sum(job_records_count)::BIGINT AS rows_loaded,
+       count(DISTINCT process_id) AS runs
+FROM {CUR_STATS} WHERE lower(trim(stage)) = 'parquet-worker' GROUP BY ALL
+"""
+
+
+def stuck_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs whose recorded status is stuck: not completed although every batch finished, or still
+    open while a failed batch blocks them."""
+    runs = _cur(spark, tables_dir, "process_status")
+    derived = ledger.run_status(runs, _cur(spark, tables_dir, "process_statistics"))
+    j = runs.select(F.col("id").alias("process_id"), F.col("status").alias("recorded_status")).join(derived, "process_id")
+    open_run = ~has_status("recorded_status", COMPLETED)
+    reason = (F.when(open_run & (F.col("status") == COMPLETED), F.lit("finished_not_completed"))
+              .when(open_run & (F.col("status") == FAILED), F.lit("blocked_by_failure")))
+    return j.select("process_id", "recorded_status", F.col("status").alias("derived_status"), reason.alias("reason")) \
+        .where(F.col("reason").isNotNull())
+
+
+STUCK_RUNS_SQL = f"""
+WITH b AS (SELECT process_id, count(*) FILTER (WHERE lower(trim(status)) = 'failed') AS f,
+                  count(*) FILTER (WHERE lower(trim(status)) NOT IN ('completed', 'failed') OR status IS NULL) AS o
+           FROM {CUR_STATS} WHERE {EXPORT} GROUP BY 1),
+d AS (SELECT r.id AS process_id, r.status AS recorded_status,
+             CASE WHEN coalesce(f, 0) > 0 THEN 'failed' WHEN coalesce(o, 0) > 0 THEN 'pending' ELSE 'completed' END AS derived_status
+      FROM {CUR_RUNS} r LEFT JOIN b ON b.process_id = r.id)
+SELECT *, CASE WHEN derived_status = 'completed' THEN 'finished_not_completed' ELSE 'blocked_by_failure' END AS reason
+FROM d WHERE lower(trim(recorded_status)) <> 'completed' AND derived_status IN ('completed', 'failed')
+"""
+
+
+def watermark_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source table, how far its watermark trails the source: rows waiting past it, and the
+    distance to the source's newest cursor (seconds for time cursors, ids for integer ones)."""
+    markers = _cur(spark, tables_dir, "table_marker").where(F.col("db_name") == DB_NAME)
+    parts = []
+    for table, spec in CURSORS.items():
+        src = read_table(spark, tables_dir, table)
+        dtype = src.schema[spec.cursor].dataType
+        m = markers.where(F.col("source_table") == table).select("column_end").first()
+        if m is None:
+            continue
+        end = spark.range(1).select(parse_cursor_text(F.lit(m[0]), dtype)).first()[0]
+        agg = src.agg(F.count(F.when(F.col(spec.cursor) > F.lit(end).cast(dtype), 1)).alias("rows_waiting"),
+                      F.max(spec.cursor).alias("_high"))
+        is_time = isinstance(dtype, (T.TimestampType, T.TimestampNTZType))
+        end_c = F.lit(end).cast(dtype)
+        seconds = ((F.unix_micros(F.col("_high").cast("timestamp")) - F.unix_micros(end_c.cast("timestamp"))) / 1e6) \
+            if is_time else F.lit(None).cast("double")
+        keys = F.lit(None).cast("bigint") if is_time else (F.col("_high") - end_c).cast("bigint")
+        parts.append(agg.select(F.lit(table).alias("source_table"), F.lit(m[0]).alias("watermark"),
+                                F.col("_high").cast("string").alias("source_high"), "rows_waiting",
+                                seconds.alias("seconds_behind"), keys.alias("keys_behind")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+WATERMARK_LAG_SQL = f"""
+WITH m AS (SELECT * FROM {CUR_MARKERS} WHERE db_name = 'wiki')
+SELECT 'wiki_page' AS source_table, (SELECT column_end FROM m WHERE source_table = 'wiki_page') AS watermark,
+       CAST(max(touched) AS VARCHAR) AS source_high,
+       count(*) FILTER (WHERE touched > (SELECT CAST(column_end AS TIMESTAMP) FROM m WHERE source_table = 'wiki_page')) AS rows_waiting,
+       epoch_us(max(touched)) / 1e6 - epoch_us((SELECT CAST(column_end AS TIMESTAMP) FROM m WHERE source_table = 'wiki_page')) / 1e6 AS seconds_behind,
+       NULL::BIGINT AS keys_behind
+FROM wiki_page WHERE EXISTS (SELECT 1 FROM m WHERE source_table = 'wiki_page')
+UNION ALL
+SELECT 'page_revision', (SELECT column_end FROM m WHERE source_table = 'page_revision'), CAST(max(rev_ts) AS VARCHAR),
+       count(*) FILTER (WHERE rev_ts > (SELECT CAST(column_end AS TIMESTAMP) FROM m WHERE source_table = 'page_revision')),
+       epoch_us(max(rev_ts)) / 1e6 - epoch_us((SELECT CAST(column_end AS TIMESTAMP) FROM m WHERE source_table = 'page_revision')) / 1e6,
+       NULL::BIGINT
+FROM page_revision WHERE EXISTS (SELECT 1 FROM m WHERE source_table = 'page_revision')
+UNION ALL
+SELECT 'wiki_user', (SELECT column_end FROM m WHERE source_table = 'wiki_user'), CAST(max(user_id) AS VARCHAR),
+       count(*) FILTER (WHERE user_id > (SELECT CAST(column_end AS BIGINT) FROM m WHERE source_table = 'wiki_user')),
+       NULL::DOUBLE, max(user_id) - (SELECT CAST(column_end AS BIGINT) FROM m WHERE source_table = 'wiki_user')
+FROM wiki_user WHERE EXISTS (SELECT 1 FROM m WHERE source_table = 'wiki_user')
+"""

@@ -7,6 +7,7 @@ returns its report. The source folder is only read.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -460,3 +461,36 @@ def failure_recovery_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recovery.recovery_drill(
         spark, lambda: _store(spark, tables_dir), lambda name: new_work_dir(spark, name),
         lambda store: _resolved(spark, tables_dir, store), _sources(spark, tables_dir), SOURCE_TYPE, DATA_SOURCE)
+
+
+REPLAY_START, REPLAY_STEP_DAYS = "2024-01-01 00:00:00", 7
+
+
+def weekly_backfill_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load page_revision in successive weekly cursor runs, each starting at the previous run's
+    watermark, and check that together they hold exactly the rows of one load of the same range."""
+    revisions = read_table(spark, tables_dir, "page_revision")
+    path = new_work_dir(spark, "lake") + "/page_revision"
+    start = spark.range(1).select(F.lit(REPLAY_START).cast("timestamp_ntz")).first()[0]
+    runs = catch_up.replay_windows(spark, revisions, "rev_ts", start, dt.timedelta(days=REPLAY_STEP_DAYS), path)
+    one = revisions.where(F.col("rev_ts") > F.lit(start).cast("timestamp_ntz"))
+    if runs and any(r.rows_loaded for r in runs):
+        replayed = spark.read.parquet(path).select(*revisions.columns)
+        same = replayed.exceptAll(one).isEmpty() and one.exceptAll(replayed).isEmpty()
+    else:
+        same = one.isEmpty()
+    return spark.createDataFrame([(r.run_no, r.range_start, r.range_end, r.rows_loaded, same) for r in runs],
+                                 "run_no int, range_start timestamp_ntz, range_end timestamp_ntz, rows_loaded bigint, "
+                                 "matches_one_load boolean")
+
+
+WEEKLY_BACKFILL_REPLAY_SQL = """
+WITH w AS (SELECT s AS range_start, s + INTERVAL 7 DAY AS range_end
+           FROM (SELECT unnest(generate_series(TIMESTAMP '2024-01-01 00:00:00',
+                                               (SELECT max(rev_ts) FROM page_revision), INTERVAL 7 DAY)) AS s)
+           WHERE s < (SELECT max(rev_ts) FROM page_revision))
+SELECT CAST(row_number() OVER (ORDER BY range_start) AS INTEGER) AS run_no, range_start, range_end,
+       (SELECT count(*) FROM page_revision p WHERE p.rev_ts > w.range_start AND p.rev_ts <= w.range_end) AS rows_loaded,
+       true AS matches_one_load
+FROM w
+"""

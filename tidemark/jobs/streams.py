@@ -65,3 +65,13 @@ def stream_dedupe_staged(spark: SparkSession, tables_dir: str) -> DataFrame:
     keys = {t: CURSORS[t].key for t in SOURCE_TABLES}
     return jobs.first_occurrences(spark, tables_dir, "staged_file.parquet", file_schema, _schemas(spark, tables_dir),
                                   keys, f"{root}/lake", f"{root}/out", f"{root}/checkpoint")
+
+
+def stream_source_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """page_revision read as a stream of newly inserted rows and appended to the lake exactly once."""
+    root = new_work_dir(spark, "stream_ingest")
+    schema = read_table(spark, tables_dir, "page_revision").schema
+    return jobs.source_ingest(spark, tables_dir, "page_revision.parquet", schema, f"{root}/lake", f"{root}/checkpoint")
+
+
+STREAM_SOURCE_INGEST_SQL = "SELECT * FROM page_revision"

@@ -142,3 +142,16 @@ def first_occurrences(spark: SparkSession, folder: str, name_glob: str | None, f
         cur.where(F.col("source_table") == table).select(F.from_json("first_row", schema).alias("r")).select("r.*") \
             .write.mode("overwrite").parquet(f"{lake_root}/{table}")
     return cur.select("source_table", "row_key", "first_file", "copies")
+
+
+def source_ingest(spark: SparkSession, folder: str, name_glob: str | None, schema: T.StructType, lake_path: str,
+                  checkpoint: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Append every newly arrived source row to the lake exactly once.
+
+    Each micro-batch is written as its own lake partition ``batch_id=<n>`` (replaced whole if the
+    batch is replayed), and the checkpoint records which files were taken, so a restart resumes
+    where the stream stopped and a restart with nothing new adds nothing. Returns the lake.
+    """
+    rows = arriving_files(spark, folder, schema, name_glob, files_per_trigger)
+    run_until_done(rows, checkpoint, publish_batch(lake_path))
+    return published(spark, lake_path, schema).drop("batch_id")
