@@ -10,7 +10,7 @@ from .oracle import assert_matches
 
 NAMES = ["current_runs", "current_markers", "current_batches", "current_files", "ledger_stage_summary",
          "status_normalize", "run_status", "run_batches", "batch_offset_gaps", "planned_vs_loaded",
-         "failed_batch_errors", "rerun_failed_batches", "resume_interrupted_run", "run_duration_stats",
+         "failed_batch_errors", "failed_batch_list", "interrupted_run_list", "run_duration_stats",
          "files_by_status", "catalog_targets", "pending_conversions", "stale_pending_files",
          "orphan_ledger_entries", "manifest_dedupe", "dated_layout", "conversion_lineage", "marker_history",
          "resume_specs"]

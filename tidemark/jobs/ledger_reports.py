@@ -264,7 +264,7 @@ FROM e GROUP BY ALL
 """
 
 
-def rerun_failed_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+def failed_batch_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export batches whose latest state is failed, with what is needed to export them again."""
     stats = read_table(spark, tables_dir, "process_statistics")
     cur = ledger.export_batches(current(stats, "process_statistics")).where(has_status("status", FAILED))
@@ -277,7 +277,7 @@ def rerun_failed_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("error").alias("last_error"))
 
 
-RERUN_FAILED_BATCHES_SQL = f"""
+FAILED_BATCH_LIST_SQL = f"""
 SELECT c.id, c.process_id, c.source_table, c.column_name,
        coalesce(json_extract_string(c.rerun_params, '$.ColumnStart'), c.starting_value) AS column_start,
        c.batch_offset, c.batch_limit,
@@ -287,7 +287,7 @@ FROM {CUR_STATS} c WHERE {EXPORT} AND lower(trim(c.status)) = 'failed'
 """
 
 
-def resume_interrupted_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+def interrupted_run_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs stopped before completion and, per table, their export batches still open."""
     runs = _cur(spark, tables_dir, "process_status")
     interrupted = runs.where(~has_status("status", COMPLETED) | F.col("status").isNull()).select(
@@ -300,7 +300,7 @@ def resume_interrupted_run(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min("batch_offset").alias("first_open_offset"))
 
 
-RESUME_INTERRUPTED_RUN_SQL = f"""
+INTERRUPTED_RUN_LIST_SQL = f"""
 SELECT s.process_id, s.source_table, count(*) AS open_batches,
        count(*) FILTER (WHERE lower(trim(s.status)) = 'failed') AS failed_batches,
        min(s.batch_offset) AS first_open_offset

@@ -23,7 +23,8 @@ from ..session import new_work_dir
 from ..sinks import lake as lake_sink
 from ..sinks.ledger import LedgerStore
 from ..sources.tables import LEDGER_TABLES, read_table
-from .ledger_reports import CUR_FILES, CUR_MARKERS, CUR_STATS, resolve_specs
+from .ledger_reports import (CUR_FILES, CUR_MARKERS, CUR_STATS, FAILED_BATCH_LIST_SQL, INTERRUPTED_RUN_LIST_SQL,
+                             failed_batch_list, interrupted_run_list, resolve_specs)
 from .wiki import CURSORS, DATA_SOURCE, DB_NAME, SOURCE_TABLES, SOURCE_TYPE
 
 BACKFILL_LOW, BACKFILL_HIGH = 1, 100
@@ -494,3 +495,41 @@ SELECT CAST(row_number() OVER (ORDER BY range_start) AS INTEGER) AS run_no, rang
        true AS matches_one_load
 FROM w
 """
+
+
+def _keys() -> dict[str, list[str]]:
+    return {t: [CURSORS[t].key] for t in SOURCE_TABLES}
+
+
+def _saved(spark: SparkSession, listing: DataFrame, name: str) -> DataFrame:
+    path = new_work_dir(spark, name)
+    listing.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def rerun_failed_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List every export batch whose latest state is failed, then export each again with its run's
+    bounds over its earlier output, recording the outcome as a new version (error cleared on
+    success). A second rerun finds nothing failed and does nothing."""
+    listing = _saved(spark, failed_batch_list(spark, tables_dir), "rerun_list")
+    store = _store(spark, tables_dir)
+    failed = ledger_ops.export_batches(store.current("process_statistics")).where(has_status("status", FAILED))
+    starts = {r["id"]: r["start_time"] for r in store.current("process_status").collect()}
+    recovery.reexport_batches(store, failed, _sources(spark, tables_dir), _keys(), new_work_dir(spark, "staging"),
+                              lambda pid: starts.get(pid) or dt.datetime(1970, 1, 1), DB_NAME)
+    return listing
+
+
+def resume_interrupted_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List the interrupted runs with their open batches per table, then finish each run with its
+    own id and bounds: export the open batches, convert, move markers, complete the run."""
+    listing = _saved(spark, interrupted_run_list(spark, tables_dir), "resume_list")
+    store = _store(spark, tables_dir)
+    root = new_work_dir(spark, "resume")
+    recovery.resume_runs(store, _sources(spark, tables_dir), _keys(), f"{root}/staging", f"{root}/lake",
+                         f"{root}/quarantine", DB_NAME)
+    return listing
+
+
+RERUN_FAILED_BATCHES_SQL = FAILED_BATCH_LIST_SQL
+RESUME_INTERRUPTED_RUN_SQL = INTERRUPTED_RUN_LIST_SQL
