@@ -149,6 +149,13 @@ def spread_files(files: DataFrame, path: str = "file_path") -> DataFrame:
     return files.repartition(cores, path)
 
 
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body``: a one-element ``transform``. The optimizer
+    may copy a column's expression into every place that reads it (a filter, several outputs);
+    binding the costly parts this way keeps such copies cheap."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def parse_records(files: DataFrame, schema: T.StructType, content: str = "content",
                   keep: tuple[str, ...] = ("file_path",)) -> DataFrame:
     """Every record of every file, parsed with ``schema``.
@@ -157,29 +164,33 @@ def parse_records(files: DataFrame, schema: T.StructType, content: str = "conten
     record text without its LF), ``reason`` (NULL for a good record, else ``open_quote``,
     ``field_count`` or ``bad_value``, tested in that order) and one typed column per schema field
     (NULL on bad records). A file is never split; when the scan yields fewer partitions than the
-    cluster has cores, the files are first spread over that many tasks by path.
+    cluster has cores, the files are first spread over that many tasks by path. Each record's
+    fields are split and decoded once, whatever the caller filters on.
     """
     n = len(schema.fields)
     files = spread_files(files)
     recs = files.select(*[F.col(k) for k in keep],
                         F.posexplode(split_records(F.col(content))).alias("_pos", "raw"))
-    fields = F.regexp_extract_all(F.col("raw"), F.lit(FIELD_PATTERN), 1)
-    staged = recs.select(*keep, (F.col("_pos") + 1).cast("bigint").alias("record_no"), "raw",
-                         F.col("raw").rlike(CLOSED_RECORD).alias("_closed"), fields.alias("_fields"))
-    texts = [field_text(F.get(F.col("_fields"), i)) for i in range(n)]
-    typed = [typed_value(t, f.dataType) for t, f in zip(texts, schema.fields)]
-    cols = [F.col(k) for k in keep] + [F.col("record_no"), F.col("raw"), F.col("_closed"),
-                                       F.size("_fields").alias("_n")]
-    cols += [t.alias(f"_t{i}") for i, t in enumerate(texts)]
-    cols += [v.alias(f"_v{i}") for i, v in enumerate(typed)]
-    step = staged.select(*cols)
-    bad_value = F.lit(False)
-    for i in range(n):
-        bad_value = bad_value | (F.col(f"_t{i}").isNotNull() & F.col(f"_v{i}").isNull())
-    reason = (F.when(~F.col("_closed"), F.lit(OPEN_QUOTE))
-              .when(F.col("_n") != n, F.lit(FIELD_COUNT))
-              .when(bad_value, F.lit(BAD_VALUE)))
-    good = reason.isNull()
-    out = [F.col(k) for k in keep] + [F.col("record_no"), F.col("raw"), reason.alias("reason")]
-    out += [F.when(good, F.col(f"_v{i}")).cast(f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
-    return step.select(*out)
+    raw = F.col("raw")
+
+    def with_texts(texts: Column) -> Column:
+        typed = F.struct(*[typed_value(F.get(texts, i), f.dataType).alias(f"v{i}") for i, f in enumerate(schema.fields)])
+
+        def with_values(vals: Column) -> Column:
+            bad_value = F.lit(False)
+            for i in range(n):
+                bad_value = bad_value | (F.get(texts, i).isNotNull() & vals[f"v{i}"].isNull())
+            reason = (F.when(~raw.rlike(CLOSED_RECORD), F.lit(OPEN_QUOTE))
+                      .when(F.size(texts) != n, F.lit(FIELD_COUNT))
+                      .when(bad_value, F.lit(BAD_VALUE)))
+            return F.struct(reason.alias("reason"), vals.alias("vals"))
+
+        return _let(typed, with_values)
+
+    texts = F.transform(F.regexp_extract_all(raw, F.lit(FIELD_PATTERN), 1), field_text)
+    parsed = recs.select(*keep, (F.col("_pos") + 1).cast("bigint").alias("record_no"), "raw",
+                         _let(texts, with_texts).alias("_p"))
+    good = F.col("_p.reason").isNull()
+    out = [F.col(k) for k in keep] + [F.col("record_no"), F.col("raw"), F.col("_p.reason").alias("reason")]
+    out += [F.when(good, F.col(f"_p.vals.v{i}")).cast(f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
+    return parsed.select(*out)
