@@ -27,7 +27,7 @@ def batch_features(stats: DataFrame) -> DataFrame:
     per_id = exports.groupBy("id").agg(
         F.min_by(F.struct("source_table", "batch_offset", "batch_limit", "process_id", "written_at"), "version").alias("_f"),
         F.max(has_status("status", FAILED).cast("int")).alias("_failed"))
-    # Runs are few (one per load); their order is a small window over the distinct run ids.
+    # Runs are few (one per load); their order is a window over the distinct run ids only.
     runs = exports.select("process_id").distinct().withColumn(
         "run_position", F.dense_rank().over(Window.orderBy("process_id")).cast("double"))
     feats = per_id.select(
@@ -38,7 +38,7 @@ def batch_features(stats: DataFrame) -> DataFrame:
         F.col("_f.process_id").alias("process_id"),
         F.hour("_f.written_at").cast("double").alias("hour"),
         F.dayofweek("_f.written_at").cast("double").alias("weekday"))
-    return feats.join(F.broadcast(runs), "process_id", "left").fillna(0.0, ["run_position"])
+    return feats.join(runs, "process_id", "left").fillna(0.0, ["run_position"])
 
 
 def score_failure_risk(stats: DataFrame) -> DataFrame:
