@@ -43,9 +43,10 @@ def batch_features(stats: DataFrame) -> DataFrame:
 
 def score_failure_risk(stats: DataFrame) -> DataFrame:
     """Every export batch with its failure label and a learned failure probability in [0, 1]."""
-    feats = batch_features(stats).cache()
-    positives = feats.where("failed").limit(1).count()
-    if positives == 0 or positives == feats.count():
+    feats = batch_features(stats)
+    counts = feats.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("failed"), 1)).alias("p")).first()
+    positives, total = counts["p"], counts["n"]
+    if positives == 0 or positives == total:
         base = 1.0 if positives else 0.0
         out = feats.select("id", "failed", F.lit(base).alias("failure_probability"))
         return out

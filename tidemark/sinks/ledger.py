@@ -114,6 +114,10 @@ class LedgerStore:
         self._last_version[table] = version
         return version
 
+    def commit(self, table: str, version: int) -> DataFrame:
+        """The rows of one commit, as written."""
+        return self.spark.read.schema(self.schema(table)).parquet(f"{self.root}/{table}/commit={version:012d}")
+
     def compact(self, table: str) -> tuple[int, int]:
         """Rewrite the table to its current rows only, as a new generation. Returns the row counts
         before and after."""
