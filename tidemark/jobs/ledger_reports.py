@@ -602,9 +602,9 @@ def new_batch_id(db_name: F.Column, table: F.Column) -> F.Column:
 def resolve_specs(specs: DataFrame, markers_current: DataFrame) -> DataFrame:
     """Where each table's next load starts: its current marker when one exists, else its spec.
 
-    A full outer join on (database, table) replaces the reference's "is the marker table empty"
-    probe: tables with a marker resume, tables without one start from config, and a marker with no
-    spec still resumes.
+    A full outer join on (database, table) decides every table at once, with no separate "is the
+    marker table empty" probe: tables with a marker resume, tables without one start from config,
+    and a marker with no spec still resumes.
     """
     keys = ["db_name", "source_table"]
     s = specs.withColumn("_spec", F.lit(True))
