@@ -24,15 +24,20 @@ WIDER = {
 }
 
 
-def register(spark: SparkSession, name: str, path: str, schema: T.StructType | None = None) -> None:
+def register(spark: SparkSession, name: str, path: str, schema: T.StructType | None = None,
+             partition_col: str | None = None) -> None:
     """Register ``path`` as an external Parquet table called ``name`` (replacing an earlier
-    registration) and make all of its partitions visible."""
+    registration) and make all of its partitions visible. With a schema, the table is declared
+    with it (partitioned by ``partition_col`` when given, which must be the schema's last column)."""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     if schema is None:
         spark.catalog.createTable(name, path=path, source="parquet")
     else:
-        spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
-    if spark.table(name).schema and _partition_columns(spark, name):
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        part = f" PARTITIONED BY (`{partition_col}`)" if partition_col in schema.fieldNames() else ""
+        location = path.replace("'", "\\'")
+        spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet{part} LOCATION '{location}'")
+    if any("=" in d for d in fs.list_dirs(spark, path)) and _partition_columns(spark, name):
         spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
 
@@ -78,7 +83,7 @@ def sync_schema(spark: SparkSession, name: str, path: str, partition_col: str =
                         + [T.StructField(partition_col, part_type)]) if dirs else data_schema
     if previous is None and spark.catalog.tableExists(name):
         previous = spark.table(name).schema
-    register(spark, name, path, full)
+    register(spark, name, path, full, partition_col if dirs else None)
     rows = []
     before = {f.name: f.dataType.simpleString() for f in (previous.fields if previous else [])}
     after = {f.name: f.dataType.simpleString() for f in full.fields}

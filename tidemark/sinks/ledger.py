@@ -101,7 +101,8 @@ class LedgerStore:
         ``written_at`` are set on append."""
         fields = [f for f in self.schema(table).fields if f.name not in ("version", "written_at")]
         schema = T.StructType([T.StructField(f.name, f.dataType) for f in fields])
-        return self.spark.createDataFrame([tuple(v.get(f.name) for f in fields) for v in values], schema)
+        # A handful of rows built on the driver: one file per commit.
+        return self.spark.createDataFrame([tuple(v.get(f.name) for f in fields) for v in values], schema).coalesce(1)
 
     def append(self, table: str, rows: DataFrame) -> int:
         """Append changed rows as one commit; returns its version. Rows keep the table's columns."""
