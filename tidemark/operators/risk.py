@@ -56,5 +56,14 @@ def score_failure_risk(stats: DataFrame) -> DataFrame:
         VectorAssembler(inputCols=["_table_vec", *NUMERIC], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.0, maxIter=200, tol=1e-10),
     ]).fit(feats)
-    scored = model.transform(feats)
-    return scored.select("id", "failed", vector_to_array("probability")[1].alias("failure_probability"))
+    # Score with the fitted weights as a column expression: the feature stages, then a dot product
+    # and the logistic function. The weights are a few numbers; the fitted classifier object itself
+    # is never shipped to the tasks.
+    lr = model.stages[-1]
+    weights = F.array(*[F.lit(float(w)) for w in lr.coefficients.toArray()])
+    featured = feats
+    for stage in model.stages[:-1]:
+        featured = stage.transform(featured)
+    x = vector_to_array("features")
+    margin = F.aggregate(F.zip_with(x, weights, lambda a, w: a * w), F.lit(float(lr.intercept)), lambda acc, v: acc + v)
+    return featured.select("id", "failed", (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))).alias("failure_probability"))
