@@ -114,3 +114,20 @@ def test_batches_tile_the_delta(spark, size):
     ordered = sorted(got, key=lambda r: (r["c"], r["k"]))
     assert [r["position"] for r in ordered] == list(range(5000))
     assert all(r["batch_no"] == r["position"] // size for r in got)
+
+
+def test_ledger_commit_after_a_failed_write(spark):
+    import os
+
+    store = _store(spark)
+    rows = store.rows("process_status", [dict(id=1, source_type="Structured", data_source="Test", status="pending")])
+    v1 = store.append("process_status", rows)
+    # A half-written commit folder, as a lost job leaves it: a stray file and no _SUCCESS marker.
+    broken = f"{store.root}/process_status/commit={v1 + 1:012d}".replace("file:", "")
+    os.makedirs(broken, exist_ok=True)
+    with open(os.path.join(broken, "part-00000.parquet"), "wb") as fh:
+        fh.write(b"partial")
+    v2 = store.append("process_status", rows.withColumn("status", F.lit("completed")))
+    assert v2 == v1 + 2
+    cur = store.current("process_status").collect()
+    assert len(cur) == 1 and cur[0]["status"] == "completed" and cur[0]["version"] == v2

@@ -93,7 +93,10 @@ class LedgerStore:
         if table not in self._last_version:
             top = self.read(table).agg(F.max("version")).first()[0]
             self._last_version[table] = int(top or 0)
-        return self._last_version[table] + 1
+        # A commit folder left by a failed write (no _SUCCESS) is never reused or read.
+        taken = [int(d.split("=")[1]) for d in fs.list_dirs(self.spark, f"{self.root}/{table}")
+                 if d.startswith("commit=") and d.split("=")[1].isdigit()]
+        return max([self._last_version[table]] + taken) + 1
 
     # -- writing --------------------------------------------------------------------------------
     def rows(self, table: str, values: list[dict]) -> DataFrame:
