@@ -3,9 +3,9 @@
 A global ``row_number()`` over an unpartitioned window moves every row into one task. Instead the
 rows are ranked in two phases:
 
-1. Sample the ordering columns and freeze ``B - 1`` bucket bounds as literals. Bounds are whole
-   ordering tuples (cursor *and* key), so a cursor value shared by a third of the rows is still
-   split across buckets by its key.
+1. Count the rows and sample the ordering columns in one pass, and freeze ``B - 1`` bucket bounds
+   as literals. Bounds are whole ordering tuples (cursor *and* key), so a cursor value shared by a
+   third of the rows is still split across buckets by its key.
 2. Give every row its bucket with a binary search over the bounds (a deterministic expression,
    so every pass over a deterministic source agrees), count the rows per bucket (a partial
    aggregate) and turn the counts into starting offsets on the driver (``B`` numbers).
@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,17 +30,20 @@ def _bucket_count(df: DataFrame, n: int, rows_per_bucket: int, max_buckets: int)
     return int(max(1, min(max_buckets, n, max(parallel, math.ceil(n / rows_per_bucket)))))
 
 
-def _sample_bounds(df: DataFrame, order_cols: list[str], n: int, buckets: int,
-                   samples_per_bucket: int, seed: int) -> list[tuple]:
-    """Up to ``buckets - 1`` increasing ordering tuples that split a sample into equal parts."""
-    if buckets <= 1:
-        return []
-    fraction = min(1.0, samples_per_bucket * buckets / max(n, 1))
-    rows = [tuple(r) for r in df.select(*order_cols).sample(False, fraction, seed).collect()]
-    rows = [r for r in rows if all(v is not None for v in r)]
-    if not rows:
+def _count_and_sample(df: DataFrame, order_cols: list[str], sample_rows: int, seed: int) -> tuple[int, list[tuple]]:
+    """The row count and a uniform sample of at most ``sample_rows`` ordering tuples, in one pass:
+    the count is observed while a top-k by a seeded random key keeps the sample."""
+    seen = Observation()
+    picked = (df.select(*order_cols).observe(seen, F.count(F.lit(1)).alias("n"))
+              .orderBy(F.rand(seed)).limit(sample_rows).collect())
+    return int(seen.get["n"]), [tuple(r) for r in picked]
+
+
+def _bounds_from_sample(rows: list[tuple], buckets: int) -> list[tuple]:
+    """Up to ``buckets - 1`` increasing ordering tuples that split the sample into equal parts."""
+    rows = sorted(r for r in rows if all(v is not None for v in r))
+    if buckets <= 1 or not rows:
         return []
-    rows.sort()
     bounds: list[tuple] = []
     for j in range(1, buckets):
         b = rows[min(len(rows) - 1, (j * len(rows)) // buckets)]
@@ -82,9 +85,9 @@ def with_order_buckets(df: DataFrame, order_cols: list[str], rows_per_bucket: in
                        max_buckets: int = 4096, samples_per_bucket: int = 20, seed: int = 7
                        ) -> tuple[DataFrame, int]:
     """``df`` with a bucket column that follows the order, and the number of buckets."""
-    n = df.count()
+    n, sample = _count_and_sample(df, order_cols, samples_per_bucket * max_buckets, seed)
     buckets = _bucket_count(df, n, rows_per_bucket, max_buckets) if n else 1
-    bounds = _sample_bounds(df, order_cols, n, buckets, samples_per_bucket, seed) if n else []
+    bounds = _bounds_from_sample(sample, buckets)
     return df.withColumn(BUCKET, bucket_expr(df, order_cols, bounds)), len(bounds) + 1
 
 
