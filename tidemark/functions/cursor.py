@@ -46,11 +46,6 @@ def parse_cursor_text(text: Column | str, dtype: T.DataType) -> Column:
     return _c(text).try_cast(dtype)
 
 
-def cursor_literal(value, dtype: T.DataType) -> Column:
-    """A literal of the cursor's type, so a filter on the cursor column is pushed to the scan."""
-    return F.lit(value).try_cast(dtype) if isinstance(value, str) else F.lit(value).cast(dtype)
-
-
 def spark_type_of(type_name: str | None) -> T.DataType | None:
     if type_name is None:
         return None

@@ -30,8 +30,3 @@ def latest(df: DataFrame, keys: tuple[str, ...] | list[str], version: str = "ver
 def current(df: DataFrame, table: str) -> DataFrame:
     """Current rows of one of the four ledger tables, by its key."""
     return latest(df, LEDGER_KEYS[table])
-
-
-def distinct_versions(df: DataFrame) -> DataFrame:
-    """All versions, with identical repeated rows once."""
-    return df.dropDuplicates()

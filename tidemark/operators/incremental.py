@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +38,3 @@ def delta_summary(delta: DataFrame, cursor: str, batch_size: int) -> DataFrame:
                     F.max(cursor).alias("last_cursor"))
     return agg.select("delta_rows", F.ceil(F.col("delta_rows") / F.lit(batch_size)).cast("bigint").alias("batch_count"),
                       "first_cursor", "last_cursor")
-
-
-def batches_needed(rows: int, batch_size: int) -> int:
-    return int(math.ceil(rows / batch_size)) if rows else 0
