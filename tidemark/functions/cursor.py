@@ -7,6 +7,8 @@ read back as the cursor's own type, so comparisons are between typed values, nev
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,3 +62,26 @@ def ntz_as_utc_instant(c: Column | str) -> Column:
     micros = ((F.hour(col) * 3600 + F.minute(col) * 60 + F.second(col)).cast("long") * 1_000_000
               + F.date_format(col, "SSSSSS").cast("long"))
     return F.timestamp_micros(day * F.lit(86_400_000_000) + micros)
+
+
+def typed_literal(value, dtype: T.DataType) -> Column:
+    """A literal of ``dtype`` from a Python value, exact whatever the session and process time
+    zones: wall-clock values travel as text, so nothing is shifted on the way in."""
+    if value is None:
+        return F.lit(None).cast(dtype)
+    if isinstance(dtype, T.TimestampNTZType) and isinstance(value, _dt.datetime):
+        return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast(dtype)
+    if isinstance(dtype, T.DateType) and isinstance(value, _dt.date):
+        return F.lit(value.isoformat()).cast(dtype)
+    return F.lit(value).cast(dtype)
+
+
+def unix_day(instant: Column | str) -> Column:
+    """The UTC calendar date of a ``TIMESTAMP`` instant, independent of the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_c(instant)) / F.lit(86_400_000_000)).cast("int"))
+
+
+def micros_between(later: Column | str, earlier: Column | str) -> Column:
+    """Microseconds from ``earlier`` to ``later`` for wall-clock (``TIMESTAMP_NTZ``) values, with
+    no time-zone or daylight-saving shift."""
+    return F.unix_micros(ntz_as_utc_instant(later)) - F.unix_micros(ntz_as_utc_instant(earlier))

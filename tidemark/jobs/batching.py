@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.cursor import display_text, parse_cursor_text, watermark_text
+from ..functions.cursor import display_text, micros_between, parse_cursor_text, typed_literal, watermark_text
 from ..functions.vocabulary import INGESTION_DRIVER
 from ..operators import ordering
 from ..operators.current import current
@@ -168,7 +168,7 @@ def delta_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         return spark.createDataFrame([], "source_table string, delta_rows bigint, batch_count bigint, "
                                          "first_cursor timestamp_ntz, last_cursor timestamp_ntz")
     start, size = marker[0]["start"], marker[0]["data_size"]
-    delta = revisions.where(F.col("rev_ts") > F.lit(start).cast(revisions.schema["rev_ts"].dataType))
+    delta = revisions.where(F.col("rev_ts") > typed_literal(start, revisions.schema["rev_ts"].dataType))
     return summarize_delta(delta, "rev_ts", size).select(
         F.lit("page_revision").alias("source_table"), "delta_rows", "batch_count", "first_cursor", "last_cursor")
 
@@ -208,7 +208,7 @@ def late_row_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     revs = read_table(spark, tables_dir, "page_revision").select("rev_id", "rev_ts").where(F.col("rev_ts").isNotNull())
     with_prev = ordering.max_before(revs, "rev_id", "rev_ts", out="_prev")
     late = with_prev.where(F.col("rev_ts") < F.col("_prev"))
-    lag = (F.unix_micros(F.col("_prev").cast("timestamp")) - F.unix_micros(F.col("rev_ts").cast("timestamp"))) / 1e6
+    lag = micros_between(F.col("_prev"), F.col("rev_ts")) / 1e6
     return late.select("rev_id", "rev_ts", lag.alias("lag_seconds"))
 
 

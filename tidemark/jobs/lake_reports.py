@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.cursor import parse_cursor_text
+from ..functions.cursor import parse_cursor_text, typed_literal
 from ..operators import lake as lake_ops
 from ..operators.current import current
 from ..session import new_work_dir
@@ -85,7 +85,7 @@ def late_row_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = read_table(spark, tables_dir, "wiki_page")
     if high is None:
         return pages.limit(0).select("page_id", "touched", F.lit(0).cast("bigint").alias("lake_copies"))
-    due = pages.where(F.col("touched") <= F.lit(high).cast(pages.schema["touched"].dataType))
+    due = pages.where(F.col("touched") <= typed_literal(high, pages.schema["touched"].dataType))
     missing = lake_ops.null_safe_match(due, lake.select(*PAGE_COLUMNS).distinct(), PAGE_COLUMNS, "left_anti")
     copies = lake.groupBy("page_id").agg(F.count(F.lit(1)).alias("lake_copies"))
     return missing.join(copies, "page_id", "left").select(
@@ -109,7 +109,7 @@ def lake_source_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = read_table(spark, tables_dir, "wiki_page")
     lake = _lake(spark, tables_dir)
     high = _marker_end(spark, tables_dir, "wiki_page")
-    due = pages.where(F.col("touched") <= F.lit(high).cast(pages.schema["touched"].dataType)) if high is not None \
+    due = pages.where(F.col("touched") <= typed_literal(high, pages.schema["touched"].dataType)) if high is not None \
         else pages.limit(0)
     lake_rows = lake.select(*PAGE_COLUMNS)
     missing = lake_ops.null_safe_match(due, lake_rows.distinct(), PAGE_COLUMNS, "left_anti")
@@ -155,7 +155,7 @@ def lake_upsert_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows changed since wiki_page's watermark merged into the latest-snapshot table by page."""
     pages = read_table(spark, tables_dir, "wiki_page")
     end = _marker_end(spark, tables_dir, "wiki_page")
-    delta = pages.where(F.col("touched") > F.lit(end).cast(pages.schema["touched"].dataType)) if end is not None \
+    delta = pages.where(F.col("touched") > typed_literal(end, pages.schema["touched"].dataType)) if end is not None \
         else pages.where(F.col("touched").isNotNull())
     snapshot = _snapshot(spark, tables_dir).select(*PAGE_COLUMNS)
     root = new_work_dir(spark, "lake_snapshot")

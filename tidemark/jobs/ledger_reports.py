@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import layout, rerun
-from ..functions.cursor import parse_cursor_text
+from ..functions.cursor import micros_between, parse_cursor_text, typed_literal, unix_day
 from ..functions.vocabulary import (COMPLETED, FAILED, INGESTION_WORKER, PARQUET_CRAWLER, PARQUET_WORKER,
                                     PENDING, has_status, is_stage, normalized_stage, normalized_status,
                                     stage_alias_resolved, status_key)
@@ -406,10 +406,9 @@ def stale_pending_files(spark: SparkSession, tables_dir: str, max_age_hours: flo
     """Staged prefixes that have waited more than a day for conversion, measured against the ledger's
     newest write (a single value)."""
     files = read_table(spark, tables_dir, "file_status")
-    ref = files.agg(F.max("written_at")).first()[0]
+    ref = files.agg(F.max(F.unix_micros("written_at"))).first()[0]
     cur = current(files, "file_status").where(is_stage("stage", INGESTION_WORKER) & has_status("status", PENDING))
-    ref_c = F.lit(ref).cast("timestamp")
-    age = (F.unix_micros(ref_c) - F.unix_micros("end_time")) / 3.6e9
+    age = (F.lit(ref).cast("bigint") - F.unix_micros("end_time")) / 3.6e9
     return cur.where(age > max_age_hours).select("id", "file_path", "source_table", "process_id", age.alias("age_hours"))
 
 
@@ -648,7 +647,7 @@ FROM table_spec s FULL OUTER JOIN m ON s.db_name = m.db_name AND s.source_table
 def table_load_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per table and day, how many rows conversions loaded into the lake and how many runs did so."""
     conv = _cur(spark, tables_dir, "process_statistics").where(is_stage("stage", PARQUET_WORKER))
-    return conv.groupBy("source_table", F.to_date("written_at").alias("day")).agg(
+    return conv.groupBy("source_table", unix_day("written_at").alias("day")).agg(
         F.sum("job_records_count").cast("bigint").alias("rows_loaded"), F.countDistinct("process_id").alias("runs"))
 
 
@@ -696,12 +695,11 @@ def watermark_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
         if m is None:
             continue
         end = spark.range(1).select(parse_cursor_text(F.lit(m[0]), dtype)).first()[0]
-        agg = src.agg(F.count(F.when(F.col(spec.cursor) > F.lit(end).cast(dtype), 1)).alias("rows_waiting"),
+        agg = src.agg(F.count(F.when(F.col(spec.cursor) > typed_literal(end, dtype), 1)).alias("rows_waiting"),
                       F.max(spec.cursor).alias("_high"))
         is_time = isinstance(dtype, (T.TimestampType, T.TimestampNTZType))
-        end_c = F.lit(end).cast(dtype)
-        seconds = ((F.unix_micros(F.col("_high").cast("timestamp")) - F.unix_micros(end_c.cast("timestamp"))) / 1e6) \
-            if is_time else F.lit(None).cast("double")
+        end_c = typed_literal(end, dtype)
+        seconds = (micros_between(F.col("_high"), end_c) / 1e6) if is_time else F.lit(None).cast("double")
         keys = F.lit(None).cast("bigint") if is_time else (F.col("_high") - end_c).cast("bigint")
         parts.append(agg.select(F.lit(table).alias("source_table"), F.lit(m[0]).alias("watermark"),
                                 F.col("_high").cast("string").alias("source_high"), "rows_waiting",

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.cursor import parse_cursor_text
+from ..functions.cursor import parse_cursor_text, typed_literal
 from ..functions.vocabulary import (COMPLETED, FAILED, INGESTION_WORKER, JOB_TYPE_WORKER,
                                     PARQUET_CRAWLER, PARQUET_WORKER, PENDING, has_status, is_stage)
 from ..operators import ledger as ledger_ops
@@ -303,7 +303,7 @@ def marker_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
             parse_cursor_text(F.col("column_end"), dtype).alias("e")).first()
         if m is None or m["e"] is None:
             continue
-        agg = src.where(F.col(spec.cursor) > F.lit(m["e"]).cast(dtype)).agg(
+        agg = src.where(F.col(spec.cursor) > typed_literal(m["e"], dtype)).agg(
             F.count(F.lit(1)).alias("n"), F.min(spec.cursor).cast("string").alias("lo"),
             F.max(spec.cursor).cast("string").alias("hi")).first()
         if agg["n"]:
@@ -474,7 +474,7 @@ def weekly_backfill_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_work_dir(spark, "lake") + "/page_revision"
     start = spark.range(1).select(F.lit(REPLAY_START).cast("timestamp_ntz")).first()[0]
     runs = catch_up.replay_windows(spark, revisions, "rev_ts", start, dt.timedelta(days=REPLAY_STEP_DAYS), path)
-    one = revisions.where(F.col("rev_ts") > F.lit(start).cast("timestamp_ntz"))
+    one = revisions.where(F.col("rev_ts") > typed_literal(start, revisions.schema["rev_ts"].dataType))
     if runs and any(r.rows_loaded for r in runs):
         replayed = spark.read.parquet(path).select(*revisions.columns)
         same = replayed.exceptAll(one).isEmpty() and one.exceptAll(replayed).isEmpty()

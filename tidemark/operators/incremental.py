@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.cursor import typed_literal
+
 
 def _literal_like(df: DataFrame, column: str, value) -> Column:
     """A literal of the column's own type. The column is never cast, so the filter reaches the
@@ -12,7 +14,7 @@ def _literal_like(df: DataFrame, column: str, value) -> Column:
     if isinstance(value, Column):
         return value.cast(df.schema[column].dataType)
     return F.lit(value).try_cast(df.schema[column].dataType) if isinstance(value, str) \
-        else F.lit(value).cast(df.schema[column].dataType)
+        else typed_literal(value, df.schema[column].dataType)
 
 
 def incremental_filter(df: DataFrame, cursor: str, low, high=None) -> DataFrame:

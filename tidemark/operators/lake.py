@@ -13,12 +13,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.cursor import ntz_as_utc_instant
+
 ACTION_UPDATED, ACTION_INSERTED, ACTION_KEPT = "updated", "inserted", "kept"
 
 
 def _negated(c: Column, dtype_name: str) -> Column:
+    if dtype_name == "timestamp_ntz":
+        return -F.unix_micros(ntz_as_utc_instant(c))
     if dtype_name.startswith("timestamp"):
-        return -F.unix_micros(c.cast("timestamp"))
+        return -F.unix_micros(c)
     if dtype_name == "date":
         return -F.unix_date(c)
     return -c

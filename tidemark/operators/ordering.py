@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.cursor import typed_literal
+
 BUCKET = "_order_bucket"
 
 
@@ -53,7 +55,7 @@ def _bounds_from_sample(rows: list[tuple], buckets: int) -> list[tuple]:
 
 
 def _struct_literal(values: tuple, fields: list[T.StructField]) -> Column:
-    return F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(values, fields)])
+    return F.struct(*[typed_literal(v, f.dataType).alias(f.name) for v, f in zip(values, fields)])
 
 
 def bucket_expr(df: DataFrame, order_cols: list[str], bounds: list[tuple]) -> Column:
