@@ -87,6 +87,10 @@ class LedgerStore:
     def current(self, table: str) -> DataFrame:
         return latest(self.read(table), LEDGER_KEYS[table])
 
+    def seed_version(self, table: str, version: int) -> None:
+        """Record the highest version already read elsewhere, sparing a scan of the table."""
+        self._last_version[table] = max(version, self._last_version.get(table, version))
+
     def next_version(self, table: str) -> int:
         """One above the highest version. The store assumes one writer per table, so after the
         first read the counter is kept here instead of scanning the table again."""
