@@ -131,3 +131,17 @@ def test_ledger_commit_after_a_failed_write(spark):
     assert v2 == v1 + 2
     cur = store.current("process_status").collect()
     assert len(cur) == 1 and cur[0]["status"] == "completed" and cur[0]["version"] == v2
+
+
+def test_hot_cursor_value_spreads_over_buckets(spark):
+    from tidemark.operators import ordering
+    # A third of the rows share one cursor value, as a bulk edit leaves them.
+    df = spark.range(0, 30_000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id")).alias("c"), F.col("id").alias("k"))
+    bucketed, buckets = ordering.with_order_buckets(df, ["c", "k"], rows_per_bucket=1_000)
+    sizes = [r["count"] for r in bucketed.groupBy(ordering.BUCKET).count().collect()]
+    assert buckets >= 20 and max(sizes) <= 2 * (30_000 / buckets)
+    ranked = ordering.rank_in_order(df, ["c", "k"], rows_per_bucket=1_000).collect()
+    assert sorted(r["position"] for r in ranked) == list(range(30_000))
+    ordered = sorted(ranked, key=lambda r: (r["c"], r["k"]))
+    assert [r["position"] for r in ordered] == list(range(30_000))
