@@ -145,3 +145,24 @@ def test_hot_cursor_value_spreads_over_buckets(spark):
     assert sorted(r["position"] for r in ranked) == list(range(30_000))
     ordered = sorted(ranked, key=lambda r: (r["c"], r["k"]))
     assert [r["position"] for r in ordered] == list(range(30_000))
+
+
+def test_run_with_only_empty_deltas_completes_at_once(spark):
+    store = _store(spark)
+    late_spec = [("shop", "page", "touched", "timestamp_ntz", "2030-01-01 00:00:00", 2, ["id"])]
+    resolved = resolve_specs(spark.createDataFrame(late_spec, SPEC_SCHEMA), store.current("table_marker"))
+    res = ingest.plan_run(store, resolved, {"page": spark.createDataFrame(PAGE, SCHEMA)}, "Structured", "Test")
+    row = res.report.collect()[0]
+    assert row["delta_rows"] == 0 and row["batch_count"] == 0 and row["first_cursor"] is None
+    assert store.current("process_status").first()["status"] == "completed"
+    assert store.current("table_marker").count() == 0
+
+
+def test_conversion_with_nothing_pending_does_nothing(spark):
+    from tidemark.plans import convert
+    store = _store(spark)
+    files = spark.createDataFrame([], "file_path string, source_table string, content string")
+    res = convert.convert_pending(store, files, {"page": spark.createDataFrame(PAGE, SCHEMA).schema},
+                                  tempfile.mkdtemp(prefix="lake-", dir="/tmp"), tempfile.mkdtemp(prefix="q-", dir="/tmp"))
+    assert res.report.count() == 0 and res.converted_runs == []
+    assert store.read("file_status").count() == 0
