@@ -166,3 +166,25 @@ def test_conversion_with_nothing_pending_does_nothing(spark):
                                   tempfile.mkdtemp(prefix="lake-", dir="/tmp"), tempfile.mkdtemp(prefix="q-", dir="/tmp"))
     assert res.report.count() == 0 and res.converted_runs == []
     assert store.read("file_status").count() == 0
+
+
+def test_rows_added_after_planning_wait_for_the_next_run(spark):
+    store = _store(spark)
+    loads_, _ = ingest.resolve_loads(spark, _resolved(spark, store), {"page": spark.createDataFrame(PAGE, SCHEMA)})
+    ingest.fix_bounds({"page": spark.createDataFrame(PAGE, SCHEMA)}, loads_)
+    grown = spark.createDataFrame(PAGE + [(8, D(2020, 1, 4), "later"), (9, D(2020, 1, 2, 12), "late")], SCHEMA)
+    ids = sorted(r["id"] for r in ingest.delta_of(grown, loads_[0]).collect())
+    assert ids == [2, 3, 4, 5, 6, 9]
+
+
+def test_staging_paths_take_the_start_date_or_the_run_date(spark):
+    from pyspark.sql import types as T
+    run_start = D(2024, 5, 6, 7, 8, 9)
+
+    def load(start):
+        return ingest.TableLoad("wiki", "t", "c", T.TimestampNTZType(), start, None, 10, "b1", ["k"], False)
+
+    assert "/t/2020/01/02/b1/7/t" in ingest.staging_prefix("root", "Structured", load("2020-01-02 10:00:00"), 7, run_start)
+    assert "/t/2020/01/02/b1/7/t" in ingest.staging_prefix("root", "Structured", load("2020-01-02T10:00:00"), 7, run_start)
+    assert "/t/2020/01/02/b1/7/t" in ingest.staging_prefix("root", "Structured", load("2020-01-02"), 7, run_start)
+    assert "/t/2024/05/06/b1/7/t" in ingest.staging_prefix("root", "Structured", load("100"), 7, run_start)
