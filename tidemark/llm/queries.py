@@ -5,11 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import passages
+from tidemark.llm.exact_copies import group_copies
+from tidemark.llm.near_copies import near_copies
+from tidemark.llm.passages import remove_repeated_passages
 from tidemark.sources.tables import read_table
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, how many words repeat a 50-word window of an earlier one, and a digest of the rest."""
-    cut = passages.remove_repeated_passages(read_table(spark, tables_dir, "documents"), size=50)
+    cut = remove_repeated_passages(read_table(spark, tables_dir, "documents"), size=50)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"), "removed")
+
+
+def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the last copy of its text, which stays, and a digest of the text."""
+    docs = read_table(spark, tables_dir, "documents")
+    docs = docs.select("doc_id", "text", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
+    return group_copies(docs, carry=["text_sha256"])
+
+
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the group of texts that share 85 percent of their three-word shingles."""
+    return near_copies(read_table(spark, tables_dir, "documents"), shingle=3, percent=85)

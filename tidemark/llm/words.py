@@ -54,24 +54,22 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return powers(_WORD_BASE), powers(inverse)
 
 
-def split_words(texts: pa.Array, separators: bytes, lower: bool = False) -> Words:
-    """Hash the words of every text; ``lower`` treats A-Z like a-z. A null text has no words."""
+def _edges(texts: pa.Array, separators: bytes, lower: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All bytes of the texts, where words begin and end in them, and where each text's words start."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    if isinstance(texts, pa.ChunkedArray):
-        texts = texts.combine_chunks()
     _, offsets, data = texts.buffers()
+    none = np.zeros(0, np.int64)
+    if len(texts) == 0:
+        return none, none, none, np.zeros(1, np.int64)
     bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    if len(texts) == 0 or bounds[0] == bounds[-1]:
-        return Words(np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64))
+    if bounds[0] == bounds[-1]:
+        return none, none, none, np.zeros(len(texts) + 1, np.int64)
     raw = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]
     bounds = bounds - bounds[0]
-
     inside = np.ones(256, bool)
     inside[list(separators)] = False
-    values = _BYTE_VALUES.copy()
     if lower:
         inside[65:91] = inside[97:123]
-        values[65:91] = values[97:123]
     is_word = inside[raw]
     begins, ends = is_word.copy(), is_word.copy()
     begins[1:] &= ~is_word[:-1]
@@ -79,8 +77,20 @@ def split_words(texts: pa.Array, separators: bytes, lower: bool = False) -> Word
     filled = np.flatnonzero(np.diff(bounds))
     begins[bounds[filled]] = is_word[bounds[filled]]
     ends[bounds[filled + 1] - 1] = is_word[bounds[filled + 1] - 1]
-    begin, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+    begin = np.flatnonzero(begins)
+    return raw, begin, np.flatnonzero(ends) + 1, np.searchsorted(begin, bounds)
+
+
+def count_words(texts: pa.Array, separators: bytes, lower: bool = False) -> np.ndarray:
+    return np.diff(_edges(texts, separators, lower)[3])
 
+
+def split_words(texts: pa.Array, separators: bytes, lower: bool = False) -> Words:
+    """Hash the words of every text; ``lower`` treats A-Z like a-z. A null text has no words."""
+    raw, begin, end, first = _edges(texts, separators, lower)
+    values = _BYTE_VALUES.copy()
+    if lower:
+        values[65:91] = values[97:123]
     codes = np.empty(len(begin), np.uint64)
     cuts = np.unique(np.append(np.searchsorted(begin, np.arange(0, len(raw), _CHUNK)), len(begin)))
     for i, j in zip(cuts[:-1], cuts[1:], strict=True):
@@ -89,7 +99,7 @@ def split_words(texts: pa.Array, separators: bytes, lower: bool = False) -> Word
         sums = np.zeros(size + 1, np.uint64)
         np.cumsum(values[raw[low : low + size]] * power[:size], out=sums[1:])
         codes[i:j] = (sums[end[i:j] - low] - sums[begin[i:j] - low]) * inverse[begin[i:j] - low]
-    return Words(mix(codes + (end - begin).astype(np.uint64)), np.searchsorted(begin, bounds))
+    return Words(mix(codes + (end - begin).astype(np.uint64)), first)
 
 
 def window_hashes(codes: np.ndarray, size: int) -> np.ndarray:
