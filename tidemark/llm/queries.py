@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.contamination import find_contamination
 from tidemark.llm.exact_copies import group_copies
+from tidemark.llm.languages import fit_languages, identify_languages
 from tidemark.llm.near_copies import near_copies
 from tidemark.llm.passages import remove_repeated_passages
 from tidemark.sources.tables import read_table
@@ -27,3 +29,18 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, the group of texts that share 85 percent of their three-word shingles."""
     return near_copies(read_table(spark, tables_dir, "documents"), shingle=3, percent=85)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the words it shares with ten-word benchmark windows and a digest of the items."""
+    found = find_contamination(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), size=10)
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated")
+    )
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document; a fifth of them, chosen by a checksum of the id, is never learnt from."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    return identify_languages(docs, fit_languages(docs.where(~held_out)), held_out.alias("held_out"))
