@@ -5,13 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.boilerplate import remove_common_lines
 from tidemark.llm.contamination import find_contamination
 from tidemark.llm.exact_copies import group_copies
 from tidemark.llm.languages import fit_languages, identify_languages
+from tidemark.llm.licences import scan_licences
 from tidemark.llm.near_copies import near_copies
 from tidemark.llm.passages import remove_repeated_passages
+from tidemark.llm.pieces import encode_texts, read_pieces
+from tidemark.llm.token_counts import encoded_lengths, length_profile
+from tidemark.llm.urls import Rule, example_urls, fit_urls, judge_urls
 from tidemark.sources.tables import read_table
 
+URL_RULES = [
+    Rule("allow", "com", "/"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+]
+
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, how many words repeat a 50-word window of an earlier one, and a digest of the rest."""
@@ -44,3 +57,28 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     return identify_languages(docs, fit_languages(docs.where(~held_out)), held_out.alias("held_out"))
+
+
+def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that each document states."""
+    return scan_licences(read_table(spark, tables_dir, "documents"))
+
+
+def token_length_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Document and token totals of the corpus for every context limit."""
+    return length_profile(encoded_lengths(read_table(spark, tables_dir, "documents")))
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block every page by its address."""
+    return judge_urls(read_table(spark, tables_dir, "pages"), fit_urls(example_urls(spark)), URL_RULES)
+
+
+def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that ten or more sources share."""
+    return remove_common_lines(read_table(spark, tables_dir, "documents"), site="source", min_sites=10)
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as vocabulary pieces in its four best segmentations."""
+    return encode_texts(read_table(spark, tables_dir, "documents"), read_pieces(), count=4)
