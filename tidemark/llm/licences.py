@@ -62,7 +62,7 @@ RULES = [
     ("CC-BY-4.0", ["cc-by-4-line"]),
 ]
 
-_SENTENCE_END = r"(?<=[.!?;:])\s+|\s*\n\s*\n\s*"
+_SENTENCE_END = r"(?<=[.!?])\s+|(?<=[;:])[ \t]*\n|\s*\n\s*\n\s*"
 
 
 def _plain(sentence: Column) -> Column:
@@ -77,7 +77,7 @@ def _ids(text: Column, known: Column) -> Column:
 def scan_licences(docs: DataFrame, sentences: dict[str, list[str]] = SENTENCES, rules: list[tuple[str, list[str]]] = RULES) -> DataFrame:
     """The licences that each whole text states.
 
-    A sentence ends at ``. ! ? ; :`` before white space, or at an empty line. A sentence that runs over
+    A sentence ends at ``. ! ?`` before white space, at ``; :`` before a line end, or at an empty line. A sentence that runs over
     several lines is found, also behind comment signs, and so is one that fills a line of its own.
 
     Returns one row per row of ``docs``: ``doc_id``, ``sentences`` (known identifiers in text order) and
