@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.words import mix, slices, window_hashes
+from tidemark.llm.words import mix, slices
 
 GAP = "▁"
 _WORD = re.compile(f"{GAP}+[^{GAP}]*|[^{GAP}]+")
@@ -44,6 +44,7 @@ class Pieces(NamedTuple):
     data: list[bytes]
     bytes: list[int]
     rare: float
+    longest: int
 
     @classmethod
     def of(cls, pieces: dict[int, tuple[str, float]], byte_ids: list[int]) -> Pieces:
@@ -54,7 +55,7 @@ class Pieces(NamedTuple):
         for value, i in enumerate(byte_ids):
             data[i] = bytes([value])
         rare = min(scores) - 10  # the library's penalty for a character outside the vocabulary
-        return cls({text: i for i, (text, _) in pieces.items()}, scores, data, byte_ids, rare)
+        return cls({text: i for i, (text, _) in pieces.items()}, scores, data, byte_ids, rare, max(len(text) for text, _ in pieces.values()))
 
 
 def read_pieces(path: str | None = None) -> Pieces:
@@ -68,11 +69,10 @@ def read_pieces(path: str | None = None) -> Pieces:
 
 def best_segmentations(word: str, pieces: Pieces, count: int) -> list[tuple[float, list[int]]]:
     """The ``count`` best segmentations by backward A*; equal scores in the order of the search."""
-    longest = max(map(len, pieces.ids))
     edges: list[list[tuple[int, float, tuple[int, ...]]]] = [[] for _ in range(len(word) + 1)]
     forward = [0.0]
     for end in range(1, len(word) + 1):
-        for start in range(max(0, end - longest), end):
+        for start in range(max(0, end - pieces.longest), end):
             i = pieces.ids.get(word[start:end])
             if i is not None:
                 edges[end].append((start, float(pieces.scores[i]), (i,)))
@@ -101,20 +101,26 @@ class _Lexicon:
     """The best segmentation of every word seen, found for many words side by side."""
 
     def __init__(self, pieces: Pieces):
-        self.pieces, self.index = pieces, {}
-        self.lengths = sorted({len(p) for p in pieces.ids})
+        self.pieces, self.index, self.searched = pieces, {}, {}
         self.tables = {}
-        for size in self.lengths:
+        for size in sorted({len(p) for p in pieces.ids}):
             own = [p for p in pieces.ids if len(p) == size]
-            hashes = self._hash("".join(own), size)[::size]
+            hashes = self._hashes("".join(own), size)[size][::size]
             order = np.argsort(hashes)
-            self.tables[size] = hashes[order], np.array([pieces.ids[p] for p in own])[order]
+            filled = np.zeros(1 << 18, bool)
+            filled[hashes >> np.uint64(46)] = True
+            self.tables[size] = filled, hashes[order], np.array([pieces.ids[p] for p in own])[order]
         self.ids, self.first = np.zeros(0, np.int32), np.zeros(1, np.int64)
         self.score, self.loss = np.zeros(0), np.zeros(0)
 
     @staticmethod
-    def _hash(text: str, size: int) -> np.ndarray:
-        return window_hashes(mix(np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64) + np.uint64(1)), size)
+    def _hashes(text: str, longest: int) -> dict[int, np.ndarray]:
+        """A hash of every run of 1 to ``longest`` letters, by length."""
+        letters = mix(np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64) + np.uint64(1))
+        found = {1: letters}
+        for size in range(2, min(longest, len(text)) + 1):
+            found[size] = found[size - 1][:-1] * np.uint64(0x9E3779B97F4A7C15) + letters[size - 1 :]
+        return found
 
     def look_up(self, words: list[str]) -> np.ndarray:
         new = [w for w in dict.fromkeys(words) if w not in self.index]
@@ -131,15 +137,17 @@ class _Lexicon:
         text = "".join(words)
         stop = np.cumsum(sizes)
         place = np.arange(len(text)) - np.repeat(stop - sizes, sizes)
-        longest = self.lengths[-1]
+        longest = self.pieces.longest
         score = np.full((len(text) + 1, longest + 1), -np.inf)  # of the piece of each length that ends at a node
         piece = np.full((len(text) + 1, longest + 1), -1, np.int32)
-        for size in self.lengths:
-            hashes = self._hash(text, size)
-            known, ids = self.tables[size]
-            at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-            hit = np.flatnonzero((known[at] == hashes) & (place[size - 1 :] >= size - 1)) if len(hashes) else np.zeros(0, np.int64)
-            score[hit + size, size], piece[hit + size, size] = self.pieces.scores[ids[at[hit]]], ids[at[hit]]
+        hashes = self._hashes(text, longest)
+        for size in self.tables.keys() & hashes.keys():
+            filled, known, ids = self.tables[size]
+            hit = np.flatnonzero(filled[hashes[size] >> np.uint64(46)])
+            hit = hit[place[hit + size - 1] >= size - 1]
+            at = np.minimum(np.searchsorted(known, hashes[size][hit]), len(known) - 1)
+            hit, at = hit[same := known[at] == hashes[size][hit]], at[same]
+            score[hit + size, size], piece[hit + size, size] = self.pieces.scores[ids[at]], ids[at]
         alone = np.flatnonzero(piece[1:, 1] < 0) + 1
         score[alone, 1] = self.pieces.rare
 
@@ -191,7 +199,10 @@ def _alternatives(words: list[str], rows: np.ndarray, lexicon: _Lexicon, count:
     near = np.argsort(loss, kind="stable")[: count - 1] if len(loss) < 4 * count else np.argpartition(loss, count - 1)[: count - 1]
     found: list[tuple[float, list[dict]]] = [(0.0, [])]
     for i in sorted(near[np.isfinite(loss[near])].tolist()):
-        ways = best_segmentations(words[i], lexicon.pieces, count)
+        word = words[i]
+        if word not in lexicon.searched:
+            lexicon.searched[word] = best_segmentations(word, lexicon.pieces, count)
+        ways = lexicon.searched[word]
         changes = [(0.0, [])] + [(ways[0][0] - score, [{"word": i, "ids": ids}]) for score, ids in ways[1:]]
         found = heapq.nsmallest(count, ((a + b, x + y) for a, x in found for b, y in changes), key=lambda way: way[0])
     return [{"loss": lost, "changes": changes} for lost, changes in found[1:]]
