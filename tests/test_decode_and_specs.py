@@ -55,15 +55,24 @@ def test_rerun_params_decode_odd_values(spark):
                    ("d", "invalid", None, None)]
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_specs_rejected_by_name(spark, folder):
-    d = os.path.join(data_root(), folder)
-    rows = {(r["db_name"], r["source_table"]): r for r in loads.validate_table_specs(spark, d).collect()}
-    accepted = {k[1] for k, r in rows.items() if r["accepted"]}
-    assert accepted == {"wiki_page", "page_revision", "wiki_user"}
-    specs = {(r[0], r[1]) for r in duck(d).execute("SELECT db_name, source_table FROM table_spec").fetchall()}
-    assert set(rows) == specs
-    assert all(r["reason"] for r in rows.values() if not r["accepted"])
+def test_specs_rejected_by_name(spark, tmp_path):
+    good = ("wiki", "wiki_page", "touched", "timestamp_ntz", "2024-01-01", 10)
+    rows = {
+        good: "ok",
+        ("wiki", "Wiki_Page ", *good[2:]): "missing_table",
+        ("wiki", "page_link", *good[2:]): "missing_table",
+        ("wiki", "wiki_page", "", "text", "x", 0): "missing_cursor",
+        ("wiki", "wiki_page", "touched", "text", "x", 0): "bad_type",
+        ("wiki", "wiki_user", "user_id", "bigint", "2024-01-01", 0): "bad_start",
+        ("wiki", "wiki_user", "user_id", "int", "99999999999", 1): "bad_start",
+        ("wiki", "page_revision", "rev_ts", "timestamp", None, 5): "bad_start",
+        ("wiki", "page_revision", "rev_ts", "date", "2024-02-03", None): "bad_batch_size",
+        ("other", "wiki_user", "user_id", "bigint", "17", -1): "bad_batch_size",
+    }
+    schema = "db_name string, source_table string, column_name string, column_type string, starting_value string, batch_size long"
+    spark.createDataFrame([*rows, good], schema).write.parquet(f"{tmp_path}/table_spec.parquet")
+    got = sorted(tuple(r) for r in loads.validate_table_specs(spark, str(tmp_path)).collect())
+    assert got == sorted((r[0], r[1], reason == "ok", reason) for r, reason in [*rows.items(), (good, "ok")])
 
 
 def test_recovery_drill_converges(spark, sf0001):

@@ -108,7 +108,7 @@ def test_staged_batches_split_ties_by_key(spark):
 def test_batches_tile_the_delta(spark, size):
     from tidemark.operators.ordering import assign_batches
     df = spark.range(0, 5000).select((F.col("id") % 7).alias("c"), F.col("id").alias("k"))
-    got = assign_batches(df, ["c", "k"], size, rows_per_bucket=300).collect()
+    got = assign_batches(df, ["c", "k"], size).collect()
     positions = sorted(r["position"] for r in got)
     assert positions == list(range(5000))
     ordered = sorted(got, key=lambda r: (r["c"], r["k"]))
@@ -133,20 +133,41 @@ def test_ledger_commit_after_a_failed_write(spark):
     assert len(cur) == 1 and cur[0]["status"] == "completed" and cur[0]["version"] == v2
 
 
-def test_hot_cursor_value_spreads_over_buckets(spark):
+def test_hot_cursor_value_spreads_over_partitions(spark):
     from tidemark.operators import ordering
     # A third of the rows share one cursor value, as a bulk edit leaves them.
     df = spark.range(0, 30_000).select(
         F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id")).alias("c"), F.col("id").alias("k"))
-    bucketed, buckets = ordering.with_order_buckets(df, ["c", "k"], rows_per_bucket=1_000)
-    sizes = [r["count"] for r in bucketed.groupBy(ordering.BUCKET).count().collect()]
-    assert buckets >= 20 and max(sizes) <= 2 * (30_000 / buckets)
-    ranked = ordering.rank_in_order(df, ["c", "k"], rows_per_bucket=1_000).collect()
-    assert sorted(r["position"] for r in ranked) == list(range(30_000))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = [r["count"] for r in ordering.in_order(df, ["c", "k"]).groupBy(ordering.PART).count().collect()]
+        ranked = ordering.rank_in_order(df, ["c", "k"]).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(sizes) == 8 and max(sizes) <= 2 * (30_000 / 8)
     ordered = sorted(ranked, key=lambda r: (r["c"], r["k"]))
     assert [r["position"] for r in ordered] == list(range(30_000))
 
 
+def test_ranking_sends_no_rows_to_the_driver(spark):
+    from tidemark.operators import ordering
+    df = spark.range(0, 6_400_000, numPartitions=64).select((F.col("id") * 7 % 1000).alias("c"), F.col("id").alias("k"))
+    ranked = ordering.rank_in_order(df, ["c", "k"])
+    assert ranked.agg(F.min("position"), F.max("position"), F.countDistinct("position")).first() == (0, 6_399_999, 6_400_000)
+
+
+def test_largest_value_before_keeps_wall_clock_times(spark):
+    from tidemark.operators import ordering
+    rows = spark.sql("SELECT id AS k, timestamp_ntz'2024-01-01 10:00:00' - make_interval(0, 0, 0, 0, CAST(id AS INT)) AS t FROM range(0, 50)")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = {r["k"]: r["before"] for r in ordering.max_before(rows, "k", "t", out="before").selectExpr("k", "string(before) AS before").collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == {0: None} | {k: "2024-01-01 10:00:00" for k in range(1, 50)}
+
+
 def test_run_with_only_empty_deltas_completes_at_once(spark):
     store = _store(spark)
     late_spec = [("shop", "page", "touched", "timestamp_ntz", "2030-01-01 00:00:00", 2, ["id"])]

@@ -32,16 +32,13 @@ def test_cursor_filter_is_pushed_to_the_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(rev_ts), GreaterThan(rev_ts" in text and "LessThanOrEqual(rev_ts" in text
 
 
-def test_ranking_reads_two_columns_and_never_uses_one_partition(spark, sf001):
+def test_ranking_numbers_rows_within_partitions_of_the_order(spark, sf001):
     text = plan(batching.assign_batches(spark, sf001))
-    assert "ReadSchema: struct<rev_id:bigint,rev_ts:timestamp_ntz>" in text
-    assert "SinglePartition" not in text
-    assert "hashpartitioning(_order_bucket" in text
+    assert "hashpartitioning(_order_part" in text
 
 
-def test_hot_key_candidates_are_broadcast(spark, sf001):
-    text = plan(stats.approx_hot_keys(spark, sf001))
-    assert "BroadcastExchange" in text and "LeftSemi" in text
+def test_hot_keys_are_counted_before_the_shuffle(spark, sf001):
+    assert "partial_count" in plan(stats.approx_hot_keys(spark, sf001))
 
 
 def test_snapshot_aggregates_per_key_with_partial_aggregation(spark, sf001):

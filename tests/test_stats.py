@@ -46,6 +46,14 @@ def test_hot_keys_within_error(spark, folder):
         assert abs(r["approx_rows"] - true[k]) <= 0.001 * n and abs(r["share"] - r["approx_rows"] / n) < 1e-12
 
 
+def test_every_key_above_the_share_is_listed(spark):
+    from tidemark.operators.approx import heavy_hitters
+    for hot in range(9):
+        keys = [hot] * 5 + list(range(100, 494))
+        got = heavy_hitters(spark.createDataFrame([(k,) for k in keys], "k long"), "k", 0.01).collect()
+        assert [(r["k"], r["approx_rows"]) for r in got] == [(hot, 5)]
+
+
 def test_distinct_pages_per_batch_within_error(spark, sf001):
     exact = dict(duck(sf001).execute("""
         SELECT (row_number() OVER (ORDER BY rev_ts, rev_id) - 1) // 2000 AS b, page_id FROM page_revision

@@ -231,11 +231,10 @@ def watermark_format(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each revision's cursor rendered two ways: whole-second display text, and the lossless text
     stored as a watermark (fraction kept, trailing zeros dropped)."""
     revs = read_table(spark, tables_dir, "page_revision")
-    return revs.select("rev_id", "rev_ts", display_text("rev_ts").alias("display_text"),
-                       watermark_text("rev_ts").alias("watermark_text"))
+    return revs.select("rev_id", display_text("rev_ts").alias("display"), watermark_text("rev_ts").alias("stored"))
 
 
 WATERMARK_FORMAT_SQL = """
-SELECT rev_id, rev_ts, strftime(rev_ts, '%Y-%m-%d %H:%M:%S') AS display_text, CAST(rev_ts AS VARCHAR) AS watermark_text
+SELECT rev_id, strftime(rev_ts, '%Y-%m-%d %H:%M:%S') AS display, CAST(rev_ts AS VARCHAR) AS stored
 FROM page_revision
 """

@@ -6,12 +6,14 @@ through ``functions.vocabulary`` and stays a handful of aggregates and joins on
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import layout, rerun
-from ..functions.cursor import micros_between, parse_cursor_text, typed_literal, unix_day
+from ..functions.cursor import micros_between, parse_cursor_text, typed_literal, unix_day, watermark_text
 from ..functions.vocabulary import (COMPLETED, FAILED, INGESTION_WORKER, PARQUET_CRAWLER, PARQUET_WORKER,
                                     PENDING, has_status, is_stage, normalized_stage, normalized_status,
                                     stage_alias_resolved, status_key)
@@ -647,45 +649,45 @@ FROM table_spec s FULL OUTER JOIN m ON s.db_name = m.db_name AND s.source_table
 def table_load_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per table and day, how many rows conversions loaded into the lake and how many runs did so."""
     conv = _cur(spark, tables_dir, "process_statistics").where(is_stage("stage", PARQUET_WORKER))
-    return conv.groupBy("source_table", unix_day("written_at").alias("day")).agg(
-        F.sum("job_records_count").cast("bigint").alias("rows_loaded"), F.countDistinct("process_id").alias("runs"))
+    return conv.groupBy("source_table", unix_day("written_at").alias("load_date")).agg(
+        F.countDistinct("process_id").alias("runs"), F.sum("job_records_count").cast("bigint").alias("rows_loaded"))
 
 
 TABLE_LOAD_HISTORY_SQL = f"""
-SELECT source_table, CAST(timezone('UTC', written_at) AS DATE) AS day, sum(job_records_count)::BIGINT AS rows_loaded,
-       count(DISTINCT process_id) AS runs
+SELECT source_table, CAST(timezone('UTC', written_at) AS DATE) AS load_date, count(DISTINCT process_id) AS runs,
+       sum(job_records_count)::BIGINT AS rows_loaded
 FROM {CUR_STATS} WHERE lower(trim(stage)) = 'parquet-worker' GROUP BY ALL
 """
 
 
 def stuck_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Runs whose recorded status is stuck: not completed although every batch finished, or still
-    open while a failed batch blocks them."""
-    runs = _cur(spark, tables_dir, "process_status")
-    derived = ledger.run_status(runs, _cur(spark, tables_dir, "process_statistics"))
-    j = runs.select(F.col("id").alias("process_id"), F.col("status").alias("recorded_status")).join(derived, "process_id")
-    open_run = ~has_status("recorded_status", COMPLETED)
-    reason = (F.when(open_run & (F.col("status") == COMPLETED), F.lit("finished_not_completed"))
-              .when(open_run & (F.col("status") == FAILED), F.lit("blocked_by_failure")))
-    return j.select("process_id", "recorded_status", F.col("status").alias("derived_status"), reason.alias("reason")) \
-        .where(F.col("reason").isNotNull())
+    """Runs that are not completed although nothing of them is under way: a failed batch blocks them,
+    all their batches finished, or they never had one."""
+    runs = _cur(spark, tables_dir, "process_status").where(~F.coalesce(has_status("status", COMPLETED), F.lit(False)))
+    batches = _cur(spark, tables_dir, "process_statistics")
+    batches = batches.where(F.lower(F.trim("stage")).isin("ingestion-driver", "ingestion-worker")).groupBy("process_id").agg(
+        F.count_if(has_status("status", FAILED)).alias("failed"), F.count_if(has_status("status", COMPLETED)).alias("completed"),
+        F.count(F.lit(1)).alias("batches"))
+    reason = (F.when(F.col("failed") > 0, "failed_batch").when(F.col("batches").isNull(), "no_batches")
+              .when(F.col("completed") == F.col("batches"), "all_done"))
+    joined = runs.select(F.col("id").alias("process_id"), F.col("status").alias("recorded_status")).join(batches, "process_id", "left")
+    return joined.select("process_id", "recorded_status", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 STUCK_RUNS_SQL = f"""
-WITH b AS (SELECT process_id, count(*) FILTER (WHERE lower(trim(status)) = 'failed') AS f,
-                  count(*) FILTER (WHERE lower(trim(status)) NOT IN ('completed', 'failed') OR status IS NULL) AS o
-           FROM {CUR_STATS} WHERE {EXPORT} GROUP BY 1),
-d AS (SELECT r.id AS process_id, r.status AS recorded_status,
-             CASE WHEN coalesce(f, 0) > 0 THEN 'failed' WHEN coalesce(o, 0) > 0 THEN 'pending' ELSE 'completed' END AS derived_status
-      FROM {CUR_RUNS} r LEFT JOIN b ON b.process_id = r.id)
-SELECT *, CASE WHEN derived_status = 'completed' THEN 'finished_not_completed' ELSE 'blocked_by_failure' END AS reason
-FROM d WHERE lower(trim(recorded_status)) <> 'completed' AND derived_status IN ('completed', 'failed')
+WITH b AS (SELECT process_id, count(*) AS n, count(*) FILTER (WHERE lower(trim(status)) = 'failed') AS f,
+                  count(*) FILTER (WHERE lower(trim(status)) = 'completed') AS c
+           FROM {CUR_STATS} WHERE lower(trim(stage)) IN ('ingestion-driver', 'ingestion-worker') GROUP BY 1)
+SELECT r.id AS process_id, r.status AS recorded_status,
+       CASE WHEN f > 0 THEN 'failed_batch' WHEN n IS NULL THEN 'no_batches' ELSE 'all_done' END AS reason
+FROM {CUR_RUNS} r LEFT JOIN b ON b.process_id = r.id
+WHERE lower(trim(r.status)) <> 'completed' AND (n IS NULL OR f > 0 OR c = n)
 """
 
 
 def watermark_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per source table, how far its watermark trails the source: rows waiting past it, and the
-    distance to the source's newest cursor (seconds for time cursors, ids for integer ones)."""
+    """Per source table, how far its watermark trails the source: rows waiting past it, and for time
+    cursors the seconds to the source's newest one."""
     markers = _cur(spark, tables_dir, "table_marker").where(F.col("db_name") == DB_NAME)
     parts = []
     for table, spec in CURSORS.items():
@@ -694,39 +696,21 @@ def watermark_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
         m = markers.where(F.col("source_table") == table).select("column_end").first()
         if m is None:
             continue
-        end = spark.range(1).select(parse_cursor_text(F.lit(m[0]), dtype)).first()[0]
-        agg = src.agg(F.count(F.when(F.col(spec.cursor) > typed_literal(end, dtype), 1)).alias("rows_waiting"),
-                      F.max(spec.cursor).alias("_high"))
+        end = typed_literal(spark.range(1).select(parse_cursor_text(F.lit(m[0]), dtype)).first()[0], dtype)
         is_time = isinstance(dtype, (T.TimestampType, T.TimestampNTZType))
-        end_c = typed_literal(end, dtype)
-        seconds = (micros_between(F.col("_high"), end_c) / 1e6) if is_time else F.lit(None).cast("double")
-        keys = F.lit(None).cast("bigint") if is_time else (F.col("_high") - end_c).cast("bigint")
-        parts.append(agg.select(F.lit(table).alias("source_table"), F.lit(m[0]).alias("watermark"),
-                                F.col("_high").cast("string").alias("source_high"), "rows_waiting",
-                                seconds.alias("seconds_behind"), keys.alias("keys_behind")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-WATERMARK_LAG_SQL = f"""
-WITH m AS (SELECT * FROM {CUR_MARKERS} WHERE db_name = 'wiki')
-SELECT 'wiki_page' AS source_table, (SELECT column_end FROM m WHERE source_table = 'wiki_page') AS watermark,
-       CAST(max(touched) AS VARCHAR) AS source_high,
-       count(*) FILTER (WHERE touched > (SELECT CAST(column_end AS TIMESTAMP) FROM m WHERE source_table = 'wiki_page')) AS rows_waiting,
-       epoch_us(max(touched)) / 1e6 - epoch_us((SELECT CAST(column_end AS TIMESTAMP) FROM m WHERE source_table = 'wiki_page')) / 1e6 AS seconds_behind,
-       NULL::BIGINT AS keys_behind
-FROM wiki_page WHERE EXISTS (SELECT 1 FROM m WHERE source_table = 'wiki_page')
-UNION ALL
-SELECT 'page_revision', (SELECT column_end FROM m WHERE source_table = 'page_revision'), CAST(max(rev_ts) AS VARCHAR),
-       count(*) FILTER (WHERE rev_ts > (SELECT CAST(column_end AS TIMESTAMP) FROM m WHERE source_table = 'page_revision')),
-       epoch_us(max(rev_ts)) / 1e6 - epoch_us((SELECT CAST(column_end AS TIMESTAMP) FROM m WHERE source_table = 'page_revision')) / 1e6,
-       NULL::BIGINT
-FROM page_revision WHERE EXISTS (SELECT 1 FROM m WHERE source_table = 'page_revision')
-UNION ALL
-SELECT 'wiki_user', (SELECT column_end FROM m WHERE source_table = 'wiki_user'), CAST(max(user_id) AS VARCHAR),
-       count(*) FILTER (WHERE user_id > (SELECT CAST(column_end AS BIGINT) FROM m WHERE source_table = 'wiki_user')),
-       NULL::DOUBLE, max(user_id) - (SELECT CAST(column_end AS BIGINT) FROM m WHERE source_table = 'wiki_user')
-FROM wiki_user WHERE EXISTS (SELECT 1 FROM m WHERE source_table = 'wiki_user')
-"""
+        agg = src.agg(F.count_if(F.col(spec.cursor) > end).alias("pending_rows"), F.max(spec.cursor).alias("_high"))
+        seconds = (micros_between(F.col("_high"), end) / 1e6) if is_time else F.lit(None).cast("double")
+        high = watermark_text("_high") if is_time else F.col("_high").cast("string")
+        parts.append(agg.select(F.lit(table).alias("source_table"), F.lit(m[0]).alias("marker_end"),
+                                high.alias("source_max"), "pending_rows", seconds.alias("lag_seconds")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+WATERMARK_LAG_SQL = " UNION ALL ".join(f"""
+SELECT '{table}' AS source_table, m.column_end AS marker_end, CAST(s.high AS VARCHAR) AS source_max,
+       (SELECT count(*) FROM {table} WHERE {cursor} > CAST(m.column_end AS {kind})) AS pending_rows, {lag} AS lag_seconds
+FROM (SELECT * FROM {CUR_MARKERS} WHERE db_name = 'wiki' AND source_table = '{table}') m, (SELECT max({cursor}) AS high FROM {table}) s
+""" for table, cursor, kind, lag in (
+    ("wiki_page", "touched", "TIMESTAMP", "epoch_us(s.high - CAST(m.column_end AS TIMESTAMP)) / 1e6"),
+    ("page_revision", "rev_ts", "TIMESTAMP", "epoch_us(s.high - CAST(m.column_end AS TIMESTAMP)) / 1e6"),
+    ("wiki_user", "user_id", "BIGINT", "NULL::DOUBLE")))

@@ -52,14 +52,18 @@ def _resolved(spark: SparkSession, tables_dir: str, store: LedgerStore) -> DataF
 # ---------------------------------------------------------------------------------------------
 
 def validate_table_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every configured table spec, accepted or rejected by name with the reason, so one bad entry
-    never stops the others."""
-    store = _store(spark, tables_dir)
-    loads, rejected = ingest.resolve_loads(spark, _resolved(spark, tables_dir, store), _sources(spark, tables_dir))
-    rows = [(ld.db_name, ld.source_table, True, None) if ld.batch_size and ld.batch_size > 0
-            else (ld.db_name, ld.source_table, False, ingest.REJECT_BAD_BATCH) for ld in loads]
-    rows += [(db, t, False, reason) for db, t, reason in rejected]
-    return spark.createDataFrame(rows, "db_name string, source_table string, accepted boolean, reason string")
+    """Every configured table spec with the first thing that is wrong with it, or ``ok``, so one bad
+    entry never stops the others."""
+    specs = read_table(spark, tables_dir, "table_spec")
+    kind, start = F.col("column_type"), F.col("starting_value")
+    parsed = F.when(kind.isin("bigint", "int"), F.when(kind == "int", start.try_cast("int")).otherwise(start.try_cast("bigint")).isNotNull())
+    parsed = parsed.when(kind == "date", start.try_cast("date").isNotNull()).otherwise(start.try_cast("timestamp_ntz").isNotNull())
+    reason = (F.when(F.col("source_table").isNull() | ~F.col("source_table").isin(*SOURCE_TABLES), "missing_table")
+              .when(F.coalesce("column_name", F.lit("")) == "", "missing_cursor")
+              .when(kind.isNull() | ~kind.isin("timestamp_ntz", "timestamp", "date", "bigint", "int"), "bad_type")
+              .when(~parsed, "bad_start")
+              .when(F.coalesce("batch_size", F.lit(0)) <= 0, "bad_batch_size").otherwise("ok"))
+    return specs.select("db_name", "source_table", (reason == "ok").alias("valid"), reason.alias("reason"))
 
 
 _SPEC_START = f"""

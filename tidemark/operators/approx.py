@@ -5,8 +5,6 @@ Both run as one or two passes with partial aggregation; nothing data-sized reach
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,24 +17,12 @@ def cut_points(df: DataFrame, column: str, quantiles: list[float], accuracy: int
     return agg.select(F.posexplode("_cuts").alias("_i", "cut"))
 
 
-def heavy_hitters(df: DataFrame, key: str, min_share: float, sample_rows: int = 200_000, seed: int = 11) -> DataFrame:
+def heavy_hitters(df: DataFrame, key: str, min_share: float) -> DataFrame:
     """Keys holding at least ``min_share`` of the rows, with their exact counts and shares.
 
-    A sample nominates candidates (keys with at least half the wanted share in the sample); their
-    number is bounded by ``2 / min_share``, so the candidate list is safe to broadcast. One more
-    pass counts exactly the candidates' rows, and only keys whose exact share reaches
-    ``min_share`` are kept.
-    """
-    n = df.count()
-    if n == 0:
-        return df.sparkSession.createDataFrame([], f"{key} bigint, approx_rows bigint, share double")
-    fraction = min(1.0, sample_rows / n)
-    sampled = df.select(key).sample(False, fraction, seed)
-    m = sampled.count()
-    floor = max(1, math.floor(m * min_share / 2))
-    candidates = sampled.groupBy(key).count().where(F.col("count") >= floor).select(key)
-    cap = int(math.ceil(2 / min_share)) + 1
-    # At most ``cap`` keys can hold half the wanted share of the sample: a proven bound.
-    candidates = F.broadcast(candidates.limit(cap))
-    counted = df.select(key).join(candidates, key, "left_semi").groupBy(key).agg(F.count(F.lit(1)).alias("approx_rows"))
-    return counted.withColumn("share", F.col("approx_rows") / F.lit(n)).where(F.col("share") >= min_share)
+    Counts are combined before the shuffle, so a hot key costs one row per task. A NULL key counts
+    like any other."""
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("approx_rows"))
+    total = df.agg(F.count(F.lit(1)).alias("_total"))
+    shares = counts.join(F.broadcast(total)).withColumn("share", F.col("approx_rows") / F.col("_total"))
+    return shares.where(F.col("share") >= min_share).drop("_total")

@@ -1,119 +1,54 @@
 """Exact positions in a total order, and everything built on them: batches, pages, prefix maxima.
 
 A global ``row_number()`` over an unpartitioned window moves every row into one task. Instead the
-rows are ranked in two phases:
-
-1. Count the rows and sample the ordering columns in one pass, and freeze ``B - 1`` bucket bounds
-   as literals. Bounds are whole ordering tuples (cursor *and* key), so a cursor value shared by a
-   third of the rows is still split across buckets by its key.
-2. Give every row its bucket with a binary search over the bounds (a deterministic expression,
-   so every pass over a deterministic source agrees), count the rows per bucket (a partial
-   aggregate) and turn the counts into starting offsets on the driver (``B`` numbers).
-3. Number the rows inside each bucket with a window partitioned by bucket.
-
-The only shuffle of the data is the one of step 3; buckets have similar sizes by construction.
+rows are laid out in order once:
+
+1. Range-partition them by the whole ordering tuple (cursor *and* key), so a cursor value shared by
+   a third of the rows still splits over partitions by its key, and write them to the shared folder
+   with the number of their partition. Later passes read this table, so they agree even if the
+   source changes meanwhile.
+2. Count the rows of each partition; the running sum of these few numbers is where each one starts.
+3. Number the rows inside each partition with a window.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from ..functions.cursor import typed_literal
-
-BUCKET = "_order_bucket"
-
-
-def _bucket_count(df: DataFrame, n: int, rows_per_bucket: int, max_buckets: int) -> int:
-    parallel = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return int(max(1, min(max_buckets, n, max(parallel, math.ceil(n / rows_per_bucket)))))
 
+from ..session import new_work_dir
 
-def _count_and_sample(df: DataFrame, order_cols: list[str], sample_rows: int, seed: int) -> tuple[int, list[tuple]]:
-    """The row count and a uniform sample of at most ``sample_rows`` ordering tuples, in one pass:
-    the count is observed while a top-k by a seeded random key keeps the sample."""
-    seen = Observation()
-    picked = (df.select(*order_cols).observe(seen, F.count(F.lit(1)).alias("n"))
-              .orderBy(F.rand(seed)).limit(sample_rows).collect())
-    return int(seen.get["n"]), [tuple(r) for r in picked]
+PART = "_order_part"
 
 
-def _bounds_from_sample(rows: list[tuple], buckets: int) -> list[tuple]:
-    """Up to ``buckets - 1`` increasing ordering tuples that split the sample into equal parts."""
-    rows = sorted(r for r in rows if all(v is not None for v in r))
-    if buckets <= 1 or not rows:
-        return []
-    bounds: list[tuple] = []
-    for j in range(1, buckets):
-        b = rows[min(len(rows) - 1, (j * len(rows)) // buckets)]
-        if not bounds or b > bounds[-1]:
-            bounds.append(b)
-    return bounds
+def in_order(df: DataFrame, order_cols: list[str]) -> DataFrame:
+    """``df`` written once in ascending order of partitions, with the partition number as a column."""
+    path = new_work_dir(df.sparkSession, "ordered")
+    df.repartitionByRange(*[F.col(c).asc() for c in order_cols]).withColumn(PART, F.spark_partition_id()).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
-def _struct_literal(values: tuple, fields: list[T.StructField]) -> Column:
-    return F.struct(*[typed_literal(v, f.dataType).alias(f.name) for v, f in zip(values, fields)])
+def _before_part(parts: DataFrame, value: str, combine) -> DataFrame:
+    """Per partition, ``combine`` over the values of all earlier ones; one row per partition."""
+    earlier = Window.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    return F.broadcast(parts.select(PART, combine(value).over(earlier).alias(value)))
 
 
-def bucket_expr(df: DataFrame, order_cols: list[str], bounds: list[tuple]) -> Column:
-    """Index of the bucket a row falls in: the number of bounds at or below its ordering tuple.
-
-    A binary search written with ``aggregate`` over a literal array, so the expression keeps a
-    fixed size however many bounds there are.
-    """
-    if not bounds:
-        return F.lit(0)
-    fields = [df.schema[c] for c in order_cols]
-    key = F.struct(*[F.col(c).alias(c) for c in order_cols])
-    arr = F.array(*[_struct_literal(b, fields) for b in bounds])
-    steps = max(1, math.ceil(math.log2(len(bounds) + 1)) + 1)
-    init = F.struct(F.lit(0).alias("lo"), F.lit(len(bounds)).alias("hi"))
-
-    def step(acc: Column, _i: Column) -> Column:
-        lo, hi = acc["lo"], acc["hi"]
-        mid = F.floor((lo + hi + 1) / 2).cast("int")
-        go_up = key >= F.element_at(arr, mid)
-        return F.when(lo >= hi, acc).otherwise(
-            F.when(go_up, F.struct(mid.alias("lo"), hi.alias("hi")))
-            .otherwise(F.struct(lo.alias("lo"), (mid - 1).alias("hi"))))
-
-    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), init, step, lambda acc: acc["lo"])
-
-
-def with_order_buckets(df: DataFrame, order_cols: list[str], rows_per_bucket: int = 1_000_000,
-                       max_buckets: int = 4096, samples_per_bucket: int = 20, seed: int = 7
-                       ) -> tuple[DataFrame, int]:
-    """``df`` with a bucket column that follows the order, and the number of buckets."""
-    n, sample = _count_and_sample(df, order_cols, samples_per_bucket * max_buckets, seed)
-    buckets = _bucket_count(df, n, rows_per_bucket, max_buckets) if n else 1
-    bounds = _bounds_from_sample(sample, buckets)
-    return df.withColumn(BUCKET, bucket_expr(df, order_cols, bounds)), len(bounds) + 1
-
-
-def rank_in_order(df: DataFrame, order_cols: list[str], position: str = "position",
-                  rows_per_bucket: int = 1_000_000, max_buckets: int = 4096) -> DataFrame:
+def rank_in_order(df: DataFrame, order_cols: list[str], position: str = "position") -> DataFrame:
     """``df`` plus the exact 0-based position of each row in ascending ``order_cols`` order.
 
     The ordering columns must identify a row (add a key to the cursor); rows equal in all of them
-    get distinct, arbitrary positions. Rows with a NULL ordering value are not supported: filter
-    them first (a delta never holds NULL cursors).
+    get distinct, arbitrary positions. NULLs come first.
     """
-    bucketed, buckets = with_order_buckets(df, order_cols, rows_per_bucket, max_buckets)
-    counts = dict(bucketed.groupBy(BUCKET).count().collect())
-    offsets, running = [], 0
-    for b in range(buckets):
-        offsets.append(running)
-        running += counts.get(b, 0)
-    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col(BUCKET) + 1)
-    w = Window.partitionBy(BUCKET).orderBy(*[F.col(c).asc() for c in order_cols])
-    return bucketed.withColumn(position, offset + F.row_number().over(w) - 1).drop(BUCKET)
+    rows = in_order(df, order_cols)
+    starts = _before_part(rows.groupBy(PART).agg(F.count(F.lit(1)).alias("_start")), "_start", F.sum)
+    w = Window.partitionBy(PART).orderBy(*[F.col(c).asc() for c in order_cols])
+    numbered = rows.withColumn(position, F.row_number().over(w).cast("bigint") - 1).join(starts, PART)
+    return numbered.withColumn(position, F.col(position) + F.coalesce("_start", F.lit(0))).select(*df.columns, position)
 
 
 def assign_batches(df: DataFrame, order_cols: list[str], batch_size: int, position: str = "position",
-                   batch_no: str = "batch_no", **kw) -> DataFrame:
+                   batch_no: str = "batch_no") -> DataFrame:
     """Consecutive batches of ``batch_size`` rows in order: ``batch_no = position div batch_size``.
 
     Batches are disjoint, cover the input, and all but the last are full. Rows that share a cursor
@@ -121,7 +56,7 @@ def assign_batches(df: DataFrame, order_cols: list[str], batch_size: int, positi
     """
     if batch_size is None or batch_size <= 0:
         raise ValueError(f"batch size must be positive, got {batch_size}")
-    ranked = rank_in_order(df, order_cols, position, **kw)
+    ranked = rank_in_order(df, order_cols, position)
     return ranked.withColumn(batch_no, F.floor(F.col(position) / F.lit(batch_size)).cast("bigint"))
 
 
@@ -145,39 +80,20 @@ def edge_ties(bounds: DataFrame, batch_no: str = "batch_no") -> DataFrame:
 
 
 def ordered_page(df: DataFrame, order_cols: list[str], offset: int, limit: int,
-                 position: str = "position", top_k_rows: int = 200_000) -> DataFrame:
-    """Rows at positions ``offset <= position < offset + limit`` in ascending order.
-
-    A shallow page is a top-k of ``offset + limit`` rows followed by a small numbering. A deep page
-    ranks the whole input in parallel and keeps the wanted range.
-    """
+                 position: str = "position") -> DataFrame:
+    """Rows at positions ``offset <= position < offset + limit`` in ascending order."""
     if offset < 0 or limit < 0:
         raise ValueError("offset and limit must not be negative")
-    end = offset + limit
-    if end <= top_k_rows:
-        top = df.orderBy(*[F.col(c).asc() for c in order_cols]).limit(end)
-        w = Window.orderBy(*[F.col(c).asc() for c in order_cols])
-        numbered = top.withColumn(position, (F.row_number().over(w) - 1).cast("bigint"))
-    else:
-        numbered = rank_in_order(df, order_cols, position)
-    return numbered.where((F.col(position) >= offset) & (F.col(position) < end))
-
-
-def max_before(df: DataFrame, order_col: str, value_col: str, out: str = "max_before",
-               rows_per_bucket: int = 1_000_000, max_buckets: int = 4096) -> DataFrame:
+    numbered = rank_in_order(df, order_cols, position)
+    return numbered.where((F.col(position) >= offset) & (F.col(position) < offset + limit))
+
+
+def max_before(df: DataFrame, order_col: str, value_col: str, out: str = "max_before") -> DataFrame:
     """``df`` plus, per row, the largest ``value_col`` among rows earlier in ``order_col`` order
-    (NULL values ignored; NULL when there is none). The prefix is split into the maxima of earlier
-    buckets (a few numbers from a partial aggregate) and a running maximum inside the bucket."""
-    bucketed, buckets = with_order_buckets(df, [order_col], rows_per_bucket, max_buckets)
-    per_bucket = dict(bucketed.groupBy(BUCKET).agg(F.max(value_col)).collect())
-    dtype = df.schema[value_col].dataType
-    prefix, running = [], None
-    for b in range(buckets):
-        prefix.append(running)
-        m = per_bucket.get(b)
-        if m is not None and (running is None or m > running):
-            running = m
-    before_bucket = F.element_at(F.array(*[F.lit(p).cast(dtype) for p in prefix]), F.col(BUCKET) + 1)
-    w = Window.partitionBy(BUCKET).orderBy(F.col(order_col).asc()).rowsBetween(Window.unboundedPreceding, -1)
-    inside = F.max(value_col).over(w)
-    return bucketed.withColumn(out, F.greatest(before_bucket, inside)).drop(BUCKET)
+    (NULL values ignored; NULL when there is none): the larger of the maximum of all earlier
+    partitions and a running maximum inside the row's own."""
+    rows = in_order(df, [order_col])
+    earlier = _before_part(rows.groupBy(PART).agg(F.max(value_col).alias("_earlier")), "_earlier", F.max)
+    w = Window.partitionBy(PART).orderBy(F.col(order_col).asc()).rowsBetween(Window.unboundedPreceding, -1)
+    inside = rows.withColumn(out, F.max(value_col).over(w)).join(earlier, PART)
+    return inside.withColumn(out, F.greatest("_earlier", out)).select(*df.columns, out)
