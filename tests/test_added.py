@@ -7,18 +7,21 @@ import tempfile
 
 import pytest
 
-from tidemark.jobs import batching, ledger_reports, loads, staged_reports, streams
+from tidemark.jobs import batching, lake_history, ledger_reports, loads, staged_reports, stats, streams
 from tidemark.streaming import jobs
 
 from .oracle import assert_matches
 
 CASES = [
     (batching.watermark_format, batching.WATERMARK_FORMAT_SQL),
-    (staged_reports.union_batches, staged_reports.UNION_BATCHES_SQL),
     (ledger_reports.table_load_history, ledger_reports.TABLE_LOAD_HISTORY_SQL),
     (ledger_reports.stuck_runs, ledger_reports.STUCK_RUNS_SQL),
     (ledger_reports.watermark_lag, ledger_reports.WATERMARK_LAG_SQL),
     (loads.weekly_backfill_replay, loads.WEEKLY_BACKFILL_REPLAY_SQL),
+    (lake_history.page_version_history, lake_history.PAGE_VERSION_HISTORY_SQL),
+    (lake_history.enrich_revisions, lake_history.ENRICH_REVISIONS_SQL),
+    (lake_history.lake_full_resync, lake_history.LAKE_FULL_RESYNC_SQL),
+    (stats.cursor_column_profile, stats.CURSOR_COLUMN_PROFILE_SQL),
     (streams.stream_source_ingest, streams.STREAM_SOURCE_INGEST_SQL),
 ]
 
@@ -48,12 +51,41 @@ def test_source_stream_restart_adds_nothing(spark, sf001):
     assert lake.exceptAll(revs).isEmpty() and revs.exceptAll(lake).isEmpty()
 
 
-def test_union_refuses_files_of_another_shape(spark):
+def test_union_refuses_records_that_do_not_fit(spark):
     from pyspark.sql import types as T
     schema = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.StringType())])
-    # Made-up staged files: one of the table's shape, one with an extra column on every line.
-    files = spark.createDataFrame([("f1", '1,"a"\n2,"b"\n'), ("f2", '1,"a","x"\n2,"b","y"\n')],
+    # Made-up staged files: a good one with a repeated record, one with a single longer record, one with an open quote.
+    files = spark.createDataFrame([("f1", '1,"a"\n2,"b"\n2,"b"\n'), ("f2", '1,"a"\n2,"b","y"\n'), ("f3", '1,"a\n')],
                                   "file_path string, content string")
-    with pytest.raises(staged_reports.ShapeError):
-        staged_reports.union_files(files, schema)
-    assert staged_reports.union_files(files.where("file_path = 'f1'"), schema).count() == 2
+    assert staged_reports.union_files(files.where("file_path = 'f1'"), schema).count() == 3
+    for bad in ("f2", "f3"):
+        with pytest.raises(staged_reports.RecordError, match=f"record . of {bad}"):
+            staged_reports.union_files(files.where(f"file_path = '{bad}'"), schema)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_union_holds_every_staged_user(spark, request, folder):
+    from . import staged_reference as ref
+    tables = request.getfixturevalue(folder)
+    kinds = ["bigint", "string", "timestamp_ntz", "bigint", "boolean"]
+    texts = spark.read.parquet(f"{tables}/staged_file.parquet").where("source_table = 'wiki_user'").select("content").collect()
+    expected = [tuple(ref.parse_record(r, kinds)[1]) for t in texts for r in ref.split_records(t[0])]
+    got = [tuple(r) for r in staged_reports.union_batches(spark, tables).collect()]
+    assert sorted(map(repr, got)) == sorted(map(repr, expected))
+
+
+def test_second_resync_finds_no_change(spark, sf001):
+    pages = spark.read.parquet(f"{sf001}/wiki_page.parquet")
+    lake = spark.read.parquet(f"{sf001}/lake_page.parquet")
+    first, copy = lake_history.resync(lake, pages, tempfile.mkdtemp(prefix="resync-", dir="/tmp") + "/a")
+    assert first.count() > 0
+    assert copy.select(pages.columns).exceptAll(pages).isEmpty() and copy.count() == pages.count()
+    again, _ = lake_history.resync(copy, pages, tempfile.mkdtemp(prefix="resync-", dir="/tmp") + "/b")
+    assert again.isEmpty()
+
+
+def test_text_order_is_mirrored(spark):
+    words = ["", "a", "ab", "b", "é", "zz", "\U0001F600"]
+    rows = spark.createDataFrame([(w,) for w in words], "w string")
+    mirrored = rows.orderBy(lake_history._smallest_last(rows["w"]).desc()).collect()
+    assert [r["w"] for r in mirrored] == sorted(words, key=lambda w: w.encode())

@@ -9,9 +9,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from .jobs import batching, lake_reports, ledger_reports, loads, staged_reports, stats, streams
+from .jobs import batching, lake_history, lake_reports, ledger_reports, loads, staged_reports, stats, streams
 
-MODULES = (batching, ledger_reports, lake_reports, staged_reports, loads, stats, streams)
+MODULES = (batching, ledger_reports, lake_reports, lake_history, staged_reports, loads, stats, streams)
 
 
 def jobs() -> dict:

@@ -21,7 +21,7 @@ NULL_TOKEN = "\\N"
 # One record: runs of ordinary characters or backslash escapes, ended by an LF that no backslash
 # escapes, or by the end of the text. Possessive quantifiers keep the Java regex engine from
 # recursing once per character on long fields.
-RECORD_PATTERN = r"(?:[^\\\n]++|\\[\s\S]?)*+(?:\n|$)"
+RECORD_PATTERN = r"((?:[^\\\n]++|\\[\s\S]?)*+)(?:\n|$)"
 
 # One field: unquoted characters, escapes and closed quoted sections, up to a comma outside quotes.
 FIELD_BODY = r'(?:[^,"\\]++|\\[\s\S]|"(?:[^"\\]++|\\[\s\S])*+")*+'
@@ -86,10 +86,10 @@ def encode_line(schema: T.StructType) -> Column:
 # ---------------------------------------------------------------------------------------------
 
 def split_records(content: Column) -> Column:
-    """Array of the records of a file's text, each without its final LF."""
-    found = F.regexp_extract_all(content, F.lit(RECORD_PATTERN), 0)
-    nonempty = F.filter(found, lambda r: r != F.lit(""))
-    return F.transform(nonempty, lambda r: F.regexp_replace(r, r"\n$", ""))
+    """Array of the records of a file's text, each without the LF that ends it. The pattern always
+    matches once more at the end of the text; that empty match is no record."""
+    found = F.regexp_extract_all(content, F.lit(RECORD_PATTERN), 1)
+    return _let(found, lambda records: F.slice(records, F.lit(1), F.size(records) - 1))
 
 
 def record_count(content: Column) -> Column:

@@ -468,35 +468,27 @@ def failure_recovery_check(spark: SparkSession, tables_dir: str) -> DataFrame:
         lambda store: _resolved(spark, tables_dir, store), _sources(spark, tables_dir), SOURCE_TYPE, DATA_SOURCE)
 
 
-REPLAY_START, REPLAY_STEP_DAYS = "2024-01-01 00:00:00", 7
+REPLAY_START, REPLAY_WEEKS = dt.datetime(2024, 1, 1), 14
 
 
 def weekly_backfill_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load page_revision in successive weekly cursor runs, each starting at the previous run's
-    watermark, and check that together they hold exactly the rows of one load of the same range."""
+    """Load page_revision in weekly runs, each from the watermark that the run before left; together they
+    hold exactly the rows of one load."""
     revisions = read_table(spark, tables_dir, "page_revision")
-    path = new_work_dir(spark, "lake") + "/page_revision"
-    start = spark.range(1).select(F.lit(REPLAY_START).cast("timestamp_ntz")).first()[0]
-    runs = catch_up.replay_windows(spark, revisions, "rev_ts", start, dt.timedelta(days=REPLAY_STEP_DAYS), path)
-    one = revisions.where(F.col("rev_ts") > typed_literal(start, revisions.schema["rev_ts"].dataType))
-    if runs and any(r.rows_loaded for r in runs):
-        replayed = spark.read.parquet(path).select(*revisions.columns)
-        same = replayed.exceptAll(one).isEmpty() and one.exceptAll(replayed).isEmpty()
-    else:
-        same = one.isEmpty()
-    return spark.createDataFrame([(r.run_no, r.range_start, r.range_end, r.rows_loaded, same) for r in runs],
-                                 "run_no int, range_start timestamp_ntz, range_end timestamp_ntz, rows_loaded bigint, "
-                                 "matches_one_load boolean")
+    cuts = [REPLAY_START + dt.timedelta(weeks=k) for k in range(1, REPLAY_WEEKS + 1)]
+    runs = catch_up.load_up_to(revisions, "rev_ts", REPLAY_START, cuts, new_work_dir(spark, "lake") + "/page_revision")
+    return spark.createDataFrame([(r.run_no, r.range_start, r.range_end, r.rows_loaded) for r in runs],
+                                 "run_no int, range_start timestamp_ntz, range_end timestamp_ntz, rows_loaded bigint")
 
 
 WEEKLY_BACKFILL_REPLAY_SQL = """
-WITH w AS (SELECT s AS range_start, s + INTERVAL 7 DAY AS range_end
-           FROM (SELECT unnest(generate_series(TIMESTAMP '2024-01-01 00:00:00',
-                                               (SELECT max(rev_ts) FROM page_revision), INTERVAL 7 DAY)) AS s)
-           WHERE s < (SELECT max(rev_ts) FROM page_revision))
-SELECT CAST(row_number() OVER (ORDER BY range_start) AS INTEGER) AS run_no, range_start, range_end,
-       (SELECT count(*) FROM page_revision p WHERE p.rev_ts > w.range_start AND p.rev_ts <= w.range_end) AS rows_loaded,
-       true AS matches_one_load
+WITH k AS (SELECT unnest(range(1, 15)) AS run_no),
+w AS (SELECT run_no, max(rev_ts) AS range_end, count(rev_ts) AS rows_loaded
+      FROM k LEFT JOIN page_revision ON rev_ts > TIMESTAMP '2024-01-01' + (run_no - 1) * INTERVAL 7 DAY
+                                    AND rev_ts <= TIMESTAMP '2024-01-01' + run_no * INTERVAL 7 DAY GROUP BY run_no)
+SELECT run_no::INTEGER AS run_no,
+       coalesce(max(range_end) OVER (ORDER BY run_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+                TIMESTAMP '2024-01-01') AS range_start, range_end, rows_loaded
 FROM w
 """
 

@@ -88,12 +88,32 @@ def ordered_page(df: DataFrame, order_cols: list[str], offset: int, limit: int,
     return numbered.where((F.col(position) >= offset) & (F.col(position) < offset + limit))
 
 
+def largest_before(df: DataFrame, order_cols: list[str], values: dict[str, str]) -> DataFrame:
+    """``df`` plus, for each ``out: column`` of ``values``, the largest value of that column among the
+    rows strictly earlier in order (NULLs ignored; NULL when there is none): the larger of the maximum
+    of all earlier partitions and a running maximum inside the row's own."""
+    rows = in_order(df, order_cols)
+    parts = rows.groupBy(PART).agg(*[F.max(c).alias(f"_earlier_{out}") for out, c in values.items()])
+    w = Window.partitionBy(PART).orderBy(*[F.col(c).asc() for c in order_cols]) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    found = rows.select("*", *[F.max(c).over(w).alias(out) for out, c in values.items()])
+    for out in values:
+        found = found.join(_before_part(parts, f"_earlier_{out}", F.max), PART)
+    return found.select(*df.columns, *[F.greatest(f"_earlier_{out}", out).alias(out) for out in values])
+
+
 def max_before(df: DataFrame, order_col: str, value_col: str, out: str = "max_before") -> DataFrame:
-    """``df`` plus, per row, the largest ``value_col`` among rows earlier in ``order_col`` order
-    (NULL values ignored; NULL when there is none): the larger of the maximum of all earlier
-    partitions and a running maximum inside the row's own."""
-    rows = in_order(df, [order_col])
-    earlier = _before_part(rows.groupBy(PART).agg(F.max(value_col).alias("_earlier")), "_earlier", F.max)
-    w = Window.partitionBy(PART).orderBy(F.col(order_col).asc()).rowsBetween(Window.unboundedPreceding, -1)
-    inside = rows.withColumn(out, F.max(value_col).over(w)).join(earlier, PART)
-    return inside.withColumn(out, F.greatest("_earlier", out)).select(*df.columns, out)
+    """``df`` plus, per row, the largest ``value_col`` among rows earlier in ``order_col`` order."""
+    return largest_before(df, [order_col], {out: value_col})
+
+
+def next_in_order(df: DataFrame, order_cols: list[str], out: str = "next") -> DataFrame:
+    """``df`` plus the ordering columns of the row that follows, as a struct (NULL after the last)."""
+    rows = in_order(df, order_cols)
+    here = F.struct(*order_cols)
+    later = Window.orderBy(F.col(PART).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    firsts = F.broadcast(rows.groupBy(PART).agg(F.min(here).alias("_first"))
+                         .select(PART, F.min("_first").over(later).alias("_after")))
+    w = Window.partitionBy(PART).orderBy(*[F.col(c).asc() for c in order_cols])
+    return rows.withColumn(out, F.lead(here).over(w)).join(firsts, PART) \
+        .select(*df.columns, F.coalesce(out, "_after").alias(out))
