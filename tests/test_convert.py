@@ -39,3 +39,33 @@ def test_convert_counts_match_brute_force(spark, folder):
     got = {r["source_table"]: [r["files_read"], r["rows_loaded"], r["bad_records"]]
            for r in loads.convert_pending_staged(spark, d).collect()}
     assert got == expected
+
+
+def test_prefixes_without_files_wait_and_quarantines_last(spark, sf001):
+    import tempfile
+
+    from tidemark.plans.convert import convert_pending, pending_prefixes
+    root = tempfile.mkdtemp(prefix="convert-", dir="/tmp")
+    store = loads._store(spark, sf001)
+    schema = {"wiki_user": spark.read.parquet(f"{sf001}/wiki_user.parquet").schema}
+
+    def add(run):
+        store.append("file_status", store.rows("file_status", [dict(
+            id=f"{run}/{part}", process_id=run, source_table="wiki_user", stage="Ingestion-Worker", status="pending",
+            batch_id=batch, file_path=f"made-up/{run}/{part}") for part in ("full", "blank", "missing")]))
+
+    def convert(run):
+        # Made-up staged files: one with a good and a bad record, one without records.
+        files = spark.createDataFrame([(f"made-up/{run}/full/x", "wiki_user", '1,"a",\\N,2,0\nbroken\n'),
+                                       (f"made-up/{run}/blank/x", "wiki_user", "")], "file_path string, source_table string, content string")
+        return convert_pending(store, files, schema, f"{root}/lake", f"{root}/quarantine").report.collect()
+
+    batch = store.current("table_marker").first()["batch_id"]
+    for run in (901, 902):
+        add(run)
+        assert [tuple(r) for r in convert(run)] == [("wiki_user", 2, 1, 1)]
+        assert convert(run) == []
+    waiting = {r["id"] for r in pending_prefixes(store).where("process_id > 900").collect()}
+    assert waiting == {"901/missing", "902/missing"}
+    for folder in ("lake", "quarantine"):
+        assert spark.read.parquet(f"{root}/{folder}/wiki_user").count() == 2

@@ -68,21 +68,17 @@ class LedgerStore:
         schema = self.schema(table)
         cols = [f.name for f in schema.fields]
         gen = self._generation(table)
-        if gen is not None:
-            base = self.spark.read.schema(schema).parquet(f"{self.root}/{table}/{gen}").select(*cols)
-            floor = int(gen.split("=")[1])
-        elif self.seed_dir is not None:
-            base = read_table(self.spark, self.seed_dir, table).select(*cols)
-            floor = -1
-        else:
-            base = self.spark.createDataFrame([], schema)
-            floor = -1
+        floor = -1 if gen is None else int(gen.split("=")[1])
         commits = [d for d in fs.list_dirs(self.spark, f"{self.root}/{table}")
                    if d.startswith("commit=") and int(d.split("=")[1]) > floor
                    and fs.exists(self.spark, f"{self.root}/{table}/{d}/_SUCCESS")]
-        for d in commits:
-            base = base.unionByName(self.spark.read.schema(schema).parquet(f"{self.root}/{table}/{d}").select(*cols))
-        return base
+        # One scan over all folders, however many commits there are.
+        own = [f"{self.root}/{table}/{d}" for d in [gen] * (gen is not None) + commits]
+        written = self.spark.read.schema(schema).parquet(*own).select(*cols) if own else None
+        if gen is None and self.seed_dir is not None:
+            seed = read_table(self.spark, self.seed_dir, table).select(*cols)
+            return seed if written is None else seed.unionByName(written)
+        return self.spark.createDataFrame([], schema) if written is None else written
 
     def current(self, table: str) -> DataFrame:
         return latest(self.read(table), LEDGER_KEYS[table])
@@ -111,6 +107,11 @@ class LedgerStore:
         # A handful of rows built on the driver: one file per commit.
         return self.spark.createDataFrame([tuple(v.get(f.name) for f in fields) for v in values], schema).coalesce(1)
 
+    def filled(self, table: str, rows: DataFrame) -> DataFrame:
+        """``rows`` with every column of the table; those it lacks are NULL."""
+        return rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                             for f in self.schema(table).fields if f.name not in ("version", "written_at")])
+
     def append(self, table: str, rows: DataFrame) -> int:
         """Append changed rows as one commit; returns its version. Rows keep the table's columns."""
         schema = self.schema(table)
