@@ -6,6 +6,7 @@ import pytest
 
 from tidemark.jobs import loads
 
+from .conftest import data_root
 from .oracle import assert_matches
 
 NAMES = ["plan_ingest_run", "incremental_ingest_direct", "incremental_ingest_staged", "parquet_append",
@@ -23,35 +24,8 @@ def test_matches_sql_odd_rows(spark, odd, name):
     assert_matches(getattr(loads, name)(spark, odd), getattr(loads, name.upper() + "_SQL"), odd)
 
 
+@pytest.mark.parametrize("name", ["rerun_failed_batches_outcome", "resume_outcome"])
 @pytest.mark.parametrize("folder", ["sf0.1", "odd"])
-def test_rerun_and_resume(spark, folder):
-    import datetime
-    import os
-
-    from tidemark.functions.vocabulary import COMPLETED, FAILED, has_status
-    from tidemark.jobs.wiki import CURSORS, DB_NAME
-    from tidemark.operators.ledger import export_batches
-    from tidemark.plans import recovery
-    from tidemark.session import new_work_dir
-
-    from .conftest import data_root
-
-    d = os.path.join(data_root(), folder)
-    assert_matches(loads.rerun_failed_batches(spark, d), loads.RERUN_FAILED_BATCHES_SQL, d)
-    assert_matches(loads.resume_interrupted_run(spark, d), loads.RESUME_INTERRUPTED_RUN_SQL, d)
-    store = loads._store(spark, d)
-    sources = loads._sources(spark, d)
-    keys = {t: [CURSORS[t].key] for t in sources}
-    failed = export_batches(store.current("process_statistics")).where(has_status("status", FAILED))
-    n_failed = failed.count()
-    root = new_work_dir(spark, "rerun-test")
-    recovery.reexport_batches(store, failed, sources, keys, root, lambda pid: datetime.datetime(2024, 1, 1),
-                              DB_NAME)
-    after = export_batches(store.current("process_statistics")).where(has_status("status", FAILED)).count()
-    assert after == 0
-    if n_failed:
-        cleared = store.current("process_statistics").join(failed.select("id"), "id", "left_semi")
-        assert cleared.where(has_status("status", COMPLETED) & cleared["error"].isNull()).count() == n_failed
-    done = recovery.resume_runs(store, sources, keys, f"{root}/s", f"{root}/l", f"{root}/q", DB_NAME)
-    assert recovery.resume_runs(store, sources, keys, f"{root}/s", f"{root}/l", f"{root}/q", DB_NAME) == []
-    assert store.current("process_status").where(~has_status("status", COMPLETED)).count() == 0 or not done
+def test_unfinished_batches_export_their_rows(spark, name, folder):
+    tables = f"{data_root()}/{folder}"
+    assert_matches(getattr(loads, name)(spark, tables), getattr(loads, name.upper() + "_SQL"), tables)

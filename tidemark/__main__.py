@@ -2,6 +2,9 @@
 
 Without ``--out`` the first rows are shown; with it the whole result is written as Parquet.
 ``python -m tidemark --list`` names every job.
+
+``python -m tidemark load <tables_dir> --ledger DIR --lake DIR`` loads the rows that came since its last
+call with the same ledger and lake, as the folder's ``table_spec`` configures.
 """
 
 from __future__ import annotations
@@ -10,6 +13,8 @@ import argparse
 import inspect
 
 from .jobs import batching, lake_history, lake_reports, ledger_reports, loads, staged_reports, stats, streams
+from .jobs.wiki import SOURCE_TABLES
+from .sources.tables import read_table
 
 MODULES = (batching, ledger_reports, lake_reports, lake_history, staged_reports, loads, stats, streams)
 
@@ -29,6 +34,8 @@ def main() -> None:
     parser.add_argument("job", nargs="?")
     parser.add_argument("tables_dir", nargs="?")
     parser.add_argument("--out")
+    parser.add_argument("--ledger")
+    parser.add_argument("--lake")
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args()
     registry = jobs()
@@ -37,7 +44,14 @@ def main() -> None:
         return
     from .session import local_session
     spark = local_session()
-    result = registry[args.job](spark, args.tables_dir)
+    if args.job == "load":
+        if not (args.ledger and args.lake):
+            parser.error("load needs --ledger and --lake")
+        sources = {t: read_table(spark, args.tables_dir, t) for t in SOURCE_TABLES}
+        result = loads.load_new_rows(spark, read_table(spark, args.tables_dir, "table_spec"), sources, args.ledger,
+                                     args.lake).report
+    else:
+        result = registry[args.job](spark, args.tables_dir)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

@@ -19,6 +19,7 @@ from ..functions.vocabulary import (COMPLETED, FAILED, INGESTION_WORKER, JOB_TYP
 from ..operators import ledger as ledger_ops
 from ..operators.incremental import key_range
 from ..plans import catalog, catch_up, convert, ingest, recovery
+from ..plans.reexport import reexport
 from ..session import new_work_dir
 from ..sinks import lake as lake_sink
 from ..sinks.ledger import LedgerStore
@@ -106,6 +107,18 @@ def incremental_ingest_direct(spark: SparkSession, tables_dir: str) -> DataFrame
                                 SOURCE_TYPE, DATA_SOURCE).report
 
 
+def load_new_rows(spark: SparkSession, specs: DataFrame, sources: dict[str, DataFrame], ledger_root: str, lake_root: str,
+                  run_id: int | None = None, stop_after: str | None = None) -> ingest.RunResult:
+    """Load what lies past the last saved watermarks into a lasting lake, with a lasting ledger.
+
+    The first call starts at the values in ``specs``; each later call with the same folders goes on where
+    the last one ended. ``run_id`` finishes a load that stopped, with the bounds that it had at first.
+    """
+    store = LedgerStore(spark, ledger_root)
+    return ingest.ingest_direct(store, resolve_specs(specs, store.current("table_marker")), sources, lake_root,
+                                SOURCE_TYPE, DATA_SOURCE, run_id=run_id, stop_after=stop_after)
+
+
 INCREMENTAL_INGEST_DIRECT_SQL = _SPEC_START + """
 SELECT r.source_table, d.n AS rows_loaded, r.start_value AS range_start, CAST(d.hi AS VARCHAR) AS range_end
 FROM r, LATERAL (SELECT count(*) AS n, max(touched) AS hi FROM wiki_page
@@ -493,39 +506,94 @@ FROM w
 """
 
 
-def _keys() -> dict[str, list[str]]:
-    return {t: [CURSORS[t].key] for t in SOURCE_TABLES}
-
-
 def _saved(spark: SparkSession, listing: DataFrame, name: str) -> DataFrame:
     path = new_work_dir(spark, name)
     listing.write.parquet(path)
     return spark.read.parquet(path)
 
 
+ORDERS = {t: (spec.cursor, spec.key) for t, spec in CURSORS.items()}
+
+
+def _rerun(spark: SparkSession, tables_dir: str, store: LedgerStore) -> tuple[DataFrame, DataFrame]:
+    """The failed batches of the ledger, and what became of them when exported again."""
+    failed = _saved(spark, ledger_ops.export_batches(store.current("process_statistics")).where(has_status("status", FAILED)),
+                    "failed_batches")
+    return failed, reexport(store, failed, _sources(spark, tables_dir), ORDERS, new_work_dir(spark, "staging"), DB_NAME)
+
+
 def rerun_failed_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List every export batch whose latest state is failed, then export each again with its run's
-    bounds over its earlier output, recording the outcome as a new version (error cleared on
-    success). A second rerun finds nothing failed and does nothing."""
+    bounds over its earlier output. A second rerun finds only what failed again."""
     listing = _saved(spark, failed_batch_list(spark, tables_dir), "rerun_list")
-    store = _store(spark, tables_dir)
-    failed = ledger_ops.export_batches(store.current("process_statistics")).where(has_status("status", FAILED))
-    starts = {r["id"]: r["start_time"] for r in store.current("process_status").collect()}
-    recovery.reexport_batches(store, failed, _sources(spark, tables_dir), _keys(), new_work_dir(spark, "staging"),
-                              lambda pid: starts.get(pid) or dt.datetime(1970, 1, 1), DB_NAME)
+    _rerun(spark, tables_dir, _store(spark, tables_dir))
     return listing
 
 
+def rerun_failed_batches_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export every failed batch again and show the state that this leaves: its new version, whether an
+    error remains, and the rows exported."""
+    failed, outcomes = _rerun(spark, tables_dir, _store(spark, tables_dir))
+    return failed.select("id", F.col("version").alias("old_version")).join(outcomes, "id").select(
+        "id", "old_version", F.col("version").alias("new_version"), "status", F.col("error").isNotNull().alias("has_error"),
+        "exported_rows", "first_key", "last_key")
+
+
+def _resume(spark: SparkSession, tables_dir: str, store: LedgerStore) -> DataFrame:
+    root = new_work_dir(spark, "resume")
+    return recovery.resume_runs(store, _sources(spark, tables_dir), ORDERS, f"{root}/staging", f"{root}/lake",
+                                f"{root}/quarantine", DB_NAME, read_table(spark, tables_dir, "staged_file"))
+
+
 def resume_interrupted_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List the interrupted runs with their open batches per table, then finish each run with its
-    own id and bounds: export the open batches, convert, move markers, complete the run."""
+    own id and bounds: export the open batches, convert, move markers, record its final status."""
     listing = _saved(spark, interrupted_run_list(spark, tables_dir), "resume_list")
-    store = _store(spark, tables_dir)
-    root = new_work_dir(spark, "resume")
-    recovery.resume_runs(store, _sources(spark, tables_dir), _keys(), f"{root}/staging", f"{root}/lake",
-                         f"{root}/quarantine", DB_NAME)
+    _resume(spark, tables_dir, _store(spark, tables_dir))
     return listing
 
 
+def resume_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Finish every interrupted run and show, per run, what was exported and how it ended."""
+    return _resume(spark, tables_dir, _store(spark, tables_dir))
+
+
 RERUN_FAILED_BATCHES_SQL = FAILED_BATCH_LIST_SQL
 RESUME_INTERRUPTED_RUN_SQL = INTERRUPTED_RUN_LIST_SQL
+
+# Each unfinished batch with the rows between its run's bounds, cut at its offset and limit.
+_EXPORTED = f"""
+WITH s AS (SELECT *, coalesce(json_extract_string(rerun_params, '$.ColumnStart'), starting_value) AS start_text,
+                  lower(trim(status)) AS state
+           FROM {CUR_STATS} WHERE trim(stage) IN ('Ingestion-Driver', 'Ingestion-Worker')),
+p AS (SELECT * FROM process_status QUALIFY row_number() OVER (PARTITION BY id ORDER BY version DESC) = 1),
+b AS (SELECT s.*, (SELECT arg_min(m.column_end, m.written_at) FROM table_marker m WHERE m.db_name = 'wiki'
+                   AND m.source_table = s.source_table AND m.written_at >= p.start_time) AS end_text
+      FROM s LEFT JOIN p ON p.id = s.process_id WHERE s.state <> 'completed'),
+r AS (SELECT 'wiki_page' AS t, touched AS ts, NULL::BIGINT AS n, page_id AS key FROM wiki_page WHERE touched IS NOT NULL
+      UNION ALL SELECT 'page_revision', rev_ts, NULL, rev_id FROM page_revision WHERE rev_ts IS NOT NULL
+      UNION ALL SELECT 'wiki_user', NULL, user_id, user_id FROM wiki_user),
+x AS (SELECT b.id, r.key, row_number() OVER (PARTITION BY b.id ORDER BY r.ts, r.n, r.key) AS k, b.batch_offset, b.batch_limit
+      FROM b JOIN r ON r.t = b.source_table AND CASE WHEN r.t = 'wiki_user'
+        THEN r.n > try_cast(start_text AS BIGINT) AND r.n <= try_cast(end_text AS BIGINT)
+        ELSE r.ts > try_cast(start_text AS TIMESTAMP) AND r.ts <= try_cast(end_text AS TIMESTAMP) END),
+e AS (SELECT id, count(*) AS exported_rows, arg_min(key, k) AS first_key, arg_max(key, k) AS last_key FROM x
+      WHERE k > batch_offset AND k <= batch_offset + batch_limit GROUP BY id),
+o AS (SELECT b.id, b.process_id, b.version, b.state, coalesce(exported_rows, 0) AS exported_rows, first_key, last_key,
+             CASE WHEN b.source_table = 'wiki_user'
+                  THEN try_cast(start_text AS BIGINT) IS NOT NULL AND try_cast(end_text AS BIGINT) IS NOT NULL
+                  ELSE try_cast(start_text AS TIMESTAMP) IS NOT NULL AND try_cast(end_text AS TIMESTAMP) IS NOT NULL
+             END AND batch_offset IS NOT NULL AND batch_limit IS NOT NULL
+             AND b.source_table IN ('wiki_page', 'page_revision', 'wiki_user') AS good
+      FROM b LEFT JOIN e ON e.id = b.id)"""
+RERUN_FAILED_BATCHES_OUTCOME_SQL = _EXPORTED + """
+SELECT id, version AS old_version, (SELECT max(version) + 1 FROM process_statistics) AS new_version,
+       CASE WHEN good THEN 'completed' ELSE 'failed' END AS status, NOT good AS has_error, exported_rows, first_key, last_key
+FROM o WHERE state = 'failed'
+"""
+RESUME_OUTCOME_SQL = _EXPORTED + """
+SELECT p.id AS process_id, count(o.id) FILTER (good) AS exported_batches,
+       coalesce(sum(exported_rows), 0)::BIGINT AS exported_rows, count(o.id) FILTER (NOT good) AS failed_batches,
+       CASE WHEN count(o.id) FILTER (NOT good) > 0 THEN 'failed' ELSE 'completed' END AS final_status
+FROM p LEFT JOIN o ON o.process_id = p.id WHERE lower(trim(p.status)) <> 'completed' GROUP BY p.id
+"""
