@@ -77,3 +77,10 @@ def test_bad_records_are_classified(spark):
     got = dialect.parse_records(spark.createDataFrame([("f", content)], "file_path string, content string"), schema)
     assert [(r["record_no"], r["reason"]) for r in got.orderBy("record_no").collect()] == [
         (1, None), (2, "open_quote"), (3, "field_count"), (4, "bad_value")]
+
+
+def test_records_lose_only_the_line_feed_that_ends_them(spark):
+    # Made-up texts: an escaped line feed at the very end, a blank record, a last record without line feed.
+    texts = spark.createDataFrame([("a\\\n",), ("a\n\nb",), ("a\n",), ("",), ("\n",)], "t string")
+    got = [r[0] for r in texts.select(dialect.split_records(texts["t"])).collect()]
+    assert got == [["a\\\n"], ["a", "", "b"], ["a"], [], [""]]

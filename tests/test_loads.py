@@ -11,7 +11,7 @@ from .oracle import assert_matches
 
 NAMES = ["plan_ingest_run", "incremental_ingest_direct", "incremental_ingest_staged", "parquet_append",
          "catalog_register", "catalog_refresh", "backfill_key_range", "null_cursor_quarantine", "marker_upsert",
-         "batch_status_update", "file_status_transition", "ledger_compaction", "catch_up_until_empty"]
+         "batch_status_update", "file_status_transition", "ledger_compaction", "catch_up_until_empty", "undo_loads"]
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -29,3 +29,28 @@ def test_matches_sql_odd_rows(spark, odd, name):
 def test_unfinished_batches_export_their_rows(spark, name, folder):
     tables = f"{data_root()}/{folder}"
     assert_matches(getattr(loads, name)(spark, tables), getattr(loads, name.upper() + "_SQL"), tables)
+
+
+def test_resumed_staged_run_ends_like_a_whole_one(spark, sf0001):
+    """A planned run that exported nothing is finished from its recorded bounds; a second resume finds nothing."""
+    import tempfile
+
+    from tidemark.plans import ingest, recovery
+    from tidemark.sinks.ledger import LedgerStore
+    root = tempfile.mkdtemp(prefix="resume-", dir="/tmp")
+    sources = {"wiki_user": spark.read.parquet(f"{sf0001}/wiki_user.parquet")}
+    specs = spark.read.parquet(f"{sf0001}/table_spec.parquet").where("source_table = 'wiki_user'")
+    store = LedgerStore(spark, f"{root}/ledger")
+    run = ingest.plan_run(store, loads.resolve_specs(specs, store.current("table_marker")), sources, "Structured", "Test")
+
+    def resume():
+        return recovery.resume_runs(store, sources, loads.ORDERS, f"{root}/staging", f"{root}/lake", f"{root}/bad", "wiki").collect()
+
+    users = sources["wiki_user"]
+    done = resume()
+    assert [(r["process_id"], r["exported_rows"], r["final_status"]) for r in done] == [(run.run_id, users.count(), "completed")]
+    lake = spark.read.parquet(f"{root}/lake/wiki_user").select(users.columns)
+    assert lake.exceptAll(users).isEmpty() and lake.count() == users.count()
+    assert store.current("table_marker").first()["column_end"] == str(users.agg({"user_id": "max"}).first()[0])
+    before = store.read("process_statistics").count()
+    assert resume() == [] and store.read("process_statistics").count() == before

@@ -18,7 +18,7 @@ from ..functions.vocabulary import (COMPLETED, FAILED, INGESTION_WORKER, JOB_TYP
                                     PARQUET_CRAWLER, PARQUET_WORKER, PENDING, has_status, is_stage)
 from ..operators import ledger as ledger_ops
 from ..operators.incremental import key_range
-from ..plans import catalog, catch_up, convert, ingest, recovery
+from ..plans import catalog, catch_up, convert, ingest, recovery, undo
 from ..plans.reexport import reexport
 from ..session import new_work_dir
 from ..sinks import lake as lake_sink
@@ -558,6 +558,39 @@ def resume_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _resume(spark, tables_dir, _store(spark, tables_dir))
 
 
+def undo_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take the lake copy's latest run and every later run back, so that the next load repeats them: per
+    table, the watermark before and after, the lake rows removed and the source rows to load again."""
+    store, sources = _store(spark, tables_dir), _sources(spark, tables_dir)
+    lake = read_table(spark, tables_dir, "lake_page")
+    first_run = lake.agg(F.max("process_id")).first()[0] or 0
+    watermarks = _saved(spark, undo.watermarks_before(store, sources, ORDERS, first_run, DB_NAME), "watermarks")
+    undo.undo_runs(store, {"wiki_page": lake}, watermarks, first_run, new_work_dir(spark, "lake"), DB_NAME)
+    removed = lake.where(F.col("process_id") >= first_run).agg(F.count(F.lit(1)).alias("removed_rows")) \
+        .withColumn("source_table", F.lit("wiki_page"))
+    resets = {r["source_table"]: r["watermark_after"] for r in watermarks.collect()}
+    reload = [sources[t].where(F.col(ORDERS[t][0]) > F.lit(text).try_cast(sources[t].schema[ORDERS[t][0]].dataType))
+              .agg(F.count(F.lit(1)).alias("reload_rows")).withColumn("source_table", F.lit(t)) for t, text in resets.items()]
+    if not reload:
+        return watermarks.select("*", F.lit(0).cast("bigint").alias("removed_rows"), F.lit(0).cast("bigint").alias("reload_rows"))
+    return watermarks.join(removed, "source_table", "left").join(reduce(DataFrame.unionByName, reload), "source_table") \
+        .select("source_table", "watermark_before", "watermark_after", "removed_rows", "reload_rows")
+
+
+_UNDONE = " UNION ALL ".join(f"""
+SELECT m.source_table, m.column_end AS watermark_before, coalesce(a.text, m.column_end) AS watermark_after,
+       {removed} AS removed_rows,
+       (SELECT count(*) FROM {t} WHERE {c} > try_cast(coalesce(a.text, m.column_end) AS {kind})) AS reload_rows
+FROM m, (SELECT arg_min(starting_value, try_cast(starting_value AS {kind})) AS text FROM b WHERE source_table = '{t}') a
+WHERE m.source_table = '{t}'""" for t, c, kind, removed in (
+    ("wiki_page", "touched", "TIMESTAMP", "(SELECT count(*) FROM lake_page WHERE process_id >= (SELECT max(process_id) FROM lake_page))"),
+    ("page_revision", "rev_ts", "TIMESTAMP", "NULL"), ("wiki_user", "user_id", "BIGINT", "NULL")))
+UNDO_LOADS_SQL = f"""
+WITH m AS (SELECT * FROM {CUR_MARKERS} WHERE db_name = 'wiki'),
+b AS (SELECT * FROM {CUR_STATS} WHERE trim(stage) IN ('Ingestion-Driver', 'Ingestion-Worker')
+      AND process_id >= (SELECT max(process_id) FROM lake_page))
+""" + _UNDONE
+
 RERUN_FAILED_BATCHES_SQL = FAILED_BATCH_LIST_SQL
 RESUME_INTERRUPTED_RUN_SQL = INTERRUPTED_RUN_LIST_SQL
 
