@@ -93,3 +93,18 @@ def test_restart_repeats_nothing(spark, sf001):
     assert set(final) == {r["file_path"] for r in staged}
     lake_rows = sum(spark.read.parquet(f"{work}/lake/{t}").count() for t in KEYS)
     assert lake_rows == sum(r["rows_loaded"] for r in final.values())
+
+
+def test_first_occurrences_keep_microseconds(spark):
+    from tidemark.streaming import jobs as stream_jobs
+    landing, work = tempfile.mkdtemp(prefix="landing-", dir="/tmp"), tempfile.mkdtemp(prefix="work-", dir="/tmp")
+    # A made-up staged file with one key twice.
+    text = '7,"2024-01-02 03:04:05.123456"\n7,"2024-01-02 03:04:06"\n'
+    files = spark.createDataFrame([("f", "t", text)], "file_path string, source_table string, content string") \
+        .selectExpr("*", "timestamp'2024-01-03 00:00:00' AS written_at")
+    files.write.parquet(f"{landing}/a")
+    schema = spark.createDataFrame([], "k bigint, at timestamp_ntz").schema
+    found = stream_jobs.first_occurrences(spark, f"{landing}/*", None, files.schema, {"t": schema}, {"t": "k"},
+                                          f"{work}/lake", f"{work}/out", f"{work}/checkpoint")
+    assert found.first()["copies"] == 2
+    assert spark.read.parquet(f"{work}/lake/t").selectExpr("string(at)").first()[0] == "2024-01-02 03:04:05.123456"

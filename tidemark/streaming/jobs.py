@@ -116,6 +116,9 @@ def first_occurrences(spark: SparkSession, folder: str, name_glob: str | None, f
     changed; first occurrences are written whole to the lake from the latest state.
     """
     files = arriving_files(spark, folder, file_schema, name_glob, files_per_trigger)
+    # Rows keep their types: one struct field per table, filled for the row's own.
+    rows = T.StructType([T.StructField(t, T.StructType([T.StructField(f.name, f.dataType) for f in s.fields]))
+                         for t, s in schemas.items()])
     parts = []
     for table, schema in schemas.items():
         recs = dialect.parse_records(files.where(F.col("source_table") == table), schema,
@@ -124,7 +127,8 @@ def first_occurrences(spark: SparkSession, folder: str, name_glob: str | None, f
         parts.append(good.select(
             F.lit(table).alias("source_table"), F.col(keys[table]).cast("bigint").alias("row_key"),
             F.struct("written_at", "file_path", "record_no").alias("_order"),
-            F.to_json(F.struct(*schema.fieldNames())).alias("_row")))
+            F.struct(*[(F.struct(*schema.fieldNames()) if t == table else F.lit(None)).cast(rows[t].dataType).alias(t)
+                       for t in schemas]).alias("_row")))
     occ = parts[0]
     for p in parts[1:]:
         occ = occ.unionByName(p)
@@ -135,11 +139,11 @@ def first_occurrences(spark: SparkSession, folder: str, name_glob: str | None, f
         .select("source_table", "row_key", "_first.first_file", "_first.first_row", "copies")
     run_until_done(state, checkpoint, publish_batch(out), "update")
     s = T.StructType([T.StructField("source_table", T.StringType()), T.StructField("row_key", T.LongType()),
-                      T.StructField("first_file", T.StringType()), T.StructField("first_row", T.StringType()),
+                      T.StructField("first_file", T.StringType()), T.StructField("first_row", rows),
                       T.StructField("copies", T.LongType())])
     cur = latest_per_key(published(spark, out, s), ["source_table", "row_key"])
-    for table, schema in schemas.items():
-        cur.where(F.col("source_table") == table).select(F.from_json("first_row", schema).alias("r")).select("r.*") \
+    for table in schemas:
+        cur.where(F.col("source_table") == table).select(f"first_row.{table}.*") \
             .write.mode("overwrite").parquet(f"{lake_root}/{table}")
     return cur.select("source_table", "row_key", "first_file", "copies")
 
