@@ -16,7 +16,7 @@ from ..operators.current import current
 from ..operators.incremental import delta_summary as summarize_delta
 from ..operators.incremental import incremental_filter as keep_after
 from ..operators.incremental import key_range
-from ..session import new_work_dir
+from ..session import new_work_dir, saved
 from ..sinks.ledger import LedgerStore
 from ..sources.tables import read_table
 from .wiki import CURSORS, DB_NAME
@@ -64,7 +64,7 @@ def plan_batches(delta: DataFrame, cursor: str, key: str, batch_size: int) -> Da
 def batch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The batch plan of page_revision's rows after 2024-03-20, 2000 rows per batch, appended to
     the statistics ledger as pending batches of a new run."""
-    plan = plan_batches(_revision_delta(spark, tables_dir, PLAN_START), "rev_ts", "rev_id", REVISION_BATCH)
+    plan = saved(plan_batches(_revision_delta(spark, tables_dir, PLAN_START), "rev_ts", "rev_id", REVISION_BATCH), "batch_plan")
     store = LedgerStore(spark, new_work_dir(spark, "ledger"), seed_dir=tables_dir)
     run_id = int(store.read("process_status").agg(F.max("id")).first()[0] or 0) + 1
     store.append("process_statistics", plan.select(
@@ -115,7 +115,7 @@ def batch_edge_ties(spark: SparkSession, tables_dir: str) -> DataFrame:
         spec = CURSORS[table]
         delta = keep_after(read_table(spark, tables_dir, table), spec.cursor, REVISION_START)
         batched = ordering.assign_batches(delta.select(spec.cursor, spec.key), [spec.cursor, spec.key], size)
-        bounds = ordering.batch_bounds(batched, spec.cursor, spec.key)
+        bounds = saved(ordering.batch_bounds(batched, spec.cursor, spec.key), "batch_bounds")
         ties = ordering.edge_ties(bounds)
         per_batch = bounds.join(ties, "batch_no", "left")
         parts.append(per_batch.agg(

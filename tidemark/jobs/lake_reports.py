@@ -10,6 +10,7 @@ from ..functions.cursor import parse_cursor_text, typed_literal
 from ..operators import lake as lake_ops
 from ..operators.current import current
 from ..session import new_work_dir
+from ..sinks import lake as lake_sink
 from ..sources.tables import read_table
 from .wiki import DB_NAME
 
@@ -138,17 +139,15 @@ SELECT (SELECT count(*) FROM wiki_page WHERE touched <= {_END}) AS source_due,
 """
 
 
-def merge_changes_into_snapshot(spark: SparkSession, snapshot: DataFrame, changes: DataFrame, key: str,
-                                columns: list[str], table_root: str, version: int) -> DataFrame:
-    """Merge changes into a snapshot and publish the result as a new version folder of the table.
+def merge_changes_into_snapshot(spark: SparkSession, changes: DataFrame, key: str, columns: list[str],
+                                table_root: str, version: int) -> DataFrame:
+    """Merge changes into the newest snapshot of a table and publish the result as its next version.
 
-    The new version is written whole under ``<table_root>/version=<n>`` before anyone is pointed
-    at it; readers of version ``n - 1`` keep reading it, so nobody sees a mix.
+    Readers use ``lake_sink.read_newest_version``, which passes over a version until it is complete.
     """
-    merged = lake_ops.merge_snapshot(snapshot, changes, key, columns)
-    path = f"{table_root.rstrip('/')}/version={version:06d}"
-    merged.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    snapshot = lake_sink.read_newest_version(spark, table_root).select(*columns)
+    lake_sink.write_version(lake_ops.merge_snapshot(snapshot, changes, key, columns), table_root, version)
+    return lake_sink.read_newest_version(spark, table_root)
 
 
 def lake_upsert_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,9 +158,8 @@ def lake_upsert_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
         else pages.where(F.col("touched").isNotNull())
     snapshot = _snapshot(spark, tables_dir).select(*PAGE_COLUMNS)
     root = new_work_dir(spark, "lake_snapshot")
-    snapshot.write.parquet(f"{root}/version=000001")
-    return merge_changes_into_snapshot(spark, spark.read.parquet(f"{root}/version=000001"), delta.select(*PAGE_COLUMNS),
-                                       "page_id", PAGE_COLUMNS, root, 2)
+    lake_sink.write_version(snapshot, root, 1)
+    return merge_changes_into_snapshot(spark, delta.select(*PAGE_COLUMNS), "page_id", PAGE_COLUMNS, root, 2)
 
 
 LAKE_UPSERT_MERGE_SQL = f"""

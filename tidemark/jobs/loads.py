@@ -233,8 +233,12 @@ def catalog_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
         store.append("file_status", waiting.drop("version", "written_at").withColumn("stage", F.lit(PARQUET_CRAWLER))
                      .withColumn("status", F.lit(COMPLETED)).withColumn("updated_by", F.lit(PARQUET_CRAWLER)))
     except Exception as exc:  # the failure is recorded on the waiting entries, then raised
-        store.append("file_status", waiting.drop("version", "written_at").withColumn("stage", F.lit(PARQUET_CRAWLER))
-                     .withColumn("status", F.lit(FAILED)).withColumn("updated_by", F.lit(str(exc)[:200])))
+        failed = {"stage": F.lit(PARQUET_CRAWLER), "status": F.lit(FAILED), "updated_by": F.lit(PARQUET_CRAWLER)}
+        store.append("file_status", waiting.drop("version", "written_at").withColumns(failed))
+        runs = waiting.select("process_id", "source_type", "data_source", "source_table").distinct()
+        store.append("process_statistics", store.filled("process_statistics", runs.withColumns(failed | {
+            "id": F.concat_ws("/", F.col("process_id").cast("string"), "source_table", F.lit("crawler")),
+            "error": F.lit(str(exc)), "created_by": F.lit(PARQUET_CRAWLER)})))
         raise
     counts = catalog.count_by_partition(spark, name).select(F.col("process_id").cast("bigint"), "row_count")
     return counts.join(crawled, "process_id", "left").select(

@@ -24,6 +24,26 @@ WIDER = {
 }
 
 
+def _is_registered(spark: SparkSession, name: str, path: str, schema: T.StructType) -> bool:
+    """Whether the table exists over this very folder, with these columns and types."""
+    if not spark.catalog.tableExists(name):
+        return False
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
+    here = [(f.name, f.dataType) for f in spark.table(name).schema]
+    return described is not None and fs.same_place(spark, described["data_type"], path) and here == [(f.name, f.dataType) for f in schema]
+
+
+def add_run(spark: SparkSession, name: str, path: str, schema: T.StructType, partition_col: str, run_id: int) -> None:
+    """Make one run's partition of a lake folder visible through the table ``name``. The table is only
+    registered anew where it is missing, lies elsewhere or has other columns, so what a load costs does
+    not grow with the number of earlier runs."""
+    if _is_registered(spark, name, path, schema):
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION (`{partition_col}` = {int(run_id)})")
+        spark.catalog.refreshTable(name)
+    else:
+        register(spark, name, path, schema, partition_col)
+
+
 def register(spark: SparkSession, name: str, path: str, schema: T.StructType | None = None,
              partition_col: str | None = None) -> None:
     """Register ``path`` as an external Parquet table called ``name`` (replacing an earlier

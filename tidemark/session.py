@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: str = "tidemark") -> SparkSession:
@@ -27,9 +27,9 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for lineage cuts and job outputs.
 
-    The cluster names it in ``spark.checkpoint.dir``; the library reads that setting and never
-    invents a machine-local folder. When the setting is unset (a local session), the session's
-    warehouse folder is used instead and registered as the checkpoint folder.
+    The cluster names it in ``spark.checkpoint.dir``; without that setting a cluster session is
+    refused, since its executors may share no folder. A local session falls back to its warehouse
+    folder, which is then registered as the checkpoint folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -37,6 +37,8 @@ def shared_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_tidemark"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
@@ -45,3 +47,11 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared root for one run of one job; never reused."""
     return f"{shared_root(spark)}/work/{name}/{uuid.uuid4().hex}"
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write a table once to the shared work folder and read it back: later uses repeat no work, and a
+    lost executor costs no more than the reading."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def same_place(spark: SparkSession, path: str, other: str) -> bool:
+    """True when both paths name one folder, with or without the store's scheme."""
+    (a, fs_a), (b, fs_b) = _fs(spark, path), _fs(spark, other)
+    return fs_a.makeQualified(a).toString() == fs_b.makeQualified(b).toString()
+
+
 def has_data_files(spark: SparkSession, path: str) -> bool:
     """True when the folder holds at least one file that is not hidden (``_``/``.`` prefixes)."""
     p, fs = _fs(spark, path)

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from . import fs
+
 RUN_COLUMN = "process_id"
 
 
@@ -34,3 +36,19 @@ def written_files(spark: SparkSession, lake_path: str, run_id: int, run_col: str
 
 def read_lake(spark: SparkSession, lake_path: str) -> DataFrame:
     return spark.read.parquet(lake_path)
+
+
+def write_version(rows: DataFrame, table_root: str, version: int) -> None:
+    """Write a whole new version of a table beside the earlier ones, which stay as they are."""
+    rows.write.mode("errorifexists").parquet(f"{table_root.rstrip('/')}/version={version:06d}")
+
+
+def read_newest_version(spark: SparkSession, table_root: str) -> DataFrame:
+    """The newest version whose write has ended. While a version is being written, or after its write
+    has failed, readers get the one before it, and never rows of two versions."""
+    root = table_root.rstrip("/")
+    versions = [d for d in fs.list_dirs(spark, root) if d.startswith("version=")]
+    for version in sorted(versions, key=lambda d: int(d.split("=")[1]), reverse=True):
+        if fs.exists(spark, f"{root}/{version}/_SUCCESS"):
+            return spark.read.parquet(f"{root}/{version}")
+    raise FileNotFoundError(f"no complete version under {root}")
