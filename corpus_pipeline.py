@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.llm.common import saved
 from tidemark.llm.contamination import find_contamination
 from tidemark.llm.exact_copies import group_copies
 from tidemark.llm.languages import UNKNOWN, fit_languages, identify_languages
 from tidemark.llm.near_copies import near_copies
 from tidemark.llm.pieces import encode_texts, read_pieces
+from tidemark.session import saved
 from tidemark.sources.tables import read_table
 
 
