@@ -7,18 +7,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.session import new_work_dir
-
 NO_ID = (1 << 63) - 1
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write a table once to the shared work folder and read it back, which cuts its lineage."""
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def id_or_last(doc_id: str) -> Column:
     """The id as a number that orders a missing id after all others."""
     return F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID))

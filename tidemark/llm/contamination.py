@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import id_or_last, id_or_null, saved
+from tidemark.llm.common import id_or_last, id_or_null
 from tidemark.llm.words import NOT_ALPHANUMERIC, count_words, slices, split_words, whole_windows, window_hashes
+from tidemark.session import saved
 
 SHINGLE = 5
 TABLE_BITS = 23

@@ -21,9 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import id_or_last, id_or_null, saved
+from tidemark.llm.common import id_or_last, id_or_null
 from tidemark.llm.components import connected_components
 from tidemark.llm.words import WHITE_SPACE, mix, slices, split_words, whole_windows, window_hashes
+from tidemark.session import saved
 
 BANDS, ROWS = 25, 4
 BLOCK = 1024
