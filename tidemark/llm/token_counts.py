@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import saved
+
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _BLOCK = 4096
 
@@ -63,7 +65,8 @@ def length_profile(lengths: DataFrame) -> DataFrame:
     the q-quantile. A limit between two rows cuts the same documents as the next row above it, so its total is
     ``truncated_total - (n_tokens - limit) * documents_from`` of that row. No rows give no rows.
     """
-    counts = lengths.groupBy("n_tokens").agg(F.count("*").alias("documents"))
+    # Written once, since the texts would otherwise be encoded again for the totals.
+    counts = saved(lengths.groupBy("n_tokens").agg(F.count("*").alias("documents")), "length_counts")
     sums = _suffix_sums(counts, "n_tokens", documents_from=F.col("documents"), tokens_from=F.col("n_tokens") * F.col("documents"))
     totals = counts.agg(F.sum("documents").alias("all_documents"), F.sum(F.col("n_tokens") * F.col("documents")).alias("all_tokens"))
     cut = F.col("all_tokens") - F.col("tokens_from") + F.col("n_tokens") * F.col("documents_from")
