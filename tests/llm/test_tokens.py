@@ -1,3 +1,4 @@
+import heapq
 import itertools
 import random
 
@@ -47,6 +48,17 @@ def test_search_returns_paths_in_order(small):
     assert all(b"".join(small.data[i] for i in ids) == b" abab" for _, ids in ways)
 
 
+@pytest.mark.parametrize("length", [511, 5000])
+def test_search_passes_long_runs_of_one_letter(length, monkeypatch):
+    steps = itertools.count()
+    pop = heapq.heappop
+    monkeypatch.setattr("tidemark.llm.pieces.heapq.heappop", lambda heap: pop(heap) if next(steps) < 5 * length else pytest.fail("too many steps"))
+    pieces = read_pieces()
+    ways = best_segmentations(GAP + "-" * length, pieces, 4)
+    assert len({tuple(ids) for _, ids in ways}) == 4
+    assert all(b"".join(pieces.data[i] for i in ids) == b" " + b"-" * length for _, ids in ways)
+
+
 def test_round_trip(spark):
     pieces = read_pieces()
     docs = spark.createDataFrame(list(enumerate(ODD_TEXTS)), "doc_id int, text string")

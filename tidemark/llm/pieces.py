@@ -68,7 +68,11 @@ def read_pieces(path: str | None = None) -> Pieces:
 
 
 def best_segmentations(word: str, pieces: Pieces, count: int) -> list[tuple[float, list[int]]]:
-    """The ``count`` best segmentations by backward A*; equal scores in the order of the search."""
+    """The ``count`` best segmentations by backward A*.
+
+    Paths are ordered by what they lose against the best one, and equal ones by the node they have reached. The best
+    edge into a node loses exactly nothing, so the search runs straight to the start of the word however many paths tie.
+    """
     edges: list[list[tuple[int, float, tuple[int, ...]]]] = [[] for _ in range(len(word) + 1)]
     forward = [0.0]
     for end in range(1, len(word) + 1):
@@ -80,20 +84,20 @@ def best_segmentations(word: str, pieces: Pieces, count: int) -> list[tuple[floa
             edges[end].append((end - 1, pieces.rare, tuple(pieces.bytes[b] for b in word[end - 1].encode())))
         forward.append(max(forward[start] + score for start, score, _ in edges[end]))
     found: list[tuple[float, list[int]]] = []
-    heap = [(-forward[-1], 0, len(word), 0.0, ())]
+    heap = [(0.0, len(word), 0, ())]
     order = 0
     while heap and len(found) < count:
-        total, _, node, behind, tail = heapq.heappop(heap)
+        lost, node, _, tail = heapq.heappop(heap)
         if node == 0:
             path = []
             while tail:
                 path += tail[0]
                 tail = tail[1]
-            found.append((-total, path))
+            found.append((forward[-1] - lost, path))
             continue
         for start, score, ids in edges[node]:
             order += 1
-            heapq.heappush(heap, (-(forward[start] + score + behind), order, start, score + behind, (ids, tail)))
+            heapq.heappush(heap, (lost + (forward[node] - (forward[start] + score)), start, order, (ids, tail)))
     return found
 
 
