@@ -41,6 +41,17 @@ def test_n_best_equal_all_segmentations(spark, small):
         assert len({str(way.changes) for way in row.alternatives}) == len(row.alternatives)
 
 
+def test_tied_segmentations_are_all_different(spark):
+    pieces = Pieces.of({i: (t, -1.0) for i, t in enumerate([GAP, "&", "&&", "b"])}, list(range(20, 276)))
+    words = ["&", "&&&", "&&&&&", "b&&&"]
+    for row in encode_texts(spark.createDataFrame(list(enumerate(words)), "doc_id int, text string"), pieces, count=4).collect():
+        every = {tuple(pieces.ids[p] for p in way): -len(way) for way in cuts(GAP + words[row.doc_id]) if all(p in pieces.ids for p in way)}
+        got = [(tuple(row.ids), row.score), *((tuple(way.changes[0].ids), row.score - way.loss) for way in row.alternatives)]
+        assert len(dict(got)) == len(got) == min(4, len(every))
+        assert dict(got).items() <= every.items()
+        assert [score for _, score in got] == sorted(every.values(), reverse=True)[:4]
+
+
 def test_search_returns_paths_in_order(small):
     ways = best_segmentations(GAP + "abab", small, 100)
     assert [s for s, _ in ways] == sorted((s for s, _ in ways), reverse=True)

@@ -205,9 +205,10 @@ def _alternatives(words: list[str], rows: np.ndarray, lexicon: _Lexicon, count:
     for i in sorted(near[np.isfinite(loss[near])].tolist()):
         word = words[i]
         if word not in lexicon.searched:
-            lexicon.searched[word] = best_segmentations(word, lexicon.pieces, count)
-        ways = lexicon.searched[word]
-        changes = [(0.0, [])] + [(ways[0][0] - score, [{"word": i, "ids": ids}]) for score, ids in ways[1:]]
+            ways = best_segmentations(word, lexicon.pieces, count)
+            own = lexicon.ids[lexicon.first[rows[i]] : lexicon.first[rows[i] + 1]].tolist()  # any of those that tie for the best
+            lexicon.searched[word] = [(ways[0][0] - score, ids) for score, ids in ways if ids != own][: count - 1]
+        changes = [(0.0, [])] + [(lost, [{"word": i, "ids": ids}]) for lost, ids in lexicon.searched[word]]
         found = heapq.nsmallest(count, ((a + b, x + y) for a, x in found for b, y in changes), key=lambda way: way[0])
     return [{"loss": lost, "changes": changes} for lost, changes in found[1:]]
 
