@@ -49,6 +49,17 @@ def test_licence_sentences_and_rules(spark):
     }
 
 
+def licences(spark, texts):
+    rows = scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    return [r.licences for r in sorted(rows, key=lambda r: r.doc_id)]
+
+
+def test_wrapped_sentences_and_single_lines_of_one_text(spark):
+    wrapped = [SENTENCES[k][0].replace(" of ", "\n// of ") for k in ("mit-grant", "mit-notice")]
+    text = "// Copyright A\n// " + ":\n//\n// ".join(wrapped) + ".\n\ncode\n# SPDX-License-Identifier: Apache-2.0\ncode"
+    assert licences(spark, [text]) == [["MIT", "Apache-2.0"]]
+
+
 def test_url_rules_and_parts(spark):
     urls = {
         "http://Shop.Example.COM/en/1?x#y": ("shop.example.com", "/en/1", "example.com/en/", "block"),

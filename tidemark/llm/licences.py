@@ -1,8 +1,8 @@
 """Recognise licences from the sentences that state them.
 
-A text is cut into sentences; each is normalised (letters and digits in lower case, single spaces) and
-looked up among known licence sentences. What remains of a text is a short sequence of sentence
-identifiers. Ordered rules then name the licences: a rule fits where its identifiers occur in its order,
+A text is normalised (letters and digits in lower case, single spaces) but keeps its line and sentence
+ends, and known licence sentences are searched between them. What remains of a text is a short sequence
+of sentence identifiers. Ordered rules then name the licences: a rule fits where its identifiers occur in its order,
 and takes them out, so a rule for a shorter licence does not fit again inside a longer one.
 
 Everything happens within the row that holds the text, so nothing is shuffled.
@@ -10,6 +10,9 @@ Everything happens within the row that holds the text, so nothing is shuffled.
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,31 +65,40 @@ RULES = [
     ("CC-BY-4.0", ["cc-by-4-line"]),
 ]
 
-_SENTENCE_END = r"(?<=[.!?])\s+|(?<=[;:])[ \t]*\n|\s*\n\s*\n\s*"
+
+def _plain(sentence: str) -> str:
+    return re.sub(r"[\W_]+", " ", sentence.lower()).strip()
 
 
-def _plain(sentence: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+def _search(known: dict[str, str]) -> str:
+    """A pattern for every known sentence that stands between line or sentence ends, the longest first."""
+    by_word = defaultdict(list)
+    for sentence in sorted(known, key=len, reverse=True):
+        first, *rest = sentence.split(" ")
+        by_word[first].append("".join(f"[ \n]{word}" for word in rest))
+    return r"(?:^ ?|\n)(" + "|".join(f"{first}(?:{'|'.join(rests)})" for first, rests in by_word.items()) + r")(?= ?\z|\n)"
 
 
-def _ids(text: Column, known: Column) -> Column:
-    found = F.transform(F.split(text, _SENTENCE_END), lambda s: F.try_element_at(known, _plain(s)))
-    return F.filter(found, lambda i: i.isNotNull())
+def _with_ends(text: Column) -> Column:
+    """Words in lower case with a space between them, or a line feed where a line or sentence ends."""
+    ended = F.regexp_replace(F.lower(text), r"[.!?](?=\s)", "\n")
+    return F.regexp_replace(F.regexp_replace(ended, r"[^\p{L}\p{N}\n]+", " "), r" ?\n[ \n]*", "\n")
 
 
 def scan_licences(docs: DataFrame, sentences: dict[str, list[str]] = SENTENCES, rules: list[tuple[str, list[str]]] = RULES) -> DataFrame:
     """The licences that each whole text states.
 
-    A sentence ends at ``. ! ?`` before white space, at ``; :`` before a line end, or at an empty line. A sentence that runs over
-    several lines is found, also behind comment signs, and so is one that fills a line of its own.
+    A known sentence is found where it begins and ends with a line or a sentence (``. ! ?`` before white space). It may run over
+    several lines, also behind comment signs.
 
     Returns one row per row of ``docs``: ``doc_id``, ``sentences`` (known identifiers in text order) and
     ``licences`` (in the order of the rules, each once). Both are empty for a null or empty text.
     """
-    known = F.map_from_entries(F.array(*(F.struct(_plain(F.lit(text)), F.lit(name)) for name, texts in sentences.items() for text in texts)))
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    whole, lines = _ids(text, known), _ids(F.regexp_replace(text, r"\n", "\n\n"), known)
-    found = docs.select("doc_id", F.when(F.size(whole) >= F.size(lines), whole).otherwise(lines).alias("sentences"))
+    known = {_plain(text): name for name, texts in sentences.items() for text in texts}
+    names_of = F.create_map(*(F.lit(x) for pair in known.items() for x in pair))
+    text = _with_ends(F.coalesce(F.col("text").cast("string"), F.lit("")))
+    hits = F.regexp_extract_all(text, F.lit(_search(known)), F.lit(1))
+    found = docs.select("doc_id", F.transform(hits, lambda hit: names_of[F.translate(hit, "\n", " ")]).alias("sentences"))
 
     # Each identifier stands between spaces of its own, and a rule allows others between its identifiers.
     tries = F.array(*(F.struct(F.lit(name).alias("name"), F.lit("^(.*?)" + "(.*?)".join(f" {i} " for i in ids) + "(.*)$").alias("pattern"), F.lit("".join(f"${k + 1}" for k in range(len(ids) + 1))).alias("rest")) for name, ids in rules))
