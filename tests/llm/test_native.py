@@ -60,6 +60,21 @@ def test_wrapped_sentences_and_single_lines_of_one_text(spark):
     assert licences(spark, [text]) == [["MIT", "Apache-2.0"]]
 
 
+def test_common_licences_are_known(spark):
+    named = ["GPL-2.0-only", "GPL-2.0-or-later", "LGPL-2.1-only", "LGPL-3.0-or-later", "AGPL-3.0-only", "MPL-2.0", "ISC", "CC0-1.0", "Unlicense", "BSD-2-Clause", "BSD-3-Clause"]
+    free = "This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\nthe Free Software Foundation; either version {} of the License, or\n(at your option) any later version."
+    texts = {
+        "   Apache License\n  Version 2.0, January 2004\n http://www.apache.org/licenses/\n": "Apache-2.0",
+        "  GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\nterms\n\n" + free.format(3): "GPL-3.0-only",
+        free.format(2): "GPL-2.0-or-later",
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy": "MPL-2.0",
+        "Licensed under the GNU Lesser General Public License v2.1": "LGPL-2.1-only",
+        "Words.\nAll rights reserved.\nWords": "All-Rights-Reserved",
+        "Copyright A. All rights reserved.\n\n" + ". ".join(SENTENCES[k][0] for k in ("bsd-grant", "bsd-source", "bsd-binary")): "BSD-2-Clause",
+    }
+    assert licences(spark, [*(f"# SPDX-License-Identifier: {x}\n" for x in named), *texts]) == [[x] for x in [*named, *texts.values()]]
+
+
 def test_url_rules_and_parts(spark):
     urls = {
         "http://Shop.Example.COM/en/1?x#y": ("shop.example.com", "/en/1", "example.com/en/", "block"),
