@@ -75,6 +75,12 @@ def test_common_licences_are_known(spark):
     assert licences(spark, [*(f"# SPDX-License-Identifier: {x}\n" for x in named), *texts]) == [[x] for x in [*named, *texts.values()]]
 
 
+def test_every_occurrence_of_a_licence_is_taken_out(spark):
+    three = ". ".join(SENTENCES[k][0] for k in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")) + ".\n\n"
+    two = ". ".join(SENTENCES[k][0] for k in ("bsd-grant", "bsd-source", "bsd-binary")) + ".\n\n"
+    assert licences(spark, [three * 2, three * 40, two + three, three + two + three]) == [["BSD-3-Clause"]] * 2 + [["BSD-3-Clause", "BSD-2-Clause"]] * 2
+
+
 def test_url_rules_and_parts(spark):
     urls = {
         "http://Shop.Example.COM/en/1?x#y": ("shop.example.com", "/en/1", "example.com/en/", "block"),

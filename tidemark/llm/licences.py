@@ -165,9 +165,19 @@ def scan_licences(docs: DataFrame, sentences: dict[str, list[str]] = SENTENCES,
     hits = F.regexp_extract_all(text, F.lit(_search(known)), F.lit(1))
     found = docs.select("doc_id", F.transform(hits, lambda hit: names_of[F.regexp_replace(F.translate(hit, "\n", " "), _UNDER, "licensed under ")]).alias("sentences"))
 
-    # Each identifier stands between spaces of its own, and a rule allows others between its identifiers.
-    tries = F.array(*(F.struct(F.lit(name).alias("name"), F.lit("^(.*?)" + "(.*?)".join(f" {i} " for i in ids) + "(.*)$").alias("pattern"), F.lit("".join(f"${k + 1}" for k in range(len(ids) + 1))).alias("rest")) for name, ids in rules))
-    start = F.struct(F.concat(F.lit(" "), F.array_join("sentences", "  "), F.lit(" ")).alias("left"), F.array().cast("array<string>").alias("names"))
+    # One letter stands for each identifier. A rule of several allows others between them and is tried as often as its first
+    # one occurs; a rule of one takes out all at once.
+    letters = {name: chr(0xE000 + i) for i, name in enumerate(sentences)}
+    letter_of = F.create_map(*(F.lit(x) for pair in letters.items() for x in pair))
+    tries = []
+    for name, ids in rules:
+        own = [letters[i] for i in ids]
+        pattern = "^" + "".join(f"([^{x}]*+){x}" for x in own) if len(own) > 1 else own[0]
+        rest = "".join(f"${k + 1}" for k in range(len(own))) if len(own) > 1 else ""
+        often = F.size("sentences") - F.size(F.array_remove("sentences", ids[0]))
+        tries.append(F.array_repeat(F.struct(F.lit(name).alias("name"), F.lit(pattern).alias("pattern"), F.lit(rest).alias("rest")), often if len(own) > 1 else F.least(often, F.lit(1))))
+    tries = F.flatten(F.array(*tries))
+    start = F.struct(F.array_join(F.transform("sentences", lambda i: letter_of[i]), "").alias("left"), F.array().cast("array<string>").alias("names"))
 
     def attempt(state: Column, rule: Column) -> Column:
         fits = F.rlike(state["left"], rule["pattern"])
