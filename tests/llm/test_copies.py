@@ -33,6 +33,12 @@ def test_copies_share_every_byte(spark):
     assert sum(r.kept for r in got) == len(groups)
 
 
+def test_groups_with_the_same_largest_id_stay_apart(spark):
+    rows = [(i, first * 64 + "same end") for i, first in [(1, "a"), (9, "a"), (2, "b"), (9, "b")]]
+    got = group_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.keep_id, r.group_size, r.kept) for r in got) == [(1, 9, 2, False), (2, 9, 2, False), (9, 9, 2, True), (9, 9, 2, True)]
+
+
 def test_copies_of_an_empty_table(spark):
     assert group_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

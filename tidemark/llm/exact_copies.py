@@ -28,21 +28,23 @@ def group_copies(docs: DataFrame, carry: Sequence[str] = (), first_bytes: int =
     """
     extra = [F.col(c).alias(f"carried_{i}") for i, c in enumerate(carry)]
     rest = F.encode(F.coalesce(F.col("text").cast("string"), F.lit("")), "UTF-8")
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(None).cast("long").alias("keep_id"), rest.alias("rest"), *extra)
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(None).cast("long").alias("group"), rest.alias("rest"), *extra)
     settled, size = [], first_bytes
     while True:
         digit = F.substring("rest", 1, size)
         cut = rows.withColumn("digit", digit)
-        groups = cut.groupBy(F.col("keep_id").alias("within"), F.col("digit").alias("bytes")).agg(
-            F.max("doc_id").alias("largest"), F.count("*").alias("group_size")
+        groups = cut.groupBy(F.col("group").alias("within"), F.col("digit").alias("bytes")).agg(
+            F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
         )
-        split = cut.join(groups, F.col("keep_id").eqNullSafe(F.col("within")) & (F.col("digit") == F.col("bytes")))
+        # Groups are numbered, since ids can repeat; the numbers are written, so that a repeated task finds the same ones.
+        groups = saved(groups.withColumn("number", F.monotonically_increasing_id()), "copy_groups")
+        split = cut.join(groups, F.col("group").eqNullSafe(F.col("within")) & (F.col("digit") == F.col("bytes")))
         done = (F.col("group_size") == 1) | (F.octet_length("digit") < size)
         after = F.when(~done, F.substring(F.col("rest"), size + 1, 2**31 - 1))
         carried = [c for c in rows.columns if c.startswith("carried_")]
-        split = saved(split.select("doc_id", F.col("largest").alias("keep_id"), after.alias("rest"), *carried, "group_size"), "copies")
-        settled.append(split.where("rest IS NULL").drop("rest"))
-        rows = split.where("rest IS NOT NULL").drop("group_size")
+        split = saved(split.select("doc_id", "keep_id", F.col("number").alias("group"), after.alias("rest"), *carried, "group_size"), "copies")
+        settled.append(split.where("rest IS NULL").drop("rest", "group"))
+        rows = split.where("rest IS NOT NULL").drop("keep_id", "group_size")
         if rows.isEmpty():
             break
         size *= growth
