@@ -24,8 +24,12 @@ def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 
 
 def in_a_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents with text in a language; the labelled ones among them are what is learnt from."""
-    found = identify_languages(docs, fit_languages(docs))
+    """Documents with text in a language; the labelled ones among them are what is learnt from. Without any labels,
+    every document that has a letter."""
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(docs["text"].rlike(r"\p{L}"))
+    found = identify_languages(docs, model)
     return _only(docs, found.where(found["lang_pred"] != UNKNOWN))
 
 

@@ -17,3 +17,8 @@ def test_each_stage_drops_what_it_should_and_keeps_the_rest(spark, tmp_path):
         kept.append({r.doc_id for r in docs.collect()})
     assert kept == [set(texts) - {12, 13}, set(texts) - {12, 13, 5}, set(texts) - {12, 13, 5, 11}, {0, 1, 2, 3, 4, 10}]
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == kept[-1]
+
+
+def test_documents_without_labels_are_kept(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 ...", None), (3, None, None), (4, "漢字", None)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.in_a_language(spark, docs, str(tmp_path)).collect()} == {1, 4}
