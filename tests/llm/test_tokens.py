@@ -1,3 +1,4 @@
+import hashlib
 import heapq
 import itertools
 import random
@@ -5,6 +6,7 @@ import random
 import pytest
 
 from tidemark.llm.pieces import GAP, Pieces, best_segmentations, decode_texts, encode_texts, read_pieces
+from tidemark.llm.queries import document_pieces
 from tidemark.llm.token_counts import encoded_lengths, length_profile
 
 ODD_TEXTS = [None, "", " ", "a", "  two  gaps ", "line\nbreak\t漢字 é 🙂", "x" * 3000, "the the the", "\0"]
@@ -78,6 +80,15 @@ def test_round_trip(spark):
     assert encode_texts(docs.limit(0), pieces).count() == 0
 
 
+def test_every_document_is_decoded_again(spark, tmp_path):
+    texts = [*ODD_TEXTS, "a" + GAP + "b"]  # the gap sign comes back as a space
+    spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in document_pieces(spark, str(tmp_path)).collect()}
+    decoded = [*ODD_TEXTS, "a b"]
+    assert [got[i].decoded_sha256 for i in range(len(texts))] == [t if t is None else hashlib.sha256(t.encode()).hexdigest() for t in decoded]
+    assert [got[i].restored for i in range(len(texts))] == [True] * len(ODD_TEXTS) + [False]
+
+
 def test_length_profile_answers_every_limit(spark):
     rng = random.Random(1)
     lengths = [rng.choice([0, 3, rng.randrange(20_000)]) for _ in range(300)]

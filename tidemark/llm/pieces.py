@@ -17,13 +17,14 @@ from __future__ import annotations
 import heapq
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tidemark.llm.words import mix, slices
 
@@ -217,7 +218,13 @@ _CHANGE = pa.struct([("word", pa.int32()), ("ids", pa.list_(pa.int32()))])
 _WAY = pa.struct([("loss", pa.float64()), ("changes", pa.list_(_CHANGE))])
 
 
-def encode_texts(docs: DataFrame, pieces: Pieces, count: int = 4) -> DataFrame:
+def _decode(ids: pa.ListArray, pieces: Pieces) -> pa.Array:
+    flat, ends = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_pylist()
+    rows = zip(ids.is_null().to_pylist(), ends[:-1], ends[1:], strict=True)
+    return pa.array([None if null else b"".join(map(pieces.data.__getitem__, flat[i:j].tolist()))[1:].decode(errors="replace") for null, i, j in rows], pa.string())
+
+
+def encode_texts(docs: DataFrame, pieces: Pieces, count: int = 4, carry: Sequence[str] = (), decode: bool = False) -> DataFrame:
     """Segment every whole text into vocabulary pieces, in the ``count`` best ways.
 
     ``docs`` needs ``doc_id`` and ``text``. A text is read with a gap before it and with its spaces as gaps,
@@ -226,7 +233,8 @@ def encode_texts(docs: DataFrame, pieces: Pieces, count: int = 4) -> DataFrame:
 
     Returns one row per input row: ``doc_id``, ``ids`` (the best segmentation), ``score`` (the sum of its
     pieces' scores) and ``alternatives``: the next best ones in order, each with its ``loss`` against the
-    best and its ``changes``, the words (counted from 0) that have other ``ids``.
+    best and its ``changes``, the words (counted from 0) that have other ``ids``. The columns named in ``carry`` follow,
+    and ``decoded``, the text that the ids give, if ``decode`` is set: this needs no second Python process.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -246,13 +254,13 @@ def encode_texts(docs: DataFrame, pieces: Pieces, count: int = 4) -> DataFrame:
                 lists = pa.ListArray.from_arrays(pa.array(to[ends], pa.int32()), pa.array(ids, pa.int32()))
                 columns = [lists, pa.array(sums[ends[1:]] - sums[ends[:-1]]), pa.array(ways, pa.list_(_WAY))]
                 columns = [pa.compute.if_else(null, pa.scalar(None, c.type), c) for c in columns]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], names=["doc_id", "ids", "score", "alternatives"])
+                columns += [*map(part.column, carry), *([_decode(columns[0], pieces)] if decode else [])]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], names=schema.names)
 
-    docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(
-        encode, f"doc_id {kind}, ids array<int>, score double, alternatives array<struct<loss: double, changes: array<struct<word: int, ids: array<int>>>>>"
-    )
+    docs = docs.select("doc_id", F.col("text").cast("string").alias("text"), *carry)
+    made = StructType.fromDDL("ids array<int>, score double, alternatives array<struct<loss: double, changes: array<struct<word: int, ids: array<int>>>>>")
+    schema = StructType([docs.schema["doc_id"], *made, *(docs.schema[c] for c in carry), *([StructField("decoded", StringType())] if decode else [])])
+    return docs.mapInArrow(encode, schema)
 
 
 def decode_texts(encoded: DataFrame, pieces: Pieces) -> DataFrame:
@@ -260,8 +268,7 @@ def decode_texts(encoded: DataFrame, pieces: Pieces) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [None if ids is None else b"".join(map(pieces.data.__getitem__, ids))[1:].decode(errors="replace") for ids in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], names=["doc_id", "text"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _decode(batch.column("ids"), pieces)], names=["doc_id", "text"])
 
     encoded = encoded.select("doc_id", "ids")
     return encoded.mapInArrow(decode, f"doc_id {encoded.schema['doc_id'].dataType.simpleString()}, text string")

@@ -80,5 +80,9 @@ def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document as vocabulary pieces in its four best segmentations."""
-    return encode_texts(read_table(spark, tables_dir, "documents"), read_pieces(), count=4)
+    """Every document as vocabulary pieces in its four best segmentations, a digest of the text decoded from
+    them, and whether that is the document's text."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", F.sha2("text", 256).alias("text_sha256"))
+    encoded = encode_texts(docs, read_pieces(), count=4, carry=["text_sha256"], decode=True)
+    digest = F.sha2("decoded", 256)
+    return encoded.select("doc_id", "ids", "score", "alternatives", digest.alias("decoded_sha256"), digest.eqNullSafe(F.col("text_sha256")).alias("restored"))
