@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm import byte_pairs
 from tidemark.llm.boilerplate import remove_common_lines
 from tidemark.llm.contamination import find_contamination
 from tidemark.llm.exact_copies import group_copies
@@ -12,9 +13,11 @@ from tidemark.llm.languages import fit_languages, identify_languages
 from tidemark.llm.licences import scan_licences
 from tidemark.llm.near_copies import near_copies
 from tidemark.llm.passages import remove_repeated_passages
+from tidemark.llm.phrases import collocations, frequent_phrases
 from tidemark.llm.pieces import encode_texts, read_pieces
 from tidemark.llm.token_counts import encoded_lengths, length_profile
 from tidemark.llm.urls import Rule, example_urls, fit_urls, judge_urls
+from tidemark.llm.vector_codes import compress, with_label_errors
 from tidemark.sources.tables import read_table
 
 URL_RULES = [
@@ -86,3 +89,22 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     encoded = encode_texts(docs, read_pieces(), count=4, carry=["text_sha256"], decode=True)
     digest = F.sha2("decoded", 256)
     return encoded.select("doc_id", "ids", "score", "alternatives", digest.alias("decoded_sha256"), digest.eqNullSafe(F.col("text_sha256")).alias("restored"))
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the number of its byte-pair tokens and digests of their ids and of the text decoded from them."""
+    encoded = byte_pairs.encode_texts(read_table(spark, tables_dir, "documents"), decode=True)
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations(frequent_phrases(read_table(spark, tables_dir, "documents"), longest=3, least=10), contained_percent=50, top=2000)
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector in four bytes, its error, and the error of its label."""
+    coded = compress(read_table(spark, tables_dir, "embeddings"), "embedding", "vec_id", "label", parts=4, rounds=4)
+    rows = with_label_errors(coded.rows)
+    return rows.select(F.col("id").alias("vec_id"), "code", "error", "label_error", F.lit(coded.sha256()).alias("codebooks_sha256"))

@@ -54,7 +54,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return powers(_WORD_BASE), powers(inverse)
 
 
-def _edges(texts: pa.Array, separators: bytes, lower: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def split_edges(texts: pa.Array, separators: bytes, lower: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """All bytes of the texts, where words begin and end in them, and where each text's words start."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     _, offsets, data = texts.buffers()
@@ -82,12 +82,12 @@ def _edges(texts: pa.Array, separators: bytes, lower: bool) -> tuple[np.ndarray,
 
 
 def count_words(texts: pa.Array, separators: bytes, lower: bool = False) -> np.ndarray:
-    return np.diff(_edges(texts, separators, lower)[3])
+    return np.diff(split_edges(texts, separators, lower)[3])
 
 
 def split_words(texts: pa.Array, separators: bytes, lower: bool = False) -> Words:
     """Hash the words of every text; ``lower`` treats A-Z like a-z. A null text has no words."""
-    raw, begin, end, first = _edges(texts, separators, lower)
+    raw, begin, end, first = split_edges(texts, separators, lower)
     values = _BYTE_VALUES.copy()
     if lower:
         values[65:91] = values[97:123]
