@@ -17,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -88,8 +89,8 @@ class Nearest:
 
 def _whole_vectors(vectors: pa.Array, size: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Which rows are vectors of finite numbers, which of those can be coded, and the latter's components as whole numbers."""
-    lengths = pa.compute.fill_null(pa.compute.list_value_length(vectors), -1).to_numpy(zero_copy_only=False)
-    values = pa.compute.list_flatten(vectors).cast(pa.float64()).to_numpy(zero_copy_only=False)  # nulls become NaN
+    lengths = pc.fill_null(pc.list_value_length(vectors), -1).to_numpy(zero_copy_only=False)
+    values = pc.list_flatten(vectors).cast(pa.float64()).to_numpy(zero_copy_only=False)  # nulls become NaN
     finite = np.isfinite(values)
     owner = np.repeat(np.arange(len(lengths)), np.maximum(lengths, 0))
     kept = (lengths >= 0) & (np.bincount(owner[~finite], minlength=len(lengths)) == 0)
