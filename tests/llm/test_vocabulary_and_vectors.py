@@ -12,7 +12,7 @@ import tiktoken
 from tidemark.llm import byte_pairs
 from tidemark.llm.phrases import collocations, frequent_phrases
 from tidemark.llm.queries import common_phrases, document_tokens, vector_codes
-from tidemark.llm.token_counts import SPLIT, rank_file
+from tidemark.llm.token_counts import encoded_lengths
 
 DOCS = "doc_id long, text string, lang string, ids int, n long, phrase string"
 
@@ -28,8 +28,8 @@ def write_docs(spark, path, texts, langs=None):
 
 @pytest.fixture(scope="module")
 def library():
-    ranks = byte_pairs.read_ranks(rank_file("byte_bpe_50k.tiktoken"))
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    ranks = byte_pairs.read_ranks(byte_pairs.rank_file())
+    return tiktoken.Encoding("ranks", pat_str=byte_pairs.SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
 def test_tokens_equal_the_library(spark, tmp_path, library):
@@ -49,6 +49,13 @@ def test_texts_without_a_break_take_time_in_proportion(spark):
     assert byte_pairs.encode_texts(encoded.limit(0).select("doc_id", "ids", byte_pairs.F.lit("").alias("text"))).count() == 0
 
 
+def test_token_counts_of_long_runs(spark, library):
+    """They equal the library's where it copes."""
+    texts = ["a" + " " * 20_000 + "b", "=" * 12_000 + " the end", "漢字" * 6000, " " * 1_000_000]
+    got = {r.doc_id: r.n_tokens for r in encoded_lengths(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), byte_pairs.rank_file()).collect()}
+    assert [got[i] for i in range(3)] == [len(library.encode_ordinary(t)) for t in texts[:3]] and got[3] > 0
+
+
 def test_decoding_holds_back_half_a_character():
     parts = ["é🙂".encode()[i : i + 1] for i in range(6)]
     assert list(byte_pairs.decode_stream(parts)) == ["", "é", "", "", "", "🙂", ""]

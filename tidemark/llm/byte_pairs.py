@@ -12,19 +12,21 @@ from __future__ import annotations
 
 import base64
 import codecs
+import os
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tidemark.llm.token_counts import SPLIT, rank_file
 from tidemark.llm.words import slices
 
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _TRANSITIONS = 1 << 20
 _MATCHES = 1 << 19
 _LONG = 64
@@ -33,6 +35,11 @@ _PENDING = 1 << 12
 _NO_RANK = 1 << 62
 
 
+def rank_file(name: str = "byte_bpe_50k.tiktoken") -> str:
+    """A rank file in the folder that the environment names in every Python process of the cluster."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     with open(path, "rb") as lines:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
@@ -170,6 +177,11 @@ def _lexicon(path: str) -> _Lexicon:
     return _Lexicon(Transducer(read_ranks(path)))
 
 
+def encode_text(text: str, path: str) -> list[int]:
+    """The ids of one text by the rank file at ``path``."""
+    return list(chain.from_iterable(map(_lexicon(path).__getitem__, regex.findall(SPLIT, text))))
+
+
 def decode_stream(parts: Iterable[bytes]) -> Iterator[str]:
     """Text of the tokens' bytes as they arrive. A character cut between two parts is held back until it is whole; bytes
     that are no UTF-8 become replacement characters."""
@@ -193,18 +205,15 @@ def encode_texts(docs: DataFrame, ranks: str | None = None, carry: Sequence[str]
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import regex
-
-        lexicon = _lexicon(ranks or rank_file("byte_bpe_50k.tiktoken"))
-        split = regex.compile(SPLIT).findall
+        path = ranks or rank_file()
         for batch in batches:
             for part in slices(batch, "text", 2 << 20):
-                rows = [list(chain.from_iterable(map(lexicon.__getitem__, split(text or "")))) for text in part.column("text").to_pylist()]
+                rows = [encode_text(text or "", path) for text in part.column("text").to_pylist()]
                 ends = np.cumsum([0, *map(len, rows)])
                 flat = pa.array(np.fromiter(chain.from_iterable(rows), np.int32, int(ends[-1])))
                 columns = [part.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat), *map(part.column, carry)]
                 if decode:
-                    columns.append(pa.array([_decode(ids, lexicon.transducer.data) for ids in rows], pa.string()))
+                    columns.append(pa.array([_decode(ids, _lexicon(path).transducer.data) for ids in rows], pa.string()))
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"), *carry)
@@ -217,7 +226,7 @@ def decode_texts(encoded: DataFrame, ranks: str | None = None) -> DataFrame:
     """``doc_id`` and ``text`` of rows with ``ids``; null ids give a null text."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        data = _lexicon(ranks or rank_file("byte_bpe_50k.tiktoken")).transducer.data
+        data = _lexicon(ranks or rank_file()).transducer.data
         for batch in batches:
             texts = [None if ids is None else _decode(ids, data) for ids in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], names=["doc_id", "text"])

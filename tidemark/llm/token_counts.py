@@ -7,39 +7,39 @@ context limit, how many documents are longer and how many tokens remain when tex
 
 from __future__ import annotations
 
-import base64
-import os
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.byte_pairs import SPLIT, encode_text, rank_file, read_ranks
 from tidemark.session import saved
 
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _BLOCK = 4096
-
-
-def rank_file(name: str = "byte_bpe_multi_50k.tiktoken") -> str:
-    """A rank file in the folder that the environment names in every Python process of the cluster."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+_RUN = 10_000
 
 
 def encoded_lengths(docs: DataFrame, ranks: str | None = None) -> DataFrame:
     """``doc_id`` and ``n_tokens`` of every whole text; a null or empty text has no tokens.
 
-    ``ranks`` is the path of a byte-level BPE rank file that every machine can read.
+    ``ranks`` is the path of a byte-level BPE rank file that every machine can read. The library that counts fails on
+    very long runs without a break, such as a million spaces, so texts with a long run go through the transducer.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import regex
         import tiktoken
 
-        with open(ranks or rank_file(), "rb") as lines:
-            merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
+        path = ranks or rank_file("byte_bpe_multi_50k.tiktoken")
+        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=read_ranks(path), special_tokens={})
+        long_run = regex.compile(rf"\s{{{_RUN}}}|\S{{{_RUN}}}").search
+
+        def size(text: str) -> int:
+            return len(encode_text(text, path) if len(text) >= _RUN and long_run(text) else encoding.encode_ordinary(text))
+
         for batch in batches:
-            sizes = [len(encoding.encode_ordinary(text.as_py() or "")) for text in batch.column("text")]
+            sizes = [size(text.as_py() or "") for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64())], names=["doc_id", "n_tokens"])
 
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
