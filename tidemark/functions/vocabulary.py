@@ -11,8 +11,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Status values of every ledger table, in lower case.
-PENDING, IN_PROGRESS, COMPLETED, FAILED = "pending", "in progress", "completed", "failed"
-STATUSES = (PENDING, IN_PROGRESS, COMPLETED, FAILED)
+PENDING, IN_PROGRESS, COMPLETED, FAILED, UNDONE = "pending", "in progress", "completed", "failed", "undone"
+STATUSES = (PENDING, IN_PROGRESS, COMPLETED, FAILED, UNDONE)
+# Nothing is left to do for rows in these states.
+SETTLED = (COMPLETED, UNDONE)
 
 # Stage names, as the loader's jobs are called.
 INGESTION_DRIVER = "Ingestion-Driver"
@@ -39,7 +41,7 @@ def status_key(c: Column | str) -> Column:
 
 
 def normalized_status(c: Column | str) -> Column:
-    """One of the four statuses, or ``unknown``."""
+    """One of the statuses, or ``unknown``."""
     key = status_key(c)
     return F.when(key.isin(*STATUSES), key).otherwise(F.lit("unknown"))
 

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from ..functions import layout, rerun
 from ..functions.cursor import micros_between, parse_cursor_text, typed_literal, unix_day, watermark_text
 from ..functions.vocabulary import (COMPLETED, FAILED, INGESTION_WORKER, PARQUET_CRAWLER, PARQUET_WORKER,
-                                    PENDING, has_status, is_stage, normalized_stage, normalized_status,
+                                    PENDING, SETTLED, has_status, is_stage, normalized_stage, normalized_status,
                                     stage_alias_resolved, status_key)
 from ..operators import ledger
 from ..operators.current import current
@@ -292,7 +292,7 @@ FROM {CUR_STATS} c WHERE {EXPORT} AND lower(trim(c.status)) = 'failed'
 def interrupted_run_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs stopped before completion and, per table, their export batches still open."""
     runs = _cur(spark, tables_dir, "process_status")
-    interrupted = runs.where(~has_status("status", COMPLETED) | F.col("status").isNull()).select(
+    interrupted = runs.where(~has_status("status", *SETTLED) | F.col("status").isNull()).select(
         F.col("id").alias("process_id"))
     open_batches = ledger.unfinished(ledger.export_batches(_cur(spark, tables_dir, "process_statistics")))
     j = open_batches.join(interrupted, "process_id", "left_semi")
@@ -663,7 +663,7 @@ FROM {CUR_STATS} WHERE lower(trim(stage)) = 'parquet-worker' GROUP BY ALL
 def stuck_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs that are not completed although nothing of them is under way: a failed batch blocks them,
     all their batches finished, or they never had one."""
-    runs = _cur(spark, tables_dir, "process_status").where(~F.coalesce(has_status("status", COMPLETED), F.lit(False)))
+    runs = _cur(spark, tables_dir, "process_status").where(~F.coalesce(has_status("status", *SETTLED), F.lit(False)))
     batches = _cur(spark, tables_dir, "process_statistics")
     batches = batches.where(F.lower(F.trim("stage")).isin("ingestion-driver", "ingestion-worker")).groupBy("process_id").agg(
         F.count_if(has_status("status", FAILED)).alias("failed"), F.count_if(has_status("status", COMPLETED)).alias("completed"),

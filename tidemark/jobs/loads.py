@@ -8,6 +8,7 @@ returns its report. The source folder is only read.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,16 +19,20 @@ from ..functions.vocabulary import (COMPLETED, FAILED, INGESTION_WORKER, JOB_TYP
                                     PARQUET_CRAWLER, PARQUET_WORKER, PENDING, has_status, is_stage)
 from ..operators import ledger as ledger_ops
 from ..operators.incremental import key_range
+from ..operators.specs import SPEC_OK, spec_fault
 from ..plans import catalog, catch_up, convert, ingest, recovery, undo
 from ..plans.reexport import reexport
 from ..session import new_work_dir
 from ..sinks import lake as lake_sink
+from ..sinks import snapshots
 from ..sinks.ledger import LedgerStore
 from ..sources.tables import LEDGER_TABLES, read_table
 from .ledger_reports import (CUR_FILES, CUR_MARKERS, CUR_STATS, FAILED_BATCH_LIST_SQL, INTERRUPTED_RUN_LIST_SQL,
                              failed_batch_list, interrupted_run_list, resolve_specs)
 from .wiki import CURSORS, DATA_SOURCE, DB_NAME, SOURCE_TABLES, SOURCE_TYPE
 
+LOG = logging.getLogger(__name__)
+
 BACKFILL_LOW, BACKFILL_HIGH = 1, 100
 APPEND_AFTER = "2024-03-15 00:00:00"
 CATCH_UP_START, CATCH_UP_CAP = "2024-01-01 00:00:00", 50_000
@@ -56,15 +61,8 @@ def validate_table_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every configured table spec with the first thing that is wrong with it, or ``ok``, so one bad
     entry never stops the others."""
     specs = read_table(spark, tables_dir, "table_spec")
-    kind, start = F.col("column_type"), F.col("starting_value")
-    parsed = F.when(kind.isin("bigint", "int"), F.when(kind == "int", start.try_cast("int")).otherwise(start.try_cast("bigint")).isNotNull())
-    parsed = parsed.when(kind == "date", start.try_cast("date").isNotNull()).otherwise(start.try_cast("timestamp_ntz").isNotNull())
-    reason = (F.when(F.col("source_table").isNull() | ~F.col("source_table").isin(*SOURCE_TABLES), "missing_table")
-              .when(F.coalesce("column_name", F.lit("")) == "", "missing_cursor")
-              .when(kind.isNull() | ~kind.isin("timestamp_ntz", "timestamp", "date", "bigint", "int"), "bad_type")
-              .when(~parsed, "bad_start")
-              .when(F.coalesce("batch_size", F.lit(0)) <= 0, "bad_batch_size").otherwise("ok"))
-    return specs.select("db_name", "source_table", (reason == "ok").alias("valid"), reason.alias("reason"))
+    reason = spec_fault(list(SOURCE_TABLES), *map(F.col, ("column_name", "column_type", "starting_value", "batch_size")))
+    return specs.select("db_name", "source_table", (reason == SPEC_OK).alias("valid"), reason.alias("reason"))
 
 
 _SPEC_START = f"""
@@ -112,9 +110,14 @@ def load_new_rows(spark: SparkSession, specs: DataFrame, sources: dict[str, Data
     """Load what lies past the last saved watermarks into a lasting lake, with a lasting ledger.
 
     The first call starts at the values in ``specs``; each later call with the same folders goes on where
-    the last one ended. ``run_id`` finishes a load that stopped, with the bounds that it had at first.
+    the last one ended. If a load before it broke off, that one is finished first, under its own id and with the bounds that
+    it had, so every row lands once; its tables must still be in the specs. ``run_id`` only finishes the given load.
     """
     store = LedgerStore(spark, ledger_root)
+    for broken in ingest.broken_runs(store) if run_id is None else ():
+        load_new_rows(spark, specs, sources, ledger_root, lake_root, run_id=broken)
+    if run_id is None:
+        store = LedgerStore(spark, ledger_root)  # the finished runs added to the ledger
     return ingest.ingest_direct(store, resolve_specs(specs, store.current("table_marker")), sources, lake_root,
                                 SOURCE_TYPE, DATA_SOURCE, run_id=run_id, stop_after=stop_after)
 
@@ -185,6 +188,27 @@ def _lake_from_copy(spark: SparkSession, tables_dir: str) -> str:
     return path
 
 
+def _named_lake(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """That folder with its runs published under a name."""
+    path = _lake_from_copy(spark, tables_dir)
+    rows = read_table(spark, tables_dir, "lake_page")
+    snapshots.add_runs(spark, path, [], rows.drop(lake_sink.RUN_COLUMN).schema)
+    catalog.publish(spark, name, path)
+    return path
+
+
+def lake_file_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the small files of the wiki_page lake, which has at least one for each run, and return the table by name."""
+    path = _named_lake(spark, tables_dir, "wiki_page_merged")
+    before, after = snapshots.merge_small_files(spark, path)
+    LOG.info("wiki_page_merged: %s files before, %s after", before, after)
+    catalog.publish(spark, "wiki_page_merged", path)
+    return spark.table("wiki_page_merged")
+
+
+LAKE_FILE_COMPACTION_SQL = "SELECT page_id, namespace, title, touched, is_redirect, page_len, lang, process_id FROM lake_page"
+
+
 def parquet_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append a new run to the lake twice; the repeat replaces only that run's partition."""
     path = _lake_from_copy(spark, tables_dir)
@@ -568,9 +592,11 @@ def undo_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     store, sources = _store(spark, tables_dir), _sources(spark, tables_dir)
     lake = read_table(spark, tables_dir, "lake_page")
     first_run = lake.agg(F.max("process_id")).first()[0] or 0
+    path = _named_lake(spark, tables_dir, "wiki_page_loaded")
+    before = spark.table("wiki_page_loaded").count()
     watermarks = _saved(spark, undo.watermarks_before(store, sources, ORDERS, first_run, DB_NAME), "watermarks")
-    undo.undo_runs(store, {"wiki_page": lake}, watermarks, first_run, new_work_dir(spark, "lake"), DB_NAME)
-    removed = lake.where(F.col("process_id") >= first_run).agg(F.count(F.lit(1)).alias("removed_rows")) \
+    undo.undo_runs(store, {"wiki_page": ("wiki_page_loaded", path)}, watermarks, first_run, DB_NAME)
+    removed = spark.table("wiki_page_loaded").agg((F.lit(before) - F.count(F.lit(1))).alias("removed_rows")) \
         .withColumn("source_table", F.lit("wiki_page"))
     resets = {r["source_table"]: r["watermark_after"] for r in watermarks.collect()}
     reload = [sources[t].where(F.col(ORDERS[t][0]) > F.lit(text).try_cast(sources[t].schema[ORDERS[t][0]].dataType))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.vocabulary import (COMPLETED, FAILED, PENDING, has_status, is_export_stage, is_stage,
+from ..functions.vocabulary import (COMPLETED, FAILED, PENDING, SETTLED, has_status, is_export_stage, is_stage,
                                     status_key)
 
 
@@ -20,8 +20,8 @@ def export_batches(stats_current: DataFrame) -> DataFrame:
 
 
 def unfinished(df: DataFrame) -> DataFrame:
-    """Rows whose status is anything but completed."""
-    return df.where(~has_status("status", COMPLETED) | F.col("status").isNull())
+    """Rows with work left: neither completed nor undone."""
+    return df.where(~has_status("status", *SETTLED) | F.col("status").isNull())
 
 
 def run_status(runs: DataFrame, stats_current: DataFrame, run_id: str = "id") -> DataFrame:
@@ -33,7 +33,7 @@ def run_status(runs: DataFrame, stats_current: DataFrame, run_id: str = "id") ->
     per_run = export_batches(stats_current).groupBy("process_id").agg(
         F.count(F.lit(1)).alias("batches"),
         F.count(F.when(has_status("status", FAILED), 1)).alias("failed_batches"),
-        F.count(F.when(~status_key("status").isin(COMPLETED, FAILED) | F.col("status").isNull(), 1)).alias("open_batches"),
+        F.count(F.when(~status_key("status").isin(FAILED, *SETTLED) | F.col("status").isNull(), 1)).alias("open_batches"),
     )
     ids = runs.select(F.col(run_id).alias("process_id")).distinct()
     joined = ids.join(per_run, "process_id", "left").select(

@@ -12,36 +12,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..sinks import fs
-
-ADDED, WIDENED, REMOVED, UNCHANGED = "added", "widened", "removed", "unchanged"
-
-# Type widenings a schema sync accepts, from narrower to wider.
-WIDER = {
-    ("int", "bigint"), ("smallint", "int"), ("smallint", "bigint"), ("tinyint", "smallint"),
-    ("tinyint", "int"), ("tinyint", "bigint"), ("float", "double"), ("int", "double"), ("bigint", "double"),
-    ("date", "timestamp"), ("date", "timestamp_ntz"),
-}
-
-
-def _is_registered(spark: SparkSession, name: str, path: str, schema: T.StructType) -> bool:
-    """Whether the table exists over this very folder, with these columns and types."""
-    if not spark.catalog.tableExists(name):
-        return False
-    described = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
-    here = [(f.name, f.dataType) for f in spark.table(name).schema]
-    return described is not None and fs.same_place(spark, described["data_type"], path) and here == [(f.name, f.dataType) for f in schema]
-
-
-def add_run(spark: SparkSession, name: str, path: str, schema: T.StructType, partition_col: str, run_id: int) -> None:
-    """Make one run's partition of a lake folder visible through the table ``name``. The table is only
-    registered anew where it is missing, lies elsewhere or has other columns, so what a load costs does
-    not grow with the number of earlier runs."""
-    if _is_registered(spark, name, path, schema):
-        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION (`{partition_col}` = {int(run_id)})")
-        spark.catalog.refreshTable(name)
-    else:
-        register(spark, name, path, schema, partition_col)
+from ..sinks import fs, snapshots
+from ..sinks.lake import RUN_COLUMN
+from ..sinks.snapshots import schema_changes, widest_schema
+
+
+def _partitions(spark: SparkSession, table: str, column: str, values: list) -> None:
+    for i in range(0, len(values), 1000):
+        chosen = " ".join(f"PARTITION (`{column}` = '{v}')" for v in values[i : i + 1000])
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {chosen}")
+    spark.catalog.refreshTable(table)
+
+
+def publish(spark: SparkSession, name: str, path: str, added: list[int] | None = None) -> None:
+    """Make the newest state of a lake table readable as ``name``, a view over tables of its live folders.
+
+    Runs that were only ``added`` become partitions of the present table, at a cost that does not grow with the runs before
+    them. Any other change builds new tables first and then replaces the view, so readers always find the old or the new state.
+    """
+    state = snapshots.newest(spark, path)
+    runs, merged = f"{name}_runs_{state.layout}", f"{name}_merged_{state.layout}"
+    if added is not None and spark.catalog.tableExists(runs) and spark.catalog.tableExists(name):
+        _partitions(spark, runs, RUN_COLUMN, added)
+        return
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in state.schema)
+    location = path.replace("'", "\\'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {runs} ({columns}, `{RUN_COLUMN}` BIGINT) USING parquet PARTITIONED BY (`{RUN_COLUMN}`) LOCATION '{location}'")
+    _partitions(spark, runs, RUN_COLUMN, state.runs)
+    listed = ", ".join(f"`{c}`" for c in [*state.schema.names, RUN_COLUMN])
+    view = f"SELECT {listed} FROM {runs}"
+    if state.merged:
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {merged} ({columns}, `{RUN_COLUMN}` BIGINT, `{snapshots.FOLDER}` STRING) USING parquet "
+                  f"PARTITIONED BY (`{snapshots.FOLDER}`) LOCATION '{location}/{snapshots.MERGED}'")
+        _partitions(spark, merged, snapshots.FOLDER, list(state.merged))
+        gone = [f"(`{snapshots.FOLDER}` = '{f}' AND `{RUN_COLUMN}` NOT IN ({', '.join(map(str, held['runs']))}))"
+                for f, held in state.merged.items() if not held["all"]]
+        view += f" UNION ALL SELECT {listed} FROM {merged}" + (f" WHERE NOT ({' OR '.join(gone)})" if gone else "")
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "VIEW":
+        spark.sql(f"DROP TABLE {name}")  # registered in another way; its files stay
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {view}")
 
 
 def register(spark: SparkSession, name: str, path: str, schema: T.StructType | None = None,
@@ -66,18 +75,6 @@ def _partition_columns(spark: SparkSession, name: str) -> list[str]:
     return [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
 
 
-def widest_schema(spark: SparkSession, path: str, partition_dirs: list[str]) -> T.StructType:
-    """The union of the schemas of every partition folder, each column at its widest type, in
-    order of first appearance."""
-    fields: dict[str, T.DataType] = {}
-    for d in partition_dirs:
-        for f in spark.read.parquet(f"{path}/{d}").schema.fields:
-            cur = fields.get(f.name)
-            if cur is None or (cur.simpleString(), f.dataType.simpleString()) in WIDER:
-                fields[f.name] = f.dataType
-    return T.StructType([T.StructField(n, t) for n, t in fields.items()])
-
-
 @dataclass
 class SyncResult:
     dropped: bool
@@ -104,19 +101,7 @@ def sync_schema(spark: SparkSession, name: str, path: str, partition_col: str =
     if previous is None and spark.catalog.tableExists(name):
         previous = spark.table(name).schema
     register(spark, name, path, full, partition_col if dirs else None)
-    rows = []
-    before = {f.name: f.dataType.simpleString() for f in (previous.fields if previous else [])}
-    after = {f.name: f.dataType.simpleString() for f in full.fields}
-    for col, typ in after.items():
-        if col not in before:
-            change = ADDED if previous is not None else UNCHANGED
-        elif before[col] != typ:
-            change = WIDENED
-        else:
-            change = UNCHANGED
-        rows.append((col, typ, change))
-    rows += [(col, typ, REMOVED) for col, typ in before.items() if col not in after]
-    return SyncResult(False, spark.createDataFrame(rows, "column_name string, data_type string, change string"))
+    return SyncResult(False, spark.createDataFrame(schema_changes(previous, full), "column_name string, data_type string, change string"))
 
 
 def count_by_partition(spark: SparkSession, name: str, partition_col: str = "process_id") -> DataFrame:

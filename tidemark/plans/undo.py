@@ -1,4 +1,4 @@
-"""Take loads back: a lake copy without their rows, and watermarks from before them."""
+"""Take loads back: tables without their runs, and watermarks from before them."""
 
 from __future__ import annotations
 
@@ -7,9 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.vocabulary import COMPLETED, has_status, is_export_stage
-from ..sinks import lake as lake_sink
+from ..functions.vocabulary import SETTLED, UNDONE, has_status, is_export_stage
+from ..sinks import snapshots
 from ..sinks.ledger import LedgerStore
+from . import catalog
 
 UNDO = "Undo"
 
@@ -31,20 +32,23 @@ def watermarks_before(store: LedgerStore, sources: dict[str, DataFrame], cursors
         .select("source_table", "watermark_before", F.coalesce("earliest", "watermark_before").alias("watermark_after"))
 
 
-def undo_runs(store: LedgerStore, lakes: dict[str, DataFrame], watermarks: DataFrame, first_run: int, new_lake_root: str,
-              db_name: str) -> None:
-    """Undo ``first_run`` and all later runs. Each lake table is written without their rows below
-    ``new_lake_root``; the old folders stay as they are for whoever still reads them. Then the watermarks
-    are reset as new marker versions, and what the undone runs left open is closed, so that no resume,
-    rerun or conversion takes it up. Undoing the same runs again adds nothing to the ledger."""
-    for table, lake in lakes.items():
-        lake_sink.write_runs(lake.where(F.col(lake_sink.RUN_COLUMN) < first_run), f"{new_lake_root.rstrip('/')}/{table}")
+def undo_runs(store: LedgerStore, lakes: dict[str, tuple[str, str]], watermarks: DataFrame, first_run: int, db_name: str) -> None:
+    """Undo ``first_run`` and all later runs. ``lakes`` gives each table's name and folder: the runs leave both in one step, and
+    no file is copied or removed. Then the watermarks are reset as new marker versions, and the undone runs and what they
+    left open are recorded as undone, so that no resume, rerun or conversion takes them up. Undoing the same runs again
+    changes nothing."""
+    spark = store.spark
+    for name, path in lakes.values():
+        if snapshots.newest(spark, path) is not None:
+            snapshots.remove_runs(spark, path, first_run)
+            catalog.publish(spark, name, path)
     markers = store.current("table_marker").where(F.col("db_name") == db_name).join(watermarks, "source_table") \
         .where(~F.col("column_end").eqNullSafe(F.col("watermark_after"))).withColumn("column_end", F.col("watermark_after"))
-    open_rows = {"table_marker": markers}
-    for table, run in (("process_statistics", "process_id"), ("file_status", "process_id"), ("process_status", "id")):
-        open_rows[table] = store.current(table).where((F.col(run) >= first_run) & ~has_status("status", COMPLETED)) \
-            .withColumn("status", F.lit(COMPLETED))
-    for table, rows in open_rows.items():
+    changed = {"table_marker": markers}
+    for table in ("process_statistics", "file_status"):
+        changed[table] = store.current(table).where((F.col("process_id") >= first_run) & ~has_status("status", *SETTLED))
+    changed["process_status"] = store.current("process_status").where((F.col("id") >= first_run) & ~has_status("status", UNDONE))
+    for table, rows in changed.items():
         if not rows.isEmpty():
+            rows = rows if table == "table_marker" else rows.withColumn("status", F.lit(UNDONE))
             store.append(table, rows.withColumn("updated_by", F.lit(UNDO)))

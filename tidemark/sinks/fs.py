@@ -3,6 +3,8 @@ Spark can read: local disk, HDFS, object stores)."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -49,3 +51,39 @@ def delete_own(spark: SparkSession, path: str) -> None:
     p, fs = _fs(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in ``path`` (empty when it does not exist)."""
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile())
+
+
+def file_sizes(spark: SparkSession, path: str) -> list[int]:
+    """Bytes of each file in ``path`` that is not hidden."""
+    p, fs = _fs(spark, path)
+    return [s.getLen() for s in fs.listStatus(p) if s.isFile() and not s.getPath().getName().startswith(("_", "."))]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    p, fs = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_whole(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file that readers see whole or not at all."""
+    p, fs = _fs(spark, path)
+    if fs.exists(p):
+        raise FileExistsError(path)
+    part = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p.getParent(), f".{uuid.uuid4().hex}")
+    stream = fs.create(part, False)
+    stream.write(text.encode())
+    stream.close()
+    if not fs.rename(part, p):
+        raise FileExistsError(path)

@@ -6,9 +6,10 @@ the commit's ``written_at``. The store can start from an existing ledger (a fold
 ``<table>.parquet`` files, read only), whose rows keep their own versions; commits continue above
 its highest version.
 
-Compaction writes a whole new generation ``<root>/<table>/generation=<g>`` holding only current
-rows; readers use the newest generation that finished writing (it has a ``_SUCCESS`` marker), so
-they see either the old ledger or the new one, never a part of it.
+Compaction writes a whole new generation ``<root>/<table>/generation=<version>-<attempt>`` holding only
+current rows; readers use the newest generation that finished writing (it has a ``_SUCCESS`` marker), so
+they see either the old ledger or the new one, never a part of it. Appending compacts a table by itself
+every ``COMPACT_AFTER`` commits, so a read opens a bounded number of folders however many loads there were.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from ..operators.current import LEDGER_KEYS, latest
 from ..sources.tables import read_table
 from . import fs
 
+COMPACT_AFTER = 50
 
 # Column types of the four ledger tables (every table also carries version and written_at).
 LEDGER_DDL = {
@@ -40,6 +42,10 @@ LEDGER_DDL = {
 }
 
 
+def _version(folder: str) -> int:
+    return int(folder.split("=")[1].split("-")[0])
+
+
 class LedgerStore:
     def __init__(self, spark: SparkSession, root: str, seed_dir: str | None = None):
         self.spark = spark
@@ -52,7 +58,13 @@ class LedgerStore:
     def _generation(self, table: str) -> str | None:
         done = [d for d in fs.list_dirs(self.spark, f"{self.root}/{table}") if d.startswith("generation=")
                 and fs.exists(self.spark, f"{self.root}/{table}/{d}/_SUCCESS")]
-        return max(done, key=lambda d: int(d.split("=")[1])) if done else None
+        return max(done) if done else None
+
+    def _new_commits(self, table: str, generation: str | None) -> list[str]:
+        """Complete commits that the generation does not hold."""
+        floor = -1 if generation is None else _version(generation)
+        return [d for d in fs.list_dirs(self.spark, f"{self.root}/{table}") if d.startswith("commit=") and _version(d) > floor
+                and fs.exists(self.spark, f"{self.root}/{table}/{d}/_SUCCESS")]
 
     def schema(self, table: str) -> T.StructType:
         if table not in self._schemas:
@@ -68,10 +80,7 @@ class LedgerStore:
         schema = self.schema(table)
         cols = [f.name for f in schema.fields]
         gen = self._generation(table)
-        floor = -1 if gen is None else int(gen.split("=")[1])
-        commits = [d for d in fs.list_dirs(self.spark, f"{self.root}/{table}")
-                   if d.startswith("commit=") and int(d.split("=")[1]) > floor
-                   and fs.exists(self.spark, f"{self.root}/{table}/{d}/_SUCCESS")]
+        commits = self._new_commits(table, gen)
         # One scan over all folders, however many commits there are.
         own = [f"{self.root}/{table}/{d}" for d in [gen] * (gen is not None) + commits]
         written = self.spark.read.schema(schema).parquet(*own).select(*cols) if own else None
@@ -121,6 +130,8 @@ class LedgerStore:
         out = out.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
         out.write.mode("errorifexists").parquet(f"{self.root}/{table}/commit={version:012d}")
         self._last_version[table] = version
+        if len(self._new_commits(table, self._generation(table))) >= COMPACT_AFTER:
+            self._write_generation(table)
         return version
 
     def commit(self, table: str, version: int) -> DataFrame:
@@ -129,10 +140,15 @@ class LedgerStore:
 
     def compact(self, table: str) -> tuple[int, int]:
         """Rewrite the table to its current rows only, as a new generation. Returns the row counts
-        before and after."""
-        before = self.read(table).count()
-        cur = self.current(table)
-        after = cur.count()
-        top = self.read(table).agg(F.max("version")).first()[0] or 0
-        cur.write.mode("errorifexists").parquet(f"{self.root}/{table}/generation={int(top):012d}")
+        before and after. Without commits since the last generation nothing is written."""
+        before, after = self.read(table).count(), self.current(table).count()
+        generation = self._generation(table)
+        if generation is None or self._new_commits(table, generation):
+            self._write_generation(table)
         return before, after
+
+    def _write_generation(self, table: str) -> None:
+        name = f"generation={self.next_version(table) - 1:012d}"
+        # A generation whose write was cut short keeps its name, and is never read.
+        attempts = [d for d in fs.list_dirs(self.spark, f"{self.root}/{table}") if d.startswith(name)]
+        self.current(table).write.mode("errorifexists").parquet(f"{self.root}/{table}/{name}-{len(attempts):03d}")

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from ..functions import dialect
 from ..functions.cursor import ntz_as_utc_instant
-from ..functions.vocabulary import COMPLETED, FAILED, PENDING, is_export_stage, status_key
+from ..functions.vocabulary import COMPLETED, FAILED, PENDING, SETTLED, is_export_stage, status_key
 from .common import arriving_files, latest_per_key, publish_batch, published, run_until_done
 
 
@@ -63,7 +63,7 @@ def run_status(spark: SparkSession, folder: str, name_glob: str | None, schema:
     per_run = cur.groupBy("process_id").agg(
         F.count(F.lit(1)).alias("batches"),
         F.count(F.when(status_key("status") == FAILED, 1)).alias("failed_batches"),
-        F.count(F.when(~status_key("status").isin(COMPLETED, FAILED) | F.col("status").isNull(), 1)).alias("open_batches"))
+        F.count(F.when(~status_key("status").isin(FAILED, *SETTLED) | F.col("status").isNull(), 1)).alias("open_batches"))
     return per_run.withColumn("status", F.when(F.col("failed_batches") > 0, F.lit(FAILED))
                               .when(F.col("open_batches") > 0, F.lit(PENDING)).otherwise(F.lit(COMPLETED)))
 
