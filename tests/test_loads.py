@@ -11,7 +11,7 @@ from .oracle import assert_matches
 
 NAMES = ["plan_ingest_run", "incremental_ingest_direct", "incremental_ingest_staged", "parquet_append",
          "catalog_register", "catalog_refresh", "backfill_key_range", "null_cursor_quarantine", "marker_upsert",
-         "batch_status_update", "file_status_transition", "ledger_compaction", "catch_up_until_empty", "undo_loads"]
+         "batch_status_update", "file_status_transition", "ledger_compaction", "catch_up_until_empty", "undo_loads", "lake_file_compaction"]
 
 
 @pytest.mark.parametrize("name", NAMES)

@@ -3,6 +3,7 @@ checkpoint that neither repeat nor lose files."""
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 
@@ -107,4 +108,8 @@ def test_first_occurrences_keep_microseconds(spark):
     found = stream_jobs.first_occurrences(spark, f"{landing}/*", None, files.schema, {"t": schema}, {"t": "k"},
                                           f"{work}/lake", f"{work}/out", f"{work}/checkpoint")
     assert found.first()["copies"] == 2
+    files_before = sorted(glob.glob(f"{work}/lake/**/*.parquet", recursive=True))
+    stream_jobs.first_occurrences(spark, f"{landing}/*", None, files.schema, {"t": schema}, {"t": "k"},
+                                  f"{work}/lake", f"{work}/out", f"{work}/checkpoint")
+    assert files_before == sorted(glob.glob(f"{work}/lake/**/*.parquet", recursive=True))
     assert spark.read.parquet(f"{work}/lake/t").selectExpr("string(at)").first()[0] == "2024-01-02 03:04:05.123456"

@@ -12,11 +12,11 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from .jobs import batching, lake_history, lake_reports, ledger_reports, loads, staged_reports, stats, streams
+from .jobs import batching, catching_up, lake_history, lake_reports, ledger_reports, loads, staged_reports, stats, streams
 from .jobs.wiki import SOURCE_TABLES
 from .sources.tables import read_table
 
-MODULES = (batching, ledger_reports, lake_reports, lake_history, staged_reports, loads, stats, streams)
+MODULES = (batching, ledger_reports, lake_reports, lake_history, staged_reports, loads, catching_up, stats, streams)
 
 
 def jobs() -> dict:

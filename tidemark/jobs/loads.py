@@ -11,7 +11,7 @@ import datetime as dt
 import logging
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.cursor import parse_cursor_text, typed_literal
@@ -19,13 +19,14 @@ from ..functions.vocabulary import (COMPLETED, FAILED, INGESTION_WORKER, JOB_TYP
                                     PARQUET_CRAWLER, PARQUET_WORKER, PENDING, has_status, is_stage)
 from ..operators import ledger as ledger_ops
 from ..operators.incremental import key_range
-from ..operators.specs import SPEC_OK, spec_fault
+from ..operators.specs import NUMBERS, SPEC_OK, TIMES, spec_fault
 from ..plans import catalog, catch_up, convert, ingest, recovery, undo
 from ..plans.reexport import reexport
 from ..session import new_work_dir
 from ..sinks import lake as lake_sink
 from ..sinks import snapshots
 from ..sinks.ledger import LedgerStore
+from ..sources.config import config_entries, is_config
 from ..sources.tables import LEDGER_TABLES, read_table
 from .ledger_reports import (CUR_FILES, CUR_MARKERS, CUR_STATS, FAILED_BATCH_LIST_SQL, INTERRUPTED_RUN_LIST_SQL,
                              failed_batch_list, interrupted_run_list, resolve_specs)
@@ -122,6 +123,41 @@ def load_new_rows(spark: SparkSession, specs: DataFrame, sources: dict[str, Data
                                 SOURCE_TYPE, DATA_SOURCE, run_id=run_id, stop_after=stop_after)
 
 
+def config_specs(entries: DataFrame, sources: dict[str, DataFrame], db_name: str) -> DataFrame:
+    """Config entries with ``reason``: the first thing that is wrong with one, or ``ok``, and with the columns of a table spec.
+    A table's first good entry counts. The cursor must be an integer or time column."""
+    kinds = {(t, f.name): f.dataType.simpleString() for t, src in sources.items() for f in src.schema
+             if f.dataType.simpleString() in (*TIMES, *NUMBERS)}
+    kind = F.lit(None).cast("string")
+    for (t, c), name in kinds.items():
+        kind = F.when((F.col("source_table") == t) & (F.col("column_name") == c), F.lit(name)).otherwise(kind)
+    specs = entries.withColumnRenamed("table_name", "source_table").withColumn("column_type", kind) \
+        .withColumn("batch_size", F.col("batch_size").try_cast("bigint"))
+    here = F.when(F.col("db_name") == db_name, F.col("source_table"))
+    fault = spec_fault(list(sources), F.when(F.col("column_type").isNotNull(), F.col("column_name")), F.col("column_type"),
+                       F.col("starting_value"), F.col("batch_size"))
+    fault = F.when(here.isNull(), "missing_table").when(fault == "missing_cursor", "bad_cursor").otherwise(fault)
+    before = Window.partitionBy("db_name", "source_table").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+    repeated = (F.col("reason") == SPEC_OK) & (F.coalesce(F.max(F.col("reason") == SPEC_OK).over(before), F.lit(False)))
+    return specs.withColumn("reason", fault).withColumn("reason", F.when(repeated, "repeated_table").otherwise(F.col("reason")))
+
+
+def load_from_config(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the first load from the newest config that can be read. Bad entries are named and stop no other."""
+    configs = read_table(spark, tables_dir, "config_file")
+    broken = sorted(r[0] for r in configs.where(~is_config("content")).select("config_id").collect())
+    if broken:
+        LOG.warning("these versions of the config cannot be read: %s", broken)
+    newest = configs.where(is_config("content")).orderBy(F.desc("config_id")).limit(1)
+    sources = _sources(spark, tables_dir)
+    entries = _saved(spark, config_specs(config_entries(newest), sources, DB_NAME), "config_entries")
+    keys = F.create_map(*[F.lit(x) for t, c in CURSORS.items() for x in (t, c.key)])
+    specs = entries.where(F.col("reason") == SPEC_OK).withColumn("key_columns", F.array(keys[F.col("source_table")]))
+    report = load_new_rows(spark, specs, sources, new_work_dir(spark, "ledger"), new_work_dir(spark, "lake")).report
+    loaded = report.select("source_table", F.lit(SPEC_OK).alias("reason"), "rows_loaded", "range_end")
+    return entries.join(loaded, ["source_table", "reason"], "left").select("db_name", "position", "source_table", "reason", "rows_loaded", "range_end")
+
+
 INCREMENTAL_INGEST_DIRECT_SQL = _SPEC_START + """
 SELECT r.source_table, d.n AS rows_loaded, r.start_value AS range_start, CAST(d.hi AS VARCHAR) AS range_end
 FROM r, LATERAL (SELECT count(*) AS n, max(touched) AS hi FROM wiki_page

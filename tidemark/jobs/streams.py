@@ -75,3 +75,18 @@ def stream_source_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 STREAM_SOURCE_INGEST_SQL = "SELECT * FROM page_revision"
+
+
+def stream_apply_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """wiki_page as its change log leaves it, with each page's latest change."""
+    root = new_work_dir(spark, "stream_changes")
+    return jobs.apply_changes(spark, read_table(spark, tables_dir, "wiki_page"), tables_dir, "page_change.parquet",
+                              read_table(spark, tables_dir, "page_change").schema, "page_id", f"{root}/lake", "wiki_page_followed",
+                              f"{root}/checkpoint")
+
+
+STREAM_APPLY_CHANGES_SQL = """
+WITH c AS (SELECT * FROM page_change QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY change_id DESC) = 1)
+SELECT page_id, namespace, title, touched, is_redirect, page_len, lang, change_id FROM c WHERE lower(trim(change_type)) <> 'delete'
+UNION ALL SELECT *, NULL FROM wiki_page WHERE page_id NOT IN (SELECT page_id FROM c)
+"""

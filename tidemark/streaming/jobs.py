@@ -15,6 +15,9 @@ from pyspark.sql import types as T
 from ..functions import dialect
 from ..functions.cursor import ntz_as_utc_instant
 from ..functions.vocabulary import COMPLETED, FAILED, PENDING, SETTLED, is_export_stage, status_key
+from ..plans import catalog
+from ..sinks import lake as lake_sink
+from ..sinks import snapshots
 from .common import arriving_files, latest_per_key, publish_batch, published, run_until_done
 
 
@@ -113,7 +116,8 @@ def first_occurrences(spark: SparkSession, folder: str, name_glob: str | None, f
 
     The state per key is its earliest occurrence (the whole row) and a count; it is never evicted,
     since a key must be remembered for the whole stream. Each micro-batch publishes the keys it
-    changed; first occurrences are written whole to the lake from the latest state.
+    changed and appends the whole rows of new keys to the lake, so a restart without new files writes
+    nothing. Files are expected in the order of their write times, as they arrive.
     """
     files = arriving_files(spark, folder, file_schema, name_glob, files_per_trigger)
     # Rows keep their types: one struct field per table, filled for the row's own.
@@ -137,17 +141,60 @@ def first_occurrences(spark: SparkSession, folder: str, name_glob: str | None, f
                  "_order").alias("_first"),
         F.count(F.lit(1)).alias("copies")) \
         .select("source_table", "row_key", "_first.first_file", "_first.first_row", "copies")
-    run_until_done(state, checkpoint, publish_batch(out), "update")
     s = T.StructType([T.StructField("source_table", T.StringType()), T.StructField("row_key", T.LongType()),
                       T.StructField("first_file", T.StringType()), T.StructField("first_row", rows),
                       T.StructField("copies", T.LongType())])
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        """Publish the changed keys, and append the rows of those that no earlier micro-batch had."""
+        publish_batch(out)(batch, batch_id)
+        all_keys = published(spark, out, s).select("source_table", "row_key", "first_row", "batch_id")
+        known = all_keys.where(F.col("batch_id") < batch_id).select("source_table", "row_key")
+        new = all_keys.where(F.col("batch_id") == batch_id).join(known, ["source_table", "row_key"], "left_anti")
+        for table in schemas:
+            new.where(F.col("source_table") == table).select(f"first_row.{table}.*") \
+                .write.mode("overwrite").parquet(f"{lake_root}/{table}/batch_id={batch_id}")
+
+    run_until_done(state, checkpoint, take, "update")
     cur = latest_per_key(published(spark, out, s), ["source_table", "row_key"])
-    for table in schemas:
-        cur.where(F.col("source_table") == table).select(f"first_row.{table}.*") \
-            .write.mode("overwrite").parquet(f"{lake_root}/{table}")
     return cur.select("source_table", "row_key", "first_file", "copies")
 
 
+def apply_changes(spark: SparkSession, copy: DataFrame, folder: str, name_glob: str | None, schema: T.StructType, key: str,
+                  lake_path: str, name: str, checkpoint: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Keep ``name`` equal to a source table by following its change log as a stream.
+
+    ``copy`` is the table at the start and becomes run 0 of a log in the lake. Each micro-batch adds one run with the latest
+    change of every key in it, deletions included, and is published whole. The table is the view that takes each key's
+    latest change by ``change_id``, so neither order nor repeats of the delivery matter, and an older change never brings
+    a deleted row back. A replayed micro-batch replaces its own run.
+    """
+    columns = copy.columns
+    rest = [c for c in columns if c != key]
+    kept = T.StructType([*copy.schema, T.StructField("change_id", T.LongType()), T.StructField("deleted", T.BooleanType())])
+
+    def add(rows: DataFrame, run: int) -> None:
+        rows = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in kept])
+        lake_sink.write_run(rows, lake_path, run)
+        snapshots.add_runs(spark, lake_path, [run], kept)
+        catalog.publish(spark, f"{name}_changes", lake_path, [run])
+
+    if snapshots.newest(spark, lake_path) is None:
+        add(copy.withColumns({"change_id": F.lit(None), "deleted": F.lit(False)}), 0)
+        latest = f"max_by(struct({', '.join(f'`{c}`' for c in rest)}, change_id, deleted), struct(change_id IS NOT NULL, change_id))"
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(f'`{c}`' if c == key else f'row.`{c}`' for c in columns)}, row.change_id "
+                  f"FROM (SELECT `{key}`, {latest} AS row FROM {name}_changes GROUP BY `{key}`) WHERE NOT row.deleted")
+    deleted = F.coalesce(F.lower(F.trim("change_type")) == "delete", F.lit(False))
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        changes = batch.withColumn("deleted", deleted)
+        newest = changes.groupBy(key).agg(F.max_by(F.struct(*rest, "change_id", "deleted"), "change_id").alias("row"))
+        add(newest.select(key, "row.*"), batch_id + 1)
+
+    run_until_done(arriving_files(spark, folder, schema, name_glob, files_per_trigger), checkpoint, take)
+    return spark.table(name)
+
+
 def source_ingest(spark: SparkSession, folder: str, name_glob: str | None, schema: T.StructType, lake_path: str,
                   checkpoint: str, files_per_trigger: int | None = None) -> DataFrame:
     """Append every newly arrived source row to the lake exactly once.
