@@ -25,6 +25,8 @@ RECORD_PATTERN = r"((?:[^\\\n]++|\\[\s\S]?)*+)(?:\n|$)"
 
 # One field: unquoted characters, escapes and closed quoted sections, up to a comma outside quotes.
 FIELD_BODY = r'(?:[^,"\\]++|\\[\s\S]|"(?:[^"\\]++|\\[\s\S])*+")*+'
+# A line whose end is escaped: the record goes on.
+OPEN_LINE = r"(?<!\\)(?:\\\\)*+\\\z"
 FIELD_PATTERN = r"(?:^|,)(" + FIELD_BODY + ")"
 # A record whose quotes all close.
 CLOSED_RECORD = r"^" + FIELD_BODY + r"(?:," + FIELD_BODY + r")*+$"
@@ -167,10 +169,13 @@ def parse_records(files: DataFrame, schema: T.StructType, content: str = "conten
     cluster has cores, the files are first spread over that many tasks by path. Each record's
     fields are split and decoded once, whatever the caller filters on.
     """
+    recs = spread_files(files).select(*[F.col(k) for k in keep], F.posexplode(split_records(F.col(content))).alias("_pos", "raw"))
+    return parse_split(recs.withColumn("record_no", (F.col("_pos") + 1).cast("bigint")), schema, keep)
+
+
+def parse_split(recs: DataFrame, schema: T.StructType, keep: tuple[str, ...] = ("file_path",)) -> DataFrame:
+    """The same for records that are split already, given as ``record_no`` and ``raw``."""
     n = len(schema.fields)
-    files = spread_files(files)
-    recs = files.select(*[F.col(k) for k in keep],
-                        F.posexplode(split_records(F.col(content))).alias("_pos", "raw"))
     raw = F.col("raw")
 
     def with_texts(texts: Column) -> Column:
@@ -188,7 +193,7 @@ def parse_records(files: DataFrame, schema: T.StructType, content: str = "conten
         return _let(typed, with_values)
 
     texts = F.transform(F.regexp_extract_all(raw, F.lit(FIELD_PATTERN), 1), field_text)
-    parsed = recs.select(*keep, (F.col("_pos") + 1).cast("bigint").alias("record_no"), "raw",
+    parsed = recs.select(*keep, "record_no", "raw",
                          _let(texts, with_texts).alias("_p"))
     good = F.col("_p.reason").isNull()
     out = [F.col(k) for k in keep] + [F.col("record_no"), F.col("raw"), F.col("_p.reason").alias("reason")]

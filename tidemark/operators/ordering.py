@@ -16,9 +16,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.cursor import typed_literal
 from ..session import new_work_dir
 
 PART = "_order_part"
+CUTS = 50
 
 
 def in_order(df: DataFrame, order_cols: list[str]) -> DataFrame:
@@ -81,10 +83,26 @@ def edge_ties(bounds: DataFrame, batch_no: str = "batch_no") -> DataFrame:
 
 def ordered_page(df: DataFrame, order_cols: list[str], offset: int, limit: int,
                  position: str = "position") -> DataFrame:
-    """Rows at positions ``offset <= position < offset + limit`` in ascending order."""
+    """Rows at positions ``offset <= position < offset + limit`` in ascending order.
+
+    The first ordering column must be a number or a time. Counts between its quantiles tell within which values the page
+    lies, and only rows with these are read in full and ranked. The table is read three times, so it must not change.
+    """
     if offset < 0 or limit < 0:
         raise ValueError("offset and limit must not be negative")
-    numbered = rank_in_order(df, order_cols, position)
+    first, kind = F.col(order_cols[0]), df.schema[order_cols[0]].dataType
+    found = df.agg(F.percentile_approx(first, [k / CUTS for k in range(1, CUTS)]).alias("cuts")).first()["cuts"]
+    cuts = sorted(set(found or []))
+    counts = df.agg(F.count_if(first.isNull()).alias("none"), *[F.count_if(first <= typed_literal(c, kind)).alias(f"c{i}") for i, c in enumerate(cuts)]).first()
+    upto = [counts["none"] + counts[f"c{i}"] for i in range(len(cuts))]  # rows up to each cut; NULLs come first
+    passed = [i for i, n in enumerate(upto) if n <= offset]
+    enough = [i for i, n in enumerate(upto) if n >= offset + limit]
+    near, skipped = df, 0
+    if passed:
+        near, skipped = near.where(first > typed_literal(cuts[passed[-1]], kind)), upto[passed[-1]]
+    if enough:
+        near = near.where((first <= typed_literal(cuts[enough[0]], kind)) | (F.lit(not passed) & first.isNull()))
+    numbered = rank_in_order(near, order_cols, position).withColumn(position, F.col(position) + skipped)
     return numbered.where((F.col(position) >= offset) & (F.col(position) < offset + limit))
 
 
