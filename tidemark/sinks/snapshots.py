@@ -13,6 +13,7 @@ import uuid
 from functools import reduce
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,8 +69,8 @@ def widest_schema(spark: SparkSession, path: str, folders: list[str]) -> T.Struc
     are the folders looked at in halves."""
     try:
         return spark.read.option("mergeSchema", "true").parquet(*(f"{path}/{d}" for d in folders)).schema
-    except PySparkException:
-        if len(folders) == 1:
+    except (PySparkException, Py4JJavaError) as failure:
+        if len(folders) == 1 or "CANNOT_MERGE_SCHEMAS" not in str(failure):
             raise
         half = len(folders) // 2
         return widened(widest_schema(spark, path, folders[:half]), widest_schema(spark, path, folders[half:]))
