@@ -4,7 +4,7 @@ Without ``--out`` the first rows are shown; with it the whole result is written
 ``python -m tidemark --list`` names every job.
 
 ``python -m tidemark load <tables_dir> --ledger DIR --lake DIR`` loads the rows that came since its last
-call with the same ledger and lake, as the folder's ``table_spec`` configures.
+call with the same ledger and lake, as the folder's ``table_spec`` configures, or a JSON file named with ``--config``.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ import argparse
 import inspect
 
 from .jobs import batching, catching_up, lake_history, lake_reports, ledger_reports, loads, staged_reports, stats, streams
-from .jobs.wiki import SOURCE_TABLES
+from .jobs.wiki import DB_NAME, SOURCE_TABLES
+from .sources.config import config_entries
 from .sources.tables import read_table
 
 MODULES = (batching, ledger_reports, lake_reports, lake_history, staged_reports, loads, catching_up, stats, streams)
@@ -36,6 +37,7 @@ def main() -> None:
     parser.add_argument("--out")
     parser.add_argument("--ledger")
     parser.add_argument("--lake")
+    parser.add_argument("--config")
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args()
     registry = jobs()
@@ -48,8 +50,13 @@ def main() -> None:
         if not (args.ledger and args.lake):
             parser.error("load needs --ledger and --lake")
         sources = {t: read_table(spark, args.tables_dir, t) for t in SOURCE_TABLES}
-        result = loads.load_new_rows(spark, read_table(spark, args.tables_dir, "table_spec"), sources, args.ledger,
-                                     args.lake).report
+        if args.config:
+            entries = loads.config_specs(config_entries(spark.read.text(args.config, wholetext=True), "value"), sources, DB_NAME)
+            entries.where("reason <> 'ok'").show(truncate=False)
+            specs = loads.good_specs(entries)
+        else:
+            specs = read_table(spark, args.tables_dir, "table_spec")
+        result = loads.load_new_rows(spark, specs, sources, args.ledger, args.lake).report
     else:
         result = registry[args.job](spark, args.tables_dir)
     if args.out:

@@ -142,6 +142,12 @@ def config_specs(entries: DataFrame, sources: dict[str, DataFrame], db_name: str
     return specs.withColumn("reason", fault).withColumn("reason", F.when(repeated, "repeated_table").otherwise(F.col("reason")))
 
 
+def good_specs(entries: DataFrame) -> DataFrame:
+    """The entries without a fault, each with its table's key."""
+    keys = F.create_map(*[F.lit(x) for t, c in CURSORS.items() for x in (t, c.key)])
+    return entries.where(F.col("reason") == SPEC_OK).withColumn("key_columns", F.array(keys[F.col("source_table")]))
+
+
 def load_from_config(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the first load from the newest config that can be read. Bad entries are named and stop no other."""
     configs = read_table(spark, tables_dir, "config_file")
@@ -151,9 +157,7 @@ def load_from_config(spark: SparkSession, tables_dir: str) -> DataFrame:
     newest = configs.where(is_config("content")).orderBy(F.desc("config_id")).limit(1)
     sources = _sources(spark, tables_dir)
     entries = _saved(spark, config_specs(config_entries(newest), sources, DB_NAME), "config_entries")
-    keys = F.create_map(*[F.lit(x) for t, c in CURSORS.items() for x in (t, c.key)])
-    specs = entries.where(F.col("reason") == SPEC_OK).withColumn("key_columns", F.array(keys[F.col("source_table")]))
-    report = load_new_rows(spark, specs, sources, new_work_dir(spark, "ledger"), new_work_dir(spark, "lake")).report
+    report = load_new_rows(spark, good_specs(entries), sources, new_work_dir(spark, "ledger"), new_work_dir(spark, "lake")).report
     loaded = report.select("source_table", F.lit(SPEC_OK).alias("reason"), "rows_loaded", "range_end")
     return entries.join(loaded, ["source_table", "reason"], "left").select("db_name", "position", "source_table", "reason", "rows_loaded", "range_end")
 
