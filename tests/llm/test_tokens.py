@@ -2,10 +2,11 @@ import hashlib
 import heapq
 import itertools
 import random
+import time
 
 import pytest
 
-from tidemark.llm.pieces import GAP, Pieces, best_segmentations, decode_texts, encode_texts, read_pieces
+from tidemark.llm.pieces import GAP, Pieces, _Lexicon, best_segmentations, decode_texts, encode_texts, read_pieces
 from tidemark.llm.queries import document_pieces
 from tidemark.llm.token_counts import encoded_lengths, length_profile
 
@@ -72,6 +73,41 @@ def test_search_passes_long_runs_of_one_letter(length, monkeypatch):
     assert all(b"".join(pieces.data[i] for i in ids) == b" " + b"-" * length for _, ids in ways)
 
 
+def test_long_words_equal_uncut_ones(spark, small):
+    rng = random.Random(10)
+    texts = ["".join(rng.choices("abcd", [4, 4, 1, 1], k=rng.randint(70, 200))) for _ in range(40)] + ["ab" * 60, "c" * 90]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    for row in encode_texts(docs, small, count=5).collect():
+        ways = best_segmentations(GAP + texts[row.doc_id], small, 5)
+        assert [row.score, *(row.score - way.loss for way in row.alternatives)] == pytest.approx([score for score, _ in ways])
+        found = [row.ids, *(way.changes[0].ids for way in row.alternatives)]
+        assert len({tuple(ids) for ids in found}) == len(ways)
+        assert all(b"".join(small.data[i] for i in ids).decode() == " " + texts[row.doc_id] for ids in found)
+
+
+def test_texts_without_spaces_take_seconds():
+    pieces = read_pieces()
+    rng = random.Random(11)
+    lexicon = _Lexicon(pieces)
+    started = time.monotonic()
+    # No piece joins two of the first letters, so there is one way to cut them.
+    for letters, others in (([chr(c) for c in range(0x4E00, 0x9FA5)], 0), ("abcdefghijklmnopqrstuvwxyz", 3)):
+        word = GAP + "".join(rng.choices(letters, k=800_000))
+        row = lexicon.look_up([word])
+        assert b"".join(pieces.data[i] for i in lexicon.gather(row)[0]).decode() == word.replace(GAP, " ")
+        assert len(lexicon.ways(word, row[0], 4)) == others
+    assert time.monotonic() - started < 20
+
+
+def test_forgotten_words_are_solved_again(small):
+    rng = random.Random(12)
+    texts = ["".join(rng.choices("ab c", k=30)) for _ in range(50)]
+    lexicon = _Lexicon(small)
+    before = [lexicon.gather(lexicon.look_up([text]))[0].tolist() for text in texts]
+    lexicon.forget()
+    assert not lexicon.letters and [lexicon.gather(lexicon.look_up([text]))[0].tolist() for text in reversed(texts)] == before[::-1]
+
+
 def test_round_trip(spark):
     pieces = read_pieces()
     docs = spark.createDataFrame(list(enumerate(ODD_TEXTS)), "doc_id int, text string")

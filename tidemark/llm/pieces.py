@@ -10,6 +10,10 @@ remaining cost for a search that runs backwards from the end, so A* pops segment
 their score and touches no other. The forward pass also yields each word's loss for its second-best
 segmentation. The N best segmentations of a document change only its N - 1 words of least loss, so only
 those are searched.
+
+Long words, such as whole texts of a script without spaces, fall apart once more: between two letters that
+no piece holds side by side, every segmentation has a cut. A task forgets its words when they reach a
+fixed number of letters, so its memory does not grow with the texts it reads.
 """
 
 from __future__ import annotations
@@ -31,6 +35,10 @@ from tidemark.llm.words import mix, slices
 GAP = "▁"
 _WORD = re.compile(f"{GAP}+[^{GAP}]*|[^{GAP}]+")
 _LANES = 1 << 17
+#: Words of more letters are cut where every segmentation is.
+_LONG = 64
+#: Letters and ids that a task remembers before it starts afresh.
+_KEPT = 1 << 23
 
 
 def model_file(name: str = "piece_bpe_32k.model") -> str:
@@ -102,12 +110,18 @@ def best_segmentations(word: str, pieces: Pieces, count: int) -> list[tuple[floa
     return found
 
 
+def _pairs(text: str) -> np.ndarray:
+    """Every two neighbouring letters as one number."""
+    letters = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64)
+    return letters[:-1] << np.uint64(32) | letters[1:]
+
+
 class _Lexicon:
     """The best segmentation of every word seen, found for many words side by side."""
 
     def __init__(self, pieces: Pieces):
-        self.pieces, self.index, self.searched = pieces, {}, {}
-        self.tables = {}
+        self.pieces, self.tables = pieces, {}
+        self.joined = np.unique(np.concatenate([_pairs(p) for p in pieces.ids]))
         for size in sorted({len(p) for p in pieces.ids}):
             own = [p for p in pieces.ids if len(p) == size]
             hashes = self._hashes("".join(own), size)[size][::size]
@@ -115,6 +129,10 @@ class _Lexicon:
             filled = np.zeros(1 << 18, bool)
             filled[hashes >> np.uint64(46)] = True
             self.tables[size] = filled, hashes[order], np.array([pieces.ids[p] for p in own])[order]
+        self.forget()
+
+    def forget(self) -> None:
+        self.index, self.searched, self.letters = {}, {}, 0
         self.ids, self.first = np.zeros(0, np.int32), np.zeros(1, np.int64)
         self.score, self.loss = np.zeros(0), np.zeros(0)
 
@@ -127,8 +145,21 @@ class _Lexicon:
             found[size] = found[size - 1][:-1] * np.uint64(0x9E3779B97F4A7C15) + letters[size - 1 :]
         return found
 
+    def parts(self, word: str) -> list[str]:
+        """The word, cut between letters that no piece holds side by side."""
+        pairs = _pairs(word)
+        at = np.minimum(np.searchsorted(self.joined, pairs), len(self.joined) - 1)
+        cuts = (np.flatnonzero(self.joined[at] != pairs) + 1).tolist() if len(self.joined) else range(1, len(word))
+        return [word[i:j] for i, j in zip([0, *cuts], [*cuts, len(word)], strict=True)]
+
     def look_up(self, words: list[str]) -> np.ndarray:
+        """The row of each word, valid until the next call of ``forget``."""
         new = [w for w in dict.fromkeys(words) if w not in self.index]
+        self.letters += sum(map(len, new))
+        long = [(w, parts) for w in new if len(w) > _LONG and len(parts := self.parts(w)) > 1]
+        if long:
+            self._join(*zip(*long, strict=True))
+        new = [w for w in new if w not in self.index]
         new.sort(key=len)
         ends = np.cumsum([len(w) for w in new]) if new else np.zeros(0, np.int64)
         cuts = np.unique(np.append(np.searchsorted(ends, np.arange(0, ends[-1], _LANES), side="right"), len(new))) if new else []
@@ -137,6 +168,44 @@ class _Lexicon:
                 self._solve(new[i:j])
         return np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
 
+    def _join(self, words: Sequence[str], parts: Sequence[list[str]]) -> None:
+        """Add words that are made of the given parts."""
+        rows = self.look_up([part for own in parts for part in own])
+        ids, to = self.gather(rows)
+        ends = np.cumsum([0, *map(len, parts)])
+        self.index.update(zip(words, range(len(self.index), len(self.index) + len(words)), strict=True))
+        self.score = np.append(self.score, np.add.reduceat(self.score[rows], ends[:-1]))
+        self.loss = np.append(self.loss, np.minimum.reduceat(self.loss[rows], ends[:-1]))
+        self.first = np.append(self.first, self.first[-1] + to[ends[1:]])
+        self.ids = np.append(self.ids, ids)
+
+    def gather(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the rows one after another, and where each row's begin."""
+        first, size = self.first[rows], np.diff(self.first)[rows]
+        to = np.append(0, np.cumsum(size))
+        return self.ids[np.repeat(first - to[:-1], size) + np.arange(to[-1])], to
+
+    def ways(self, word: str, row: int, count: int) -> list[tuple[float, list[int]]]:
+        """The next best segmentations of a word after its own, with their loss."""
+        if word not in self.searched:
+            own = self.ids[self.first[row] : self.first[row + 1]].tolist()  # any of those that tie for the best
+            if len(word) > _LONG and len(parts := self.parts(word)) > 1:
+                rows = self.look_up(parts)
+                _, to = self.gather(rows)
+                found = []
+                for way in _alternatives(parts, rows, self, count):
+                    ids, end = [], 0
+                    for change in sorted(way["changes"], key=lambda c: c["word"]):
+                        ids += own[end : to[change["word"]]] + change["ids"]
+                        end = to[change["word"] + 1]
+                    found.append((way["loss"], ids + own[end:]))
+            else:
+                best = best_segmentations(word, self.pieces, count)
+                found = [(best[0][0] - score, ids) for score, ids in best if ids != own][: count - 1]
+            self.searched[word] = found
+            self.letters += sum(len(ids) for _, ids in found)
+        return self.searched[word]
+
     def _solve(self, words: list[str]) -> None:
         sizes = np.array([len(w) for w in words])
         text = "".join(words)
@@ -204,12 +273,7 @@ def _alternatives(words: list[str], rows: np.ndarray, lexicon: _Lexicon, count:
     near = np.argsort(loss, kind="stable")[: count - 1] if len(loss) < 4 * count else np.argpartition(loss, count - 1)[: count - 1]
     found: list[tuple[float, list[dict]]] = [(0.0, [])]
     for i in sorted(near[np.isfinite(loss[near])].tolist()):
-        word = words[i]
-        if word not in lexicon.searched:
-            ways = best_segmentations(word, lexicon.pieces, count)
-            own = lexicon.ids[lexicon.first[rows[i]] : lexicon.first[rows[i] + 1]].tolist()  # any of those that tie for the best
-            lexicon.searched[word] = [(ways[0][0] - score, ids) for score, ids in ways if ids != own][: count - 1]
-        changes = [(0.0, [])] + [(lost, [{"word": i, "ids": ids}]) for lost, ids in lexicon.searched[word]]
+        changes = [(0.0, [])] + [(lost, [{"word": i, "ids": ids}]) for lost, ids in lexicon.ways(words[i], rows[i], count)]
         found = heapq.nsmallest(count, ((a + b, x + y) for a, x in found for b, y in changes), key=lambda way: way[0])
     return [{"loss": lost, "changes": changes} for lost, changes in found[1:]]
 
@@ -243,11 +307,11 @@ def encode_texts(docs: DataFrame, pieces: Pieces, count: int = 4, carry: Sequenc
             for part in slices(batch, "text", 2 << 20):
                 texts = part.column("text").to_pylist()
                 words = [_WORD.findall(GAP + text.replace(" ", GAP)) if text else [] for text in texts]
+                if lexicon.letters > _KEPT:
+                    lexicon.forget()
                 rows = lexicon.look_up([w for own in words for w in own])
                 ends = np.cumsum([0, *map(len, words)])
-                first, size = lexicon.first[rows], np.diff(lexicon.first)[rows]
-                to = np.append(0, np.cumsum(size))
-                ids = lexicon.ids[np.repeat(first - to[:-1], size) + np.arange(to[-1])]
+                ids, to = lexicon.gather(rows)
                 sums = np.append(0, np.cumsum(lexicon.score[rows]))
                 ways = [_alternatives(own, rows[i:j], lexicon, count) for own, i, j in zip(words, ends[:-1], ends[1:], strict=True)]
                 null = pa.array([text is None for text in texts])
