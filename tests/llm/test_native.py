@@ -1,6 +1,7 @@
 import os
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -30,6 +31,15 @@ def test_lines_equal_brute_force(spark):
     assert remove_common_lines(docs.limit(0)).count() == 0
 
 
+def test_documents_of_many_common_lines(spark):
+    lines = [f"shared {i}" for i in range(40_000)]
+    rows = [(i, "\n".join([f"own {i}", *lines, "last"]), f"site {i}") for i in range(12)]
+    started = time.monotonic()
+    got = remove_common_lines(spark.createDataFrame(rows, "doc_id long, text string, source string"), min_sites=10).collect()
+    assert time.monotonic() - started < 40
+    assert sorted((r.doc_id, r.n_lines, r.n_removed, r.text) for r in got) == [(i, 40_002, 40_001, f"own {i}") for i in range(12)]
+
+
 def test_licence_sentences_and_rules(spark):
     bsd = [SENTENCES[k][0] for k in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")]
     texts = {

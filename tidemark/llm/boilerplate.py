@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SKETCH_SIZE = 12
-#: Three standard errors of a sketch with 2 ** 12 registers.
-ERROR = 0.05
+#: Six standard errors of a sketch with 2 ** 12 registers: about one estimate in a billion is further off.
+ERROR = 0.1
 
 
 def _key(line: Column) -> Column:
@@ -44,12 +44,15 @@ def remove_common_lines(docs: DataFrame, site: str = "source", min_sites: int =
     null text has no lines and stays null.
     """
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.col(site).cast("string").alias("site"))
-    common = common_lines(docs, min_sites)
-    own = docs.select("doc_id", F.explode(F.array_distinct(F.transform(F.split("text", "\n"), _key))).alias("line"))
-    found = own.join(common, "line").groupBy(F.col("doc_id").alias("found_in")).agg(F.collect_set("line").alias("gone"))
-    lines, gone = F.split("text", "\n"), F.coalesce("gone", F.array().cast("array<bigint>"))
-    kept = F.when(F.size(gone) == 0, lines).otherwise(F.filter(lines, lambda line: ~F.array_contains(gone, _key(line))))
-    joined = docs.join(found, docs["doc_id"].eqNullSafe(found["found_in"]), "left").select("doc_id", lines.alias("lines"), kept.alias("kept"))
-    n_lines = F.coalesce(F.size("lines"), F.lit(0)).cast("long")
-    n_lines = F.greatest(n_lines, F.lit(0))
-    return joined.select("doc_id", n_lines.alias("n_lines"), (n_lines - F.greatest(F.coalesce(F.size("kept"), F.lit(0)), F.lit(0))).alias("n_removed"), F.array_join("kept", "\n").alias("text"))
+    split = F.split("text", "\n")
+    # Rows can share an id, so a text is known by its id and hash: equal texts lose the same lines.
+    own = docs.select("doc_id", F.xxhash64("text").alias("digest"), F.posexplode(split).alias("at", "line")).where(F.trim("line") != "")
+    found = own.select("doc_id", "digest", "at", _key(F.col("line")).alias("line")).join(common_lines(docs, min_sites), "line")
+    found = found.groupBy(F.col("doc_id").alias("found_in"), F.col("digest").alias("found_text")).agg(F.collect_set("at").alias("gone"))
+    same = docs["doc_id"].eqNullSafe(found["found_in"]) & (F.xxhash64(docs["text"]) == found["found_text"])
+    # array_except hashes the positions, so the work is linear in the lines of a document.
+    kept = lambda lines: F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone"), lambda at: F.get(lines, at))
+    cut = lambda lines: F.struct(F.size(lines).alias("n_lines"), F.when(F.col("gone").isNull(), lines).otherwise(kept(lines)).alias("kept"))
+    joined = docs.join(found, same, "left").select("doc_id", F.get(F.transform(F.array(split), cut), F.lit(0)).alias("cut"))
+    n_lines, n_kept = (F.when(n > 0, n).otherwise(0).cast("long") for n in (F.col("cut.n_lines"), F.size("cut.kept")))
+    return joined.select("doc_id", n_lines.alias("n_lines"), (n_lines - n_kept).alias("n_removed"), F.array_join("cut.kept", "\n").alias("text"))
