@@ -26,6 +26,15 @@ def test_phrases_are_the_longest_known_strings():
     assert got.tolist() == [greedy(t.tobytes(), known.tobytes()) for t in texts]
 
 
+def test_phrases_cross_the_blocks_of_long_texts():
+    rng = np.random.default_rng(2)
+    known = rng.integers(0, 3, 6000, dtype=np.uint8)
+    texts = [rng.integers(0, 4, n, dtype=np.uint8) for n in (1025, 2048, 5000)]
+    texts += [known[7:5900], np.tile(known[3:2903], 3), known[:1], np.zeros(4000, np.uint8)]
+    got = count_phrases(texts, _suffix_automaton(known.tolist(), 5))
+    assert got.tolist() == [greedy(t.tobytes(), known.tobytes()) for t in texts]
+
+
 @pytest.fixture(scope="module")
 def documents(spark):
     return read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), "documents")

@@ -6,7 +6,8 @@ language, the longer and so the fewer its phrases. A phrase costs log2(size of t
 which makes languages with more and with less labelled text comparable; the fewest bits win.
 
 Texts are read as lower-case letters with single gaps, in UTF-8 bytes. They are parsed whole, in
-blocks of 1,024 symbols side by side: a phrase also ends at the end of its block.
+blocks of 1,024 symbols side by side. A block is read again from the state in which the block before it
+ended, until no such state changes: greedy parses soon fall into step, so two readings are mostly enough.
 """
 
 from __future__ import annotations
@@ -108,7 +109,7 @@ def fit_languages(labelled: DataFrame, rows: int = 200, symbols: int = 40_000) -
 
 
 def count_phrases(texts: list[np.ndarray], steps: np.ndarray) -> np.ndarray:
-    """Phrases of the greedy parse of each text, all blocks side by side."""
+    """Phrases of the greedy parse of each text."""
     sizes = np.array([len(t) for t in texts])
     blocks = -(-sizes // BLOCK)
     owner = np.repeat(np.arange(len(texts)), blocks)
@@ -116,18 +117,31 @@ def count_phrases(texts: list[np.ndarray], steps: np.ndarray) -> np.ndarray:
     within = np.arange(len(owner)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
     start = (np.cumsum(sizes) - sizes)[owner] + within * BLOCK
     length = np.minimum(sizes[owner] - within * BLOCK, BLOCK)
-    order = np.argsort(-length, kind="stable")
-    start, active = start[order], np.searchsorted(-length[order], -np.arange(BLOCK), side="left")
-    state, phrases = np.zeros(len(owner), np.int32), np.ones(len(owner), np.int64)
+    entered, left, ends = np.zeros(len(owner), np.int32), np.zeros(len(owner), np.int32), np.zeros(len(owner), np.int64)
+    unsettled = np.arange(len(owner))
+    while len(unsettled):
+        order = unsettled[np.argsort(-length[unsettled], kind="stable")]
+        left[order], ends[order] = _read_blocks(data, start[order], length[order], entered[order], steps)
+        following = unsettled[unsettled + 1 < len(owner)] + 1
+        following = following[within[following] > 0]
+        unsettled = following[entered[following] != left[following - 1]]
+        entered[unsettled] = left[unsettled - 1]
+    return np.bincount(owner, ends, len(texts)) + 1
+
+
+def _read_blocks(data: np.ndarray, start: np.ndarray, length: np.ndarray, entered: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The state in which each block ends and the phrases that end in it; longer blocks come first."""
+    active = np.searchsorted(-length, -np.arange(BLOCK), side="left")
+    state, ends = entered.copy(), np.zeros(len(start), np.int64)
     for at in range(BLOCK):
         n = active[at]
         if not n:
             break
         step = steps[state[:n] + data[start[:n] + at]]
         ended = step >> 31
-        phrases[:n] -= ended
+        ends[:n] -= ended
         state[:n] = step ^ ended
-    return np.bincount(owner[order], phrases, len(texts))
+    return state, ends
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, *carry: Column) -> DataFrame:
