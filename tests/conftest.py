@@ -9,8 +9,10 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.session import local_session
+from tidemark.sources.tables import LEDGER_TABLES, SOURCE_TABLES, read_table, table_path
 
 
 def data_root() -> str:
@@ -39,3 +41,19 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def grown(spark, sf0001) -> str:
+    """The tables as they are after long use: each is a folder of several files, and user ids have five digits."""
+    folder = tempfile.mkdtemp(prefix="grown-", dir="/tmp")
+    for name in (*SOURCE_TABLES, *LEDGER_TABLES, "table_spec", "staged_file", "page_change"):
+        rows = read_table(spark, sf0001, name)
+        if name == "wiki_user":
+            rows = rows.withColumn("user_id", F.col("user_id") + 10_000)
+        if name == "table_marker":
+            for edge in ("column_start", "column_end"):
+                rows = rows.withColumn(edge, F.when(F.col("source_table") == "wiki_user", (F.col(edge).try_cast("bigint") + 10_000).cast("string"))
+                                       .otherwise(F.col(edge)))
+        rows.repartition(2).write.parquet(table_path(folder, name))
+    return folder

@@ -16,7 +16,8 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con.execute("SET TimeZone = 'UTC'")
     for name in sorted(os.listdir(tables_dir)):
         if name.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{tables_dir}/{name}')")
+            files = f"{tables_dir}/{name}" + "/*.parquet" * os.path.isdir(f"{tables_dir}/{name}")
+            con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{files}')")
     return con
 
 

@@ -54,3 +54,8 @@ def test_resumed_staged_run_ends_like_a_whole_one(spark, sf0001):
     assert store.current("table_marker").first()["column_end"] == str(users.agg({"user_id": "max"}).first()[0])
     before = store.read("process_statistics").count()
     assert resume() == [] and store.read("process_statistics").count() == before
+
+
+@pytest.mark.parametrize("name", ["incremental_ingest_direct"])
+def test_matches_sql_grown_tables(spark, grown, name):
+    assert_matches(getattr(loads, name)(spark, grown), getattr(loads, name.upper() + "_SQL"), grown)

@@ -69,6 +69,9 @@ def test_dedupe_matches_brute_force(spark, folder):
     assert got == expected
 
 
+
+
+
 def test_restart_repeats_nothing(spark, sf001):
     staged = spark.read.parquet(f"{sf001}/staged_file.parquet").orderBy("written_at", "file_path").collect()
     landing, work = tempfile.mkdtemp(prefix="landing-", dir="/tmp"), tempfile.mkdtemp(prefix="work-", dir="/tmp")
