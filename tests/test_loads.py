@@ -56,6 +56,6 @@ def test_resumed_staged_run_ends_like_a_whole_one(spark, sf0001):
     assert resume() == [] and store.read("process_statistics").count() == before
 
 
-@pytest.mark.parametrize("name", ["incremental_ingest_direct", "incremental_ingest_staged"])
+@pytest.mark.parametrize("name", ["incremental_ingest_direct", "incremental_ingest_staged", "plan_ingest_run"])
 def test_matches_sql_grown_tables(spark, grown, name):
     assert_matches(getattr(loads, name)(spark, grown), getattr(loads, name.upper() + "_SQL"), grown)
