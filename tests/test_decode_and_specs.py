@@ -79,3 +79,8 @@ def test_recovery_drill_converges(spark, sf0001):
     rows = loads.failure_recovery_check(spark, sf0001).collect()
     assert len(rows) == 4 and all(r["lake_identical"] and r["markers_identical"] for r in rows)
     assert all(r["lake_rows"] == r["expected_rows"] > 0 for r in rows)
+
+
+def test_recovery_drill_with_user_ids_of_five_digits(spark, grown):
+    rows = loads.failure_recovery_check(spark, grown).collect()
+    assert len(rows) == 4 and all(r["lake_identical"] and r["markers_identical"] for r in rows)
