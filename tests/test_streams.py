@@ -69,7 +69,7 @@ def test_dedupe_matches_brute_force(spark, folder):
     assert got == expected
 
 
-@pytest.mark.parametrize("name", ["stream_hourly_volume", "stream_run_status", "stream_apply_changes"])
+@pytest.mark.parametrize("name", ["stream_hourly_volume", "stream_run_status", "stream_source_ingest", "stream_apply_changes"])
 def test_tables_of_several_files_match_sql(spark, grown, name):
     assert_matches(getattr(streams, name)(spark, grown), getattr(streams, name.upper() + "_SQL"), grown)
 
