@@ -74,6 +74,11 @@ def test_tables_of_several_files_match_sql(spark, grown, name):
     assert_matches(getattr(streams, name)(spark, grown), getattr(streams, name.upper() + "_SQL"), grown)
 
 
+def test_converts_a_table_of_several_files(spark, grown):
+    got = {r["file_path"]: (r["source_table"], r["rows_loaded"], r["bad_records"])
+           for r in streams.stream_convert_staged(spark, grown).collect()}
+    assert got == _expected_files(grown)
+
 
 
 def test_restart_repeats_nothing(spark, sf001):
