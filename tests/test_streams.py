@@ -80,6 +80,10 @@ def test_converts_a_table_of_several_files(spark, grown):
     assert got == _expected_files(grown)
 
 
+def test_dedupes_a_table_of_several_files(spark, grown):
+    copies = sum(r["copies"] for r in streams.stream_dedupe_staged(spark, grown).collect())
+    assert copies == sum(good for _, good, _ in _expected_files(grown).values()) > 0
+
 
 def test_restart_repeats_nothing(spark, sf001):
     staged = spark.read.parquet(f"{sf001}/staged_file.parquet").orderBy("written_at", "file_path").collect()
