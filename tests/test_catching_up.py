@@ -97,3 +97,19 @@ def test_load_from_the_given_configs(spark, sf001, odd):
     for tables in (sf001, odd):
         rows = loads.load_from_config(spark, tables).collect()
         assert len({(r.db_name, r.position) for r in rows}) == len(rows) > 0 and any(r.reason == "ok" and r.rows_loaded for r in rows)
+
+
+def test_catching_up_reads_the_source_once_for_all_runs(spark, tmp_path):
+    from tidemark.plans.catch_up import catch_up
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    source = spark.range(200, numPartitions=2).selectExpr("id div 3 AS c", "id AS k").mapInArrow(counted, "c long, k long")
+    runs = catch_up(spark, source, "c", "k", 0, 10, str(tmp_path / "lake"))
+    assert [r.rows_loaded for r in runs] == [12] * 16 + [5] and [r.range_end for r in runs][:2] == [4, 8]
+    assert spark.read.parquet(str(tmp_path / "lake")).select("k").distinct().count() == 197
+    assert read.value <= 2 * 200  # once to find the order, once to save the rows
