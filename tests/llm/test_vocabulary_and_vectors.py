@@ -149,3 +149,14 @@ def test_vectors_that_cannot_be_coded(spark, tmp_path):
     assert {r.vec_id: (r.code, r.error) for r in vector_codes(spark, f"{tmp_path}/a").collect()} == {1: ("00000000", 0), 2: (None, None), 3: (None, None)}
     spark.createDataFrame(rows[3:], "vec_id long, embedding array<double>, label int").write.parquet(f"{tmp_path}/b/embeddings.parquet")
     assert vector_codes(spark, f"{tmp_path}/b").count() == 0
+
+
+def test_phrase_counts_reach_spark_in_small_batches():
+    import pyarrow as pa
+
+    from tidemark.llm import phrases
+    text = " ".join(f"w{i}" for i in range(200_000))  # made up for the test: every word is another one
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"], "text": [text]})
+    found = list(phrases._counts_of(iter([batch]), 2, None, None))
+    assert max(b.num_rows for b in found) <= 1 << 16
+    assert sum(b.num_rows for b in found) == 1 + 200_000 + 199_999

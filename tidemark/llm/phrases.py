@@ -30,6 +30,8 @@ NO_LANGUAGE = "und"
 _GROUP = 1 << 15  # bits of one row of a bitmap
 _MOST_BITS = 1 << 28
 _BUCKETS = 64
+_SLICE = 4 << 20  # bytes of text that a task works on at once: its arrays take some thirty times as much
+_ROWS = 1 << 16  # rows that a task hands to Spark at once, since Spark holds each batch whole outside its heap
 
 
 class Allowed(NamedTuple):
@@ -144,28 +146,27 @@ def _phrases_of(texts: pa.Array, lang: str, longest: int, now: Allowed | None, b
             yield text.take(pa.array(new)), count[new], length
 
 
+def _counts_of(batches: Iterator[pa.RecordBatch], longest: int, now: Allowed | None, before: Allowed | None) -> Iterator[pa.RecordBatch]:
+    """The allowed phrases of ``_SLICE`` bytes of text at a time, with their counts there, at most ``_ROWS`` in one batch."""
+    for batch in batches:
+        for part in slices(batch, "text", _SLICE):
+            for lang in pc.unique(part.column("lang")).to_pylist():
+                texts = part.filter(pc.equal(part.column("lang"), lang)).column("text")
+                for phrases, counts, size in _phrases_of(texts, lang, longest, now, before):
+                    if size == 1:
+                        yield _rows(lang, pa.array([""]), np.array([counts.sum()]), 0)
+                    for at in range(0, len(phrases), _ROWS):
+                        yield _rows(lang, phrases.slice(at, _ROWS), counts[at : at + _ROWS], size)
+
+
+def _rows(lang: str, phrases: pa.Array, counts: np.ndarray, size: int) -> pa.RecordBatch:
+    same = [pa.repeat(value, len(phrases)) for value in (pa.scalar(lang), pa.scalar(size, pa.int32()))]
+    return pa.RecordBatch.from_arrays([same[0], phrases, same[1], pa.array(counts.astype(np.int64))], names=["lang", "phrase", "size", "n"])
+
+
 def _count(docs: DataFrame, longest: int, least: int, now: Allowed | None = None, before: Allowed | None = None) -> DataFrame:
     """``lang, phrase, size, n`` of the allowed phrases with ``least`` occurrences; size 0 holds each language's words."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text", 8 << 20):
-                for lang in pc.unique(part.column("lang")).to_pylist():
-                    texts = part.filter(pc.equal(part.column("lang"), lang)).column("text")
-                    for phrases, counts, size in _phrases_of(texts, lang, longest, now, before):
-                        total = [("", 0, int(counts.sum()))] if size == 1 else []
-                        rows = len(phrases) + len(total)
-                        yield pa.RecordBatch.from_arrays(
-                            [
-                                pa.array([lang]).take(pa.array(np.zeros(rows, np.int64))),
-                                pa.concat_arrays([phrases, pa.array([p for p, _, _ in total], pa.string())]),
-                                pa.array(np.append(np.full(len(phrases), size), [s for _, s, _ in total]).astype(np.int32)),
-                                pa.array(np.append(counts, [n for _, _, n in total]).astype(np.int64)),
-                            ],
-                            names=["lang", "phrase", "size", "n"],
-                        )
-
-    found = docs.mapInArrow(count, "lang string, phrase string, size int, n long")
+    found = docs.mapInArrow(lambda batches: _counts_of(batches, longest, now, before), "lang string, phrase string, size int, n long")
     return found.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("size") == 0))
 
 
